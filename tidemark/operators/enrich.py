@@ -38,22 +38,23 @@ def lookup(df: DataFrame, dim: DataFrame, key: str, columns: tuple[str, ...],
 
 
 def enrich(latest: DataFrame, country_dim: DataFrame, corporate_domains: tuple[str, ...] = CORPORATE_DOMAINS,
-           max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+           max_broadcast_rows: int = BROADCAST_ROW_LIMIT, carry: tuple[str, ...] = ()) -> DataFrame:
     """Latest change rows to target rows.
 
     Input columns: `user_id, name, email, country_code, is_deleted,
-    timestamp_ms` (others are dropped).  Adds the email domain, the country
-    name by exact code, the corporate flag (exact domain match, false for
-    NULL) and `updated_at` as the UTC instant of the event time.
+    timestamp_ms`; `carry` names further columns kept after the nine target
+    columns, the rest are dropped.  Adds the email domain, the country name by
+    exact code, the corporate flag (exact domain match, false for NULL) and
+    `updated_at` as the UTC instant of the event time.
     """
     dim = country_dim.select("country_code", "country_name")
     with_domain = latest.select(
         "user_id", "name", "email", email_domain("email").alias("email_domain"), "country_code",
-        "is_deleted", event_instant("timestamp_ms").alias("updated_at"),
+        "is_deleted", event_instant("timestamp_ms").alias("updated_at"), *carry,
     )
     named = lookup(with_domain, dim, "country_code", ("country_name",), max_broadcast_rows)
     return named.select(
         "user_id", "name", "email", "email_domain", "country_code", "country_name",
         is_listed("email_domain", corporate_domains).alias("is_corporate"),
-        "is_deleted", "updated_at",
-    ).select(*TARGET_COLUMNS)
+        "is_deleted", "updated_at", *carry,
+    ).select(*TARGET_COLUMNS, *carry)

@@ -104,3 +104,16 @@ TOPIC_LATEST_CTE = TOPIC_ROUTED_CTE + """,
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY timestamp_ms DESC, msg_offset DESC) = 1
   ),
   enriched AS (""" + enriched_sql("latest") + ")"
+
+
+# Elements of exported JSON array files, one row per element with its position.
+EVENT_FILE_ELEMENTS_CTE = """
+  parsed_files AS (
+    SELECT file_path, CASE WHEN json_valid(body) AND NOT regexp_matches(body, ',\\\\s*[}\\\\]]')
+                            AND json_type(body) = 'ARRAY' THEN body END AS j
+    FROM event_files),
+  file_elements AS (
+    SELECT file_path, CAST(p.pos - 1 AS INTEGER) AS position, p.elem AS value
+    FROM parsed_files, LATERAL (SELECT unnest(json_extract(j, '$[*]')) AS elem,
+                                       generate_subscripts(json_extract(j, '$[*]'), 1) AS pos) p
+    WHERE j IS NOT NULL)"""
