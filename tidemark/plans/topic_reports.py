@@ -14,6 +14,7 @@ from tidemark.functions.time import event_instant, format_epoch_millis, in_event
 from tidemark.operators.envelope import (
     chosen_image,
     decode,
+    encode_envelope,
     flatten,
     literal_invalid_filter,
     rejection_reason,
@@ -24,7 +25,8 @@ from tidemark.operators.envelope import (
 )
 from tidemark.plans.topic_sql import TOPIC_ROUTED_CTE, instant_sql
 from tidemark.schemas import MAX_EVENT_MS, MIN_EVENT_MS
-from tidemark.session import use_utc
+from tidemark.session import run_folder, use_utc
+from tidemark.sinks.publish import publish
 from tidemark.sources import tables
 
 
@@ -331,3 +333,16 @@ FROM valid_events WHERE op = 'u' AND "before".user_id IS NOT NULL AND "before".u
 def reasons_of(decoded: DataFrame) -> DataFrame:
     """Attach `reason` and the chosen image's user id to decoded rows."""
     return decoded.select("*", rejection_reason().alias("reason"), chosen_image()["user_id"].alias("user_id"))
+
+
+def publish_roundtrip(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Re-encode each decoded envelope as a JSON message with its original key, and publish it.
+
+    NULL fields are left out of the text; decoding the text again gives the
+    same envelope, including Unicode text, padding and NULLs.
+    """
+    decoded = skip_malformed(decoded_messages(spark, folder, extra=("msg_key",)))
+    encoded = decoded.select("msg_offset", "msg_key", encode_envelope().alias("encoded"))
+    publish(encoded.select(F.col("msg_key").alias("key"), F.col("encoded").alias("value")),
+            folder=out_folder or run_folder(spark, "published"))
+    return encoded
