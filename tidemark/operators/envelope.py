@@ -52,7 +52,12 @@ def decode(df: DataFrame, value: str = "value", keep: tuple[str, ...] | None = N
     parsed = "_parsed_envelope"
     carried = [c for c in df.columns if c != parsed] if keep is None else list(keep)
     text = [] if value in carried else [value]
-    with_parsed = df.select(*carried, *text, parse_envelope(F.col(value)).alias(parsed))
+    # The parse is produced by a generator (one row in, one row out) rather
+    # than a projection: filters on the decoded fields are then evaluated on
+    # its output instead of being pushed below it with the parse copied into
+    # every predicate, so each message is parsed once.
+    single = F.array(F.struct(parse_envelope(F.col(value)).alias(parsed)))
+    with_parsed = df.select(*carried, *text, F.inline(single))
     bad = is_malformed_text(F.col(value), F.col(parsed))
     fields = [F.when(~bad, F.col(parsed)[f]).alias(f) for f in ENVELOPE_FIELDS]
     return with_parsed.select(*carried, *fields, bad.alias("is_malformed"))
