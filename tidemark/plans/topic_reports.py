@@ -203,7 +203,7 @@ def lateness_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000)
     """
     use_utc(spark)
     valid = valid_events(spark, folder, extra=("arrived_at",))
-    lag = (F.unix_micros("arrived_at") / 1000).cast("long") - F.col("timestamp_ms")
+    lag = F.unix_millis("arrived_at") - F.col("timestamp_ms")
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
     return (valid.groupBy(utc_day("arrived_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("events"), q.alias("q"))
