@@ -167,13 +167,18 @@ def test_daily_merge_report_matches_day_by_day_application(spark):
     folder = write_tables(spark, topic=topic, users=users)
     report = sorted(tuple(r) for r in merges.daily_merge_report(spark, folder).collect())
     assert report == _daily_bruteforce(spark, folder)
+    logged = sorted(tuple(r) for r in merges.incremental_daily_merge(spark, folder, f"{folder}/log").collect())
+    assert logged == report
     table_root = f"{folder}/daily-target"
     merges.apply_daily_batches(spark, folder, table_root)
     from tidemark.sinks.keyed_table import SnapshotTable
 
-    final = SnapshotTable(spark, table_root).read()
-    assert final.count() == report[-1][3]
-    assert final.filter(F.col("is_deleted")).count() == report[-1][4]
+    snapshots = SnapshotTable(spark, table_root)
+    for version, (day, _, _, rows, tombstones) in enumerate(report, start=1):
+        from_log = merges.target_after_day(spark, folder, f"{folder}/log", day)
+        assert normalize_rows(from_log.collect()) == normalize_rows(snapshots.read(version).collect())
+        assert from_log.count() == rows
+        assert from_log.filter(F.col("is_deleted")).count() == tombstones
 
 
 def test_daily_merge_report_on_odd_tables(spark):

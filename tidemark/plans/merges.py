@@ -229,46 +229,59 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC, rank D
 
 # ---------------------------------------------------------------- daily batches
 
-def daily_merge_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome of applying the topic to the stored target one arrival day at a time.
+def daily_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and arrival day: the day's enriched incoming row and what the day's guarded merge does with it.
 
     Per user and arrival day the day's batch holds the newest valid event.  A
     guarded merge keeps, per user, the greatest version seen so far, so the
     day's row is applied exactly when its version is >= the greatest of the
     stored version and all earlier days' rows.  That turns the sequence of
-    daily merges into window functions over (user, day) rows plus running
-    sums over days, computed in one pass instead of one full-table rewrite
-    per day.  `apply_daily_batches` performs the merges themselves.
+    daily merges into window functions over (user, day) rows, computed in one
+    pass instead of one full-table rewrite per day.
+
+    Columns: the nine target columns, `day`, `_applied`, `_inserted` (first
+    row of a user the stored target lacks) and `_tomb_delta` (change in the
+    tombstone count when the row is applied).
     """
     topic = tables.change_topic(spark, folder)
     changes = valid_changes(topic, extra=("arrived_at",)).withColumn("day", utc_day("arrived_at")).drop("arrived_at")
     per_day = latest_by_key(changes, ("user_id", "day"), ("timestamp_ms", "msg_offset"))
+    incoming = enrich(per_day, tables.country_dimension(spark, folder), carry=("day",))
     stored = tables.stored_target(spark, folder).select(
         "user_id", F.unix_micros("updated_at").alias("_stored_us"),
         F.coalesce("is_deleted", F.lit(False)).alias("_stored_tomb"), F.lit(True).alias("_stored"))
-    rows = per_day.select("user_id", "day", (F.col("timestamp_ms") * 1000).alias("_us"),
-                          F.coalesce("is_deleted", F.lit(False)).alias("_tomb"))
-    rows = rows.join(stored, "user_id", "left")
+    rows = incoming.join(stored, "user_id", "left").withColumn("_us", F.unix_micros("updated_at"))
     w = Window.partitionBy("user_id").orderBy("day")
-    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
     prior_max = F.greatest(F.max("_us").over(before), F.col("_stored_us"))
     rows = rows.withColumn("_applied", prior_max.isNull() | (F.col("_us") >= prior_max))
-    applied = rows.filter("_applied")
-    prev_tomb = F.lag("_tomb").over(w)
-    applied = applied.select(
-        "day",
-        (F.row_number().over(w) == 1) & F.col("_stored").isNull(),
-        (F.col("_tomb").cast("int") - F.coalesce(prev_tomb, F.col("_stored_tomb"), F.lit(False)).cast("int")),
-    ).toDF("day", "_inserted", "_tomb_delta")
-    per_day_applied = applied.groupBy("day").agg(
-        F.count(F.lit(1)).alias("applied"),
+    tomb = F.coalesce("is_deleted", F.lit(False)).cast("int")
+    applied_w = Window.partitionBy("user_id", "_applied").orderBy("day")
+    prev_tomb = F.lag(tomb).over(applied_w)
+    return rows.select(
+        *TARGET_COLUMNS, "day", "_applied",
+        (F.col("_applied") & (F.row_number().over(applied_w) == 1) & F.col("_stored").isNull()).alias("_inserted"),
+        F.when(F.col("_applied"), tomb - F.coalesce(prev_tomb, F.col("_stored_tomb").cast("int"), F.lit(0)))
+        .otherwise(F.lit(0)).alias("_tomb_delta"),
+    )
+
+
+def daily_report(spark: SparkSession, folder: str, decisions: DataFrame) -> DataFrame:
+    """Per arrival day: users applied and stale, then target rows and tombstones after the day's merge.
+
+    The per-day counts are small (one row per day), so the running sums over
+    days run in a single task on a bounded input.
+    """
+    topic = tables.change_topic(spark, folder)
+    per_day = decisions.groupBy("day").agg(
+        F.count(F.when(F.col("_applied"), 1)).alias("applied"),
+        F.count(F.when(~F.col("_applied"), 1)).alias("stale"),
         F.count(F.when(F.col("_inserted"), 1)).alias("_inserts"),
         F.sum("_tomb_delta").alias("_tomb_delta"))
-    per_day_stale = rows.filter(~F.col("_applied")).groupBy("day").agg(F.count(F.lit(1)).alias("stale"))
     days = topic.select(utc_day("arrived_at").alias("day")).distinct()
     base = tables.stored_target(spark, folder).agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_deleted"), 1)).alias("t"))
-    report = days.join(per_day_applied, "day", "left").join(per_day_stale, "day", "left")
+    report = days.join(per_day, "day", "left")
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return report.select(
         "day",
@@ -281,6 +294,37 @@ def daily_merge_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_merge_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of applying the topic to the stored target one arrival day at a time (no writes)."""
+    return daily_report(spark, folder, daily_decisions(spark, folder))
+
+
+def incremental_daily_merge(spark: SparkSession, folder: str, changes_path: str | None = None) -> DataFrame:
+    """Apply the topic to the stored target one arrival day at a time, and report each day's merge.
+
+    Each day's incoming rows are written once, partitioned by day and marked
+    applied or stale, as the target's change log: the target after day d is
+    the stored target merged with the applied rows up to d
+    (`target_after_day`).  Writing the log is one job, where a full snapshot
+    per day would rewrite the table once a day.  The report is computed from
+    the written log.
+    """
+    path = changes_path or run_folder(spark, "daily-merge-changes")
+    daily_decisions(spark, folder).write.mode("errorifexists").partitionBy("day").parquet(path)
+    return daily_report(spark, folder, spark.read.parquet(path))
+
+
+def target_after_day(spark: SparkSession, folder: str, changes_path: str, day) -> DataFrame:
+    """The target as it stood after the given arrival day's merge, from the day-partitioned change log.
+
+    Only the log's partitions up to `day` are read; on equal versions the
+    later day wins, as it did in the day-by-day merges.
+    """
+    log = spark.read.parquet(changes_path).filter((F.col("day") <= F.lit(day)) & F.col("_applied"))
+    return guarded_upsert(_stored(spark, folder), log.select(*TARGET_COLUMNS, "day"), tie_breaks=("day",),
+                          columns=TARGET_COLUMNS)
+
+
 def apply_daily_batches(spark: SparkSession, folder: str, target_root: str) -> list[int]:
     """Apply the topic to the target one arrival day at a time, committing a snapshot per day.
 
