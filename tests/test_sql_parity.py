@@ -26,6 +26,7 @@ PAIRS = [
     (topic_reports.user_change_summary, topic_reports.USER_CHANGE_SUMMARY_SQL),
     (topic_reports.changed_fields, topic_reports.CHANGED_FIELDS_SQL),
     (topic_reports.key_change_events, topic_reports.KEY_CHANGE_EVENTS_SQL),
+    (topic_reports.producer_reject_rates, topic_reports.PRODUCER_REJECT_RATES_SQL),
     (target_reports.email_domains_of_users, target_reports.EMAIL_DOMAIN_SQL),
     (target_reports.corporate_flag, target_reports.CORPORATE_FLAG_SQL),
     (target_reports.country_lookup, target_reports.COUNTRY_LOOKUP_SQL),

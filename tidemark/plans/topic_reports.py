@@ -346,3 +346,23 @@ def publish_roundtrip(spark: SparkSession, folder: str, out_folder: str | None =
     publish(encoded.select(F.col("msg_key").alias("key"), F.col("encoded").alias("value")),
             folder=out_folder or run_folder(spark, "published"))
     return encoded
+
+
+def producer_reject_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per producer (the `producer` message header): distinct messages, rejected ones and their share.
+
+    Messages without headers or without a producer header form one NULL group.
+    """
+    routed = routed_messages(spark, folder, extra=("headers",))
+    producer = F.element_at(F.filter("headers", lambda h: h["key"] == "producer"), 1)["value"]
+    return routed.groupBy(producer.alias("producer")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
+    ).withColumn("reject_share", F.col("rejected") / F.col("messages"))
+
+
+PRODUCER_REJECT_RATES_SQL = "WITH " + TOPIC_ROUTED_CTE + """
+SELECT list_filter(headers, lambda h: h.key = 'producer')[1].value AS producer, count(*) AS messages,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE reason IS NOT NULL) / count(*) AS reject_share
+FROM routed GROUP BY 1"""
