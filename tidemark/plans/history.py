@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.sequence import neighbours, range_buckets, running_max
-from tidemark.plans.topic_reports import key_change_events, routed_messages, valid_events
+from tidemark.operators.envelope import decode, route
+from tidemark.plans.topic_reports import key_change_events, valid_events
 from tidemark.plans.topic_sql import TOPIC_ROUTED_CTE, instant_sql
 from tidemark.schemas import WATERMARK_DELAY_MS
 from tidemark.session import run_folder
+from tidemark.sinks.staging import stage
 from tidemark.sources import tables
 
 # Width of the event-time buckets that split one user's history (one hour).
@@ -25,8 +27,13 @@ def _time_bucket() -> F.Column:
     return F.floor(F.col("timestamp_ms") / F.lit(HISTORY_BUCKET_MS)).cast("long")
 
 
+def staged_valid_events(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Valid events (one row per offset), written once: the ordered windows below read them several times."""
+    return stage(spark, valid_events(spark, folder, extra=extra), "valid-events")
+
+
 def _ordered(spark: SparkSession, folder: str, carry: tuple[str, ...]) -> DataFrame:
-    valid = valid_events(spark, folder)
+    valid = staged_valid_events(spark, folder)
     return neighbours(valid, "user_id", ("timestamp_ms", "msg_offset"), _time_bucket(), carry)
 
 
@@ -80,7 +87,7 @@ FROM ordered"""
 
 def out_of_order_events(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events that arrived after a newer event of the same user, and how far they trail it."""
-    valid = valid_events(spark, folder)
+    valid = staged_valid_events(spark, folder)
     bucket = range_buckets(valid, "msg_offset")
     prior = running_max(valid, "user_id", ("msg_offset",), bucket, "timestamp_ms", inclusive=False,
                         out="newest_ms")
@@ -114,7 +121,7 @@ def watermark_marks(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> Dat
 
 def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time progress 10 s behind the newest valid event seen, and each event's lateness."""
-    marks = watermark_marks(valid_events(spark, folder))
+    marks = watermark_marks(staged_valid_events(spark, folder))
     return marks.select("msg_offset", "timestamp_ms", "max_ms", "watermark", "behind_ms", "is_late")
 
 
@@ -130,16 +137,20 @@ FROM progress"""
 def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Daily ingestion metrics by arrival date: deliveries, copies, valid, rejected and late events.
 
-    Copies are counted per offset first (an even hash aggregate), so the
-    daily step sees one row per message.
+    Each delivery is decoded and routed where it is read; copies are then
+    counted per offset (an even hash aggregate) and the per-message rows are
+    staged once, because both the watermark and the daily counts read them.
     """
     topic = tables.change_topic(spark, folder)
-    copies = topic.groupBy("msg_offset", "arrived_at").agg(F.count(F.lit(1)).alias("copies"))
-    routed = routed_messages(spark, folder).select("msg_offset", F.col("reason").isNull().alias("_valid"))
-    late = watermark_marks(valid_events(spark, folder)).filter("is_late").select(
-        "msg_offset", F.lit(True).alias("_late"))
-    per_message = copies.join(routed, "msg_offset").join(late, "msg_offset", "left")
-    return per_message.groupBy(F.to_date("arrived_at").alias("day")).agg(
+    routed = route(decode(topic, keep=("msg_offset", "arrived_at", "value"))).select(
+        "msg_offset", "arrived_at", "reason", "timestamp_ms")
+    per_message = stage(spark, routed.groupBy("msg_offset", "arrived_at", "reason", "timestamp_ms").agg(
+        F.count(F.lit(1)).alias("copies")), "ingest-messages")
+    valid = watermark_marks(per_message.filter(F.col("reason").isNull())).select(
+        "arrived_at", "copies", F.lit(True).alias("_valid"), F.col("is_late").alias("_late"))
+    rejected = per_message.filter(F.col("reason").isNotNull()).select(
+        "arrived_at", "copies", F.lit(False).alias("_valid"), F.lit(False).alias("_late"))
+    return valid.unionByName(rejected).groupBy(F.to_date("arrived_at").alias("day")).agg(
         F.sum("copies").alias("delivered"),
         F.count(F.lit(1)).alias("distinct_messages"),
         (F.sum("copies") - F.count(F.lit(1))).alias("redelivered"),

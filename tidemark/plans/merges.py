@@ -27,6 +27,7 @@ from tidemark.plans.topic_sql import (
 from tidemark.schemas import IMAGE_FIELDS, TARGET_COLUMNS
 from tidemark.session import run_folder
 from tidemark.sinks.keyed_table import SnapshotTable, write_table
+from tidemark.sinks.staging import stage
 from tidemark.sources import tables
 
 
@@ -362,9 +363,10 @@ def dead_letter_judged(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def dead_letter_outcomes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def dead_letter_outcomes(spark: SparkSession, folder: str,
+                         judged: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(report, applied target rows): each dead letter's new reason and outcome, and the rows to upsert."""
-    judged = dead_letter_judged(spark, folder)
+    judged = dead_letter_judged(spark, folder) if judged is None else judged
     valid = judged.filter(F.col("reason").isNull()).select(
         "user_id", "dl_id", "op", "timestamp_ms", F.col("_name").alias("name"), F.col("_email").alias("email"),
         F.col("_country_code").alias("country_code"), (F.col("op") == "d").alias("is_deleted"))
@@ -386,11 +388,11 @@ def dead_letter_reprocess(spark: SparkSession, folder: str) -> DataFrame:
     Applied rows go into a new snapshot of the target; still-rejected rows are
     written with their new reason and one more attempt.
     """
-    report, applied = dead_letter_outcomes(spark, folder)
+    judged = stage(spark, dead_letter_judged(spark, folder), "dead-letters-judged")
+    report, applied = dead_letter_outcomes(spark, folder, judged)
     run = run_folder(spark, "dead-letter-reprocess")
     target = SnapshotTable(spark, f"{run}/target")
     target.write(guarded_upsert(_stored(spark, folder), applied), 1)
-    judged = dead_letter_judged(spark, folder)
     still_rejected = judged.filter(F.col("reason").isNotNull()).select(
         "dl_id", "raw", "reason", "failed_at", (F.coalesce("attempts", F.lit(0)) + 1).alias("attempts"))
     write_table(still_rejected, f"{run}/dead_letters")

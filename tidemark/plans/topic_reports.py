@@ -27,6 +27,7 @@ from tidemark.plans.topic_sql import TOPIC_ROUTED_CTE, instant_sql
 from tidemark.schemas import MAX_EVENT_MS, MIN_EVENT_MS
 from tidemark.session import run_folder, use_utc
 from tidemark.sinks.publish import publish
+from tidemark.sinks.staging import stage
 from tidemark.sources import tables
 
 
@@ -176,11 +177,11 @@ def heavy_hitters(spark: SparkSession, folder: str, share: float = 0.01) -> Data
 
     Counts are exact (a partial aggregate per key), so every reported count
     equals the true count and the threshold is applied without error.  The
-    total is a scalar subquery, planned once.
+    per-key counts are staged once; the total is their sum.
     """
     keyed = distinct_messages(spark, folder, ("msg_offset", "msg_key")).filter(F.col("msg_key").isNotNull())
-    counts = keyed.groupBy("msg_key").agg(F.count(F.lit(1)).alias("est_messages"))
-    total = keyed.agg(F.count(F.lit(1))).scalar()
+    counts = stage(spark, keyed.groupBy("msg_key").agg(F.count(F.lit(1)).alias("est_messages")), "key-counts")
+    total = counts.agg(F.sum("est_messages")).scalar()
     return counts.filter(F.col("est_messages") >= F.lit(share) * total)
 
 
@@ -225,10 +226,15 @@ def distinct_users_per_day(spark: SparkSession, folder: str, rsd: float = 0.01)
 
 
 def hot_keys_top(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    """The k users with the most valid events (ties to the smaller id), with their share."""
+    """The k users with the most valid events (ties to the smaller id), with their share.
+
+    Per-user counts are staged once: the top k and the total both read them,
+    so the topic is parsed once.  The top k is a per-task top-k merged on one
+    task (bounded by k), never a global sort.
+    """
     valid = valid_events(spark, folder)
-    counts = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
-    total = valid.agg(F.count(F.lit(1))).scalar()
+    counts = stage(spark, valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("events")), "user-counts")
+    total = counts.agg(F.sum("events")).scalar()
     top = counts.orderBy(F.col("events").desc(), F.col("user_id").asc()).limit(k)
     w = Window.orderBy(F.col("events").desc(), F.col("user_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "user_id", "events",
