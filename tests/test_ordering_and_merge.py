@@ -97,8 +97,8 @@ def test_guarded_merges_commute(spark, events, data):
 
 
 def test_conform_fails_on_repeated_key(spark):
-    bad = spark.createDataFrame([(1, T0), (1, T0)], "user_id long, updated_at timestamp")
-    with pytest.raises(Exception):
+    bad = spark.createDataFrame([(1, T0), (1, T0), (2, T0)], "user_id long, updated_at timestamp")
+    with pytest.raises(ValueError, match=r"\[1\]"):
         target_reports.conform(bad).collect()
     ok = target_reports.conform(spark.createDataFrame([(1, T0)], "user_id long, updated_at timestamp")).first()
     assert ok["is_corporate"] is False and ok["is_deleted"] is False and ok["name"] is None
@@ -110,8 +110,10 @@ def test_conform_keeps_stored_null_flags(spark):
 
 
 def test_conform_fails_on_null_version(spark):
-    with pytest.raises(Exception):
+    with pytest.raises(ValueError):
         target_reports.conform(spark.createDataFrame([(1, None)], "user_id long, updated_at timestamp")).collect()
+    with pytest.raises(ValueError):
+        target_reports.conform(spark.createDataFrame([(None, T0)], "user_id long, updated_at timestamp")).collect()
 
 
 def _naive_utc(ts: dt.datetime) -> dt.datetime:

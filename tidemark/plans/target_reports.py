@@ -1,15 +1,15 @@
 """Reports and checks over the stored keyed target (`users_current`).
 
 All of them are row-local projections, with at most a broadcast lookup into
-a fixed-size reference table; none shuffles the target except the key
-uniqueness check of `conform_to_target`.
+a fixed-size reference table; only the key check of `conform_to_target`
+shuffles, and then only keys and counts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.email import email_domain, is_listed
@@ -161,14 +161,25 @@ def target_ordered_scan(spark: SparkSession, folder: str) -> DataFrame:
 TARGET_ORDERED_SCAN_SQL = "SELECT * FROM users_current ORDER BY user_id"
 
 
+def contract_violations(df: DataFrame) -> DataFrame:
+    """Keys that break the target contract: NULL key, NULL version, or a key on more than one row.
+
+    Only keys and counts are shuffled, after a partial aggregate, so a key
+    repeated on a large share of the rows costs one row per task.
+    """
+    per_key = df.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("updated_at").isNull(), 1)).alias("null_versions"))
+    return per_key.filter(F.col("user_id").isNull() | (F.col("rows") > 1) | (F.col("null_versions") > 0))
+
+
 def conform(df: DataFrame) -> DataFrame:
-    """Shape rows to the target contract and fail on a broken key or version.
+    """Shape rows to the target contract, failing on a broken key or version.
 
     Columns come out in target order and type.  A column the writer omitted
     is added: the two flags default to false, others to NULL.  A stored NULL
-    flag stays NULL.  A NULL key, a NULL version or a repeated key fails the
-    job (the uniqueness check shuffles on the key, which also leaves the rows
-    partitioned by it for a keyed write).
+    flag stays NULL.  A NULL key, a NULL version or a repeated key raises
+    `ValueError` before any row is returned; the rows themselves are not
+    shuffled.
     """
     present = set(df.columns)
     cols = []
@@ -179,12 +190,11 @@ def conform(df: DataFrame) -> DataFrame:
             cols.append(F.lit(False).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    shaped = df.select(*cols, F.count(F.lit(1)).over(Window.partitionBy("user_id")).alias("_key_rows"))
-    broken = F.col("user_id").isNull() | F.col("updated_at").isNull() | (F.col("_key_rows") > 1)
-    message = F.concat(F.lit("target contract violated for user_id "), F.coalesce(
-        F.col("user_id").cast("string"), F.lit("NULL")))
-    checked_key = F.when(broken, F.raise_error(message).cast("long")).otherwise(F.col("user_id"))
-    return shaped.select(checked_key.alias("user_id"), *[c for c in TARGET_TYPE.fieldNames() if c != "user_id"])
+    shaped = df.select(*cols)
+    broken = contract_violations(shaped).limit(5).collect()
+    if broken:
+        raise ValueError(f"target contract violated for keys {[r['user_id'] for r in broken]}")
+    return shaped
 
 
 def ensure_target(spark: SparkSession, root: str) -> SnapshotTable:

@@ -5,8 +5,9 @@ next to the old ones and readers take the newest committed one.  A snapshot
 counts as committed once Spark's job commit has written `_SUCCESS` into it, so
 readers never see a half-written table and a path being read is never
 overwritten.  Snapshot numbers are chosen by the caller (a micro-batch id, a
-day number), which makes a replayed write a no-op.  Nothing is ever deleted:
-retention of old snapshots is an operations decision.
+day number), which makes a replayed write a no-op.  A writer may bound
+storage by deleting snapshots it wrote itself once they are old enough
+(`retain`); nothing else is ever deleted.
 
 Each apply rewrites the whole table; that is the price of a plain Parquet
 target.  Where a table format with MERGE is available it replaces this class.
@@ -46,48 +47,81 @@ class _Fs:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path_cls(self._root, name))
 
+    def delete(self, name: str) -> None:
+        self._fs.delete(self._path_cls(self._root, name), True)
+
 
 class SnapshotTable:
-    """A table at `root` whose current content is its newest committed snapshot."""
+    """A table at `root` whose current content is its newest committed snapshot.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `retain`, when set, bounds storage for long-running writers: after each
+    commit, snapshots this object itself wrote that are more than `retain`
+    versions older than the newest are deleted.  Snapshots written by other
+    runs are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, retain: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.retain = retain
         self._fs = _Fs(spark, self.root)
+        self._written: dict[int, str] = {}
 
-    def _committed(self) -> dict[int, str]:
-        found: dict[int, str] = {}
+    def _candidates(self) -> dict[int, list[str]]:
+        """Snapshot folders by version number, from one listing of the root."""
+        found: dict[int, list[str]] = {}
         for name in self._fs.children():
-            if not name.startswith(_PREFIX):
-                continue
-            number = int(name[len(_PREFIX):].split("-")[0])
-            if self._fs.committed(name):
-                found.setdefault(number, name)
+            if name.startswith(_PREFIX):
+                found.setdefault(int(name[len(_PREFIX):].split("-")[0]), []).append(name)
         return found
 
+    def _committed_name(self, names: list[str]) -> str | None:
+        for name in sorted(names):
+            if self._fs.committed(name):
+                return name
+        return None
+
+    def _newest(self, below: int | None = None) -> tuple[int, str] | None:
+        """The newest committed snapshot (below `below`), checking commit markers newest first."""
+        candidates = self._candidates()
+        for number in sorted(candidates, reverse=True):
+            if below is not None and number >= below:
+                continue
+            name = self._committed_name(candidates[number])
+            if name:
+                return number, name
+        return None
+
     def versions(self) -> list[int]:
-        return sorted(self._committed())
+        candidates = self._candidates()
+        return sorted(v for v, names in candidates.items() if self._committed_name(names))
 
     def current_version(self) -> int | None:
-        versions = self.versions()
-        return versions[-1] if versions else None
+        newest = self._newest()
+        return newest[0] if newest else None
 
     def has_version(self, version: int) -> bool:
-        return version in self._committed()
+        names = self._candidates().get(version)
+        return bool(names) and self._committed_name(names) is not None
 
     def read(self, version: int | None = None) -> DataFrame:
-        committed = self._committed()
-        if not committed:
-            raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        chosen = max(committed) if version is None else version
-        return self.spark.read.parquet(f"{self.root}/{committed[chosen]}")
+        if version is None:
+            newest = self._newest()
+            if newest is None:
+                raise FileNotFoundError(f"no committed snapshot under {self.root}")
+            name = newest[1]
+        else:
+            name = self._committed_name(self._candidates().get(version, []))
+            if name is None:
+                raise FileNotFoundError(f"snapshot {version} is not committed under {self.root}")
+        return self.spark.read.parquet(f"{self.root}/{name}")
 
     def read_before(self, version: int) -> DataFrame:
         """The newest committed snapshot older than `version`."""
-        older = [v for v in self.versions() if v < version]
-        if not older:
+        older = self._newest(below=version)
+        if older is None:
             raise FileNotFoundError(f"no snapshot before {version} under {self.root}")
-        return self.read(older[-1])
+        return self.spark.read.parquet(f"{self.root}/{older[1]}")
 
     def write(self, df: DataFrame, version: int) -> bool:
         """Commit `df` as snapshot `version`; returns False when it was already committed.
@@ -101,10 +135,18 @@ class SnapshotTable:
         if self._fs.exists(name):
             name = f"{name}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
+        self._written[version] = name
+        self._expire(version)
         return True
 
+    def _expire(self, newest: int) -> None:
+        if self.retain is None:
+            return
+        for version in [v for v in self._written if v < newest - self.retain]:
+            self._fs.delete(self._written.pop(version))
+
     def exists(self) -> bool:
-        return bool(self._committed())
+        return self._newest() is not None
 
     def create_if_absent(self, schema, version: int = 0) -> bool:
         """Create an empty table with `schema` when none exists yet."""
