@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from conftest import normalize_rows
+from conftest import data_folder, normalize_rows
 from helpers import SAMPLE_EVENTS, SAMPLE_TARGET, topic_rows, write_tables
 
-from tidemark.plans import current_state, merges, topic_reports
+from tidemark.operators.envelope import valid_changes
+from tidemark.operators.latest import latest_by_key, latest_by_window
+from tidemark.plans import current_state, history, merges, topic_reports
+from tidemark.sources import tables
 from tidemark.streaming import runs
 
 
@@ -36,8 +39,6 @@ def test_no_dead_letters(spark):
 
 
 def test_event_exactly_at_the_watermark_is_kept_and_not_late(spark):
-    from tidemark.plans import history
-
     marks = {r["msg_offset"]: r for r in history.watermark_progress(spark, _sample_folder(spark)).collect()}
     # Event 2 trails the newest event so far by exactly 10 s; event 3 by 20 s.
     assert marks[102]["behind_ms"] == 10_000 and marks[102]["is_late"] is False
@@ -47,3 +48,21 @@ def test_event_exactly_at_the_watermark_is_kept_and_not_late(spark):
 def test_guarded_stream_into_empty_target_matches(spark):
     assert normalize_rows(merges.topic_into_target(spark, _sample_folder(spark)).collect()) == \
         normalize_rows(SAMPLE_TARGET)
+
+
+def test_stages_are_sql_views(spark):
+    folder = _sample_folder(spark)
+    current_state.cdc_batch_job(spark, folder)
+    joined = spark.sql("""
+        SELECT e.user_id, l.timestamp_ms, d.country_name
+        FROM users_enriched e JOIN users_latest l USING (user_id) LEFT JOIN country_dim d USING (country_code)""")
+    assert sorted((r[0], r[2]) for r in joined.collect()) == [(101, "United States"), (202, "India"), (303, "Germany")]
+    reasons = spark.sql("SELECT count(*) FROM users_changes WHERE reason IS NULL").first()[0]
+    assert reasons == 5
+
+
+def test_window_form_of_keep_latest_matches_aggregate(spark):
+    changes = valid_changes(tables.change_topic(spark, data_folder("odd")))
+    by_window = latest_by_window(changes).select(*sorted(changes.columns))
+    by_aggregate = latest_by_key(changes).select(*sorted(changes.columns))
+    assert normalize_rows(by_window.collect()) == normalize_rows(by_aggregate.collect())

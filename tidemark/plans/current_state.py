@@ -29,8 +29,15 @@ def topic_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return enrich(topic_latest(spark, folder), tables.country_dimension(spark, folder))
 
 
-def register_views(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, str]:
-    """Expose the job's stages as SQL views: changes, latest rows, dimension, enriched rows."""
+def register_views(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, DataFrame]:
+    """Expose the job's stages as SQL views: changes, latest rows, dimension and enriched rows.
+
+    `users_changes` holds every decoded message as a flat change with its
+    rejection reason (NULL when valid); `users_latest` each user's newest
+    valid change; `country_dim` the dimension; `users_enriched` the target
+    rows.  Each view is a lazy plan, so SQL over them is optimized as one
+    query.
+    """
     topic = tables.change_topic(spark, folder)
     changes = flatten(route(decode(topic, keep=("msg_offset", "value"))), keep=("msg_offset", "op", "reason"))
     views = {
@@ -41,7 +48,7 @@ def register_views(spark: SparkSession, folder: str, prefix: str = "") -> dict[s
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    return {name: name for name in views}
+    return views
 
 
 def cdc_batch_job(spark: SparkSession, folder: str, target_path: str | None = None) -> DataFrame:
@@ -49,11 +56,12 @@ def cdc_batch_job(spark: SparkSession, folder: str, target_path: str | None = No
 
     Valid events only; redelivered copies count once; per user the event with
     the greatest event time wins, ties to the later arrival.  Tombstones are
-    kept.  The result is written as the keyed target table (to `target_path`,
-    or a fresh folder under the checkpoint root) and read back.
+    kept.  The stages are exposed as SQL views (`register_views`), and the
+    enriched rows are written as the keyed target table (to `target_path`, or
+    a fresh folder under the checkpoint root) and read back.
     """
     use_utc(spark)
-    enriched = topic_enriched(spark, folder)
+    enriched = register_views(spark, folder)["users_enriched"]
     path = target_path or run_folder(spark, "users_enriched")
     write_table(enriched, path)
     return spark.read.parquet(path)

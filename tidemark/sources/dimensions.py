@@ -1,0 +1,14 @@
+"""Small literal reference tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+# The four countries the original job's inline dimension lists, as code and name.
+DEFAULT_COUNTRIES = (("US", "United States"), ("IN", "India"), ("DE", "Germany"), ("SG", "Singapore"))
+
+
+def inline_dimension(spark: SparkSession, rows=DEFAULT_COUNTRIES,
+                     schema: str = "country_code string, country_name string") -> DataFrame:
+    """A literal dimension table; use the stored `country_dim` table where it exists."""
+    return spark.createDataFrame(list(rows), schema)

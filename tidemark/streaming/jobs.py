@@ -44,6 +44,9 @@ CONTINUOUS = {"processingTime": "2 seconds"}
 
 BatchHook = Callable[[int, str], None]
 
+# Name of the per-micro-batch ingestion counts in streaming progress reports.
+INGEST_METRICS = "ingest"
+
 
 def as_stored(rows: DataFrame, rank: int = STORED_RANK) -> DataFrame:
     """Target rows in snapshot form, with the tie-break columns of a given source."""
@@ -119,11 +122,20 @@ def rejected_messages(source: DataFrame, on_malformed: str = "skip") -> DataFram
 
     `raw` is the original text for malformed messages (kept only with
     `on_malformed="dead_letter"`), otherwise the decoded envelope as JSON
-    with explicit nulls, so parsing it gives the envelope back.
+    with explicit nulls, so parsing it gives the envelope back.  Every routed
+    message is also counted per micro-batch (deliveries, valid, malformed,
+    other rejects); the counts appear in the query's progress reports under
+    `observedMetrics["ingest"]`, computed as the rows flow.
     """
     if on_malformed not in ("skip", "dead_letter"):
         raise ValueError("on_malformed must be 'skip' or 'dead_letter'")
-    routed = route(decode(source, keep=("msg_offset", "value")))
+    routed = route(decode(source, keep=("msg_offset", "value"))).observe(
+        INGEST_METRICS,
+        F.count(F.lit(1)).alias("delivered"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"),
+        F.count(F.when(F.col("reason") == "malformed", 1)).alias("malformed"),
+        F.count(F.when(F.col("reason").isNotNull() & (F.col("reason") != "malformed"), 1)).alias("rejected"),
+    )
     rejects = routed.filter(F.col("reason").isNotNull())
     if on_malformed == "skip":
         rejects = rejects.filter(F.col("reason") != "malformed")
