@@ -181,24 +181,25 @@ def key_change_links(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(spark: SparkSession, links: DataFrame, work_folder: str, max_rounds: int = 64) -> DataFrame:
+def connected_components(spark: SparkSession, links: DataFrame, work_folder: str,
+                         max_iterations: int = 64) -> DataFrame:
     """Smallest member id of each vertex's connected component, by label propagation with pointer jumping.
 
-    Every round each vertex takes the smallest label among itself and its
+    Each iteration every vertex takes the smallest label among itself and its
     neighbours, then jumps to its label's label; a chain of length n settles
-    in O(log n) rounds.  Each round's labels are written to `work_folder` and
-    read back, which cuts the plan's lineage; the loop stops when a round
-    changes nothing (one count per round reaches the driver).
+    in O(log n) iterations.  Each iteration's labels are written to
+    `work_folder` and read back, which cuts the plan's lineage; the loop stops
+    when an iteration changes nothing (one count per iteration is collected).
     """
     labels = links.select(F.col("src").alias("id")).distinct().withColumn("label", F.col("id"))
-    for round_no in range(max_rounds):
+    for step in range(max_iterations):
         from_neighbours = links.join(labels, links["src"] == labels["id"]).select(
             links["dst"].alias("id"), labels["label"])
         proposed = labels.unionByName(from_neighbours).groupBy("id").agg(F.min("label").alias("label"))
         hop = proposed.select(F.col("id").alias("_l"), F.col("label").alias("_ll"))
         jumped = proposed.join(hop, proposed["label"] == hop["_l"], "left").select(
             "id", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        path = f"{work_folder}/round-{round_no:03d}"
+        path = f"{work_folder}/step-{step:03d}"
         jumped.write.mode("errorifexists").parquet(path)
         settled = spark.read.parquet(path)
         changed = settled.join(labels.withColumnRenamed("label", "_old"), "id").filter(
@@ -206,7 +207,7 @@ def connected_components(spark: SparkSession, links: DataFrame, work_folder: str
         labels = settled
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    raise RuntimeError(f"components did not settle within {max_iterations} iterations")
 
 
 def key_rename_chains(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The four countries the original job's inline dimension lists, as code and name.
+# Country codes and names of the built-in four-country dimension.
 DEFAULT_COUNTRIES = (("US", "United States"), ("IN", "India"), ("DE", "Germany"), ("SG", "Singapore"))
 
 
