@@ -27,14 +27,10 @@ def data_folder(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tidemark-tests-")
-    session = build_session("local[8]", shuffle_partitions=8, extra={
-        "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    })
+    session = build_session("local[8]", shuffle_partitions=8, extra={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "rdd-checkpoints"))
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", os.path.join(tempfile.mkdtemp(prefix="tidemark-tests-"), "state"))
     yield session
 
 
