@@ -25,20 +25,24 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 
 def lookup(df: DataFrame, dim: DataFrame, key: str, columns: tuple[str, ...],
-           max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+           max_broadcast_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Left lookup of `columns` from `dim` on identical `key` values.
 
     Every row of `df` is kept once (the dimension's key is unique).  NULL,
     unknown, lower-case or padded keys find nothing and get NULLs.  Columns of
-    `df` keep their order and the looked-up columns follow.
+    `df` keep their order and the looked-up columns follow.  With
+    `max_broadcast_rows=None` the caller has already decided how `dim` is
+    joined (for example once per stream rather than once per micro-batch).
     """
-    right = bounded_broadcast(dim.select(F.col(key).alias("_dim_key"), *columns), max_broadcast_rows)
+    right = dim.select(F.col(key).alias("_dim_key"), *columns)
+    if max_broadcast_rows is not None:
+        right = bounded_broadcast(right, max_broadcast_rows)
     joined = df.join(right, df[key] == right["_dim_key"], "left")
     return joined.select(*[df[c] for c in df.columns], *[right[c] for c in columns])
 
 
 def enrich(latest: DataFrame, country_dim: DataFrame, corporate_domains: tuple[str, ...] = CORPORATE_DOMAINS,
-           max_broadcast_rows: int = BROADCAST_ROW_LIMIT, carry: tuple[str, ...] = ()) -> DataFrame:
+           max_broadcast_rows: int | None = BROADCAST_ROW_LIMIT, carry: tuple[str, ...] = ()) -> DataFrame:
     """Latest change rows to target rows.
 
     Input columns: `user_id, name, email, country_code, is_deleted,

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.enrich import enrich, lookup
+from tidemark.operators.enrich import BROADCAST_ROW_LIMIT, bounded_broadcast, enrich, lookup
 from tidemark.operators.envelope import decode, encode_envelope, route, valid_changes
 from tidemark.operators.latest import latest_by_key
 from tidemark.operators.merge import guarded_upsert, upsert_by_key
@@ -63,10 +63,14 @@ def initialize_target(table: SnapshotTable, rows: DataFrame | None, rank: int =
         table.write(as_stored(rows, rank), 0)
 
 
-def incoming_rows(batch: DataFrame, country_dim: DataFrame) -> DataFrame:
-    """A micro-batch of topic messages as enriched, snapshot-form rows: one per user, its newest valid event."""
+def incoming_rows(batch: DataFrame, country_dim: DataFrame, dim_checked: bool = False) -> DataFrame:
+    """A micro-batch of topic messages as enriched, snapshot-form rows: one per user, its newest valid event.
+
+    With `dim_checked` the dimension's join strategy was settled by the caller.
+    """
     latest = latest_by_key(valid_changes(batch), "user_id", ("timestamp_ms", "msg_offset"))
-    enriched = enrich(latest, country_dim, carry=("msg_offset",))
+    limit = None if dim_checked else BROADCAST_ROW_LIMIT
+    enriched = enrich(latest, country_dim, carry=("msg_offset",), max_broadcast_rows=limit)
     return enriched.select(*TARGET_COLUMNS, F.lit(TOPIC_RANK).alias("_rank"), F.col("msg_offset").alias("_seq"))
 
 
@@ -97,9 +101,11 @@ def start_target_stream(source: DataFrame, country_dim: DataFrame, table: Snapsh
     drills.
     """
 
+    dim = bounded_broadcast(country_dim)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        incoming = incoming_rows(batch, country_dim)
+        incoming = incoming_rows(batch, dim, dim_checked=True)
 
         def attempt() -> None:
             if hook:
@@ -197,9 +203,11 @@ def start_keyed_upsert_stream(updates: DataFrame, table: SnapshotTable, checkpoi
 
 
 def country_of_latest(country_dim: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Per-batch lookup of the country name for revised winners."""
+    """Per-batch lookup of the country name for revised winners (the dimension is size-checked once)."""
+    dim = bounded_broadcast(country_dim)
 
     def transform(batch: DataFrame) -> DataFrame:
-        return lookup(batch.select("user_id", "country_code"), country_dim, "country_code", ("country_name",))
+        return lookup(batch.select("user_id", "country_code"), dim, "country_code", ("country_name",),
+                      max_broadcast_rows=None)
 
     return transform
