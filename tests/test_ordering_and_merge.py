@@ -208,3 +208,24 @@ def test_permutations_of_small_history_agree(spark):
         row = current_state.latest_by_key_report(spark, folder).first()
         results.add((row["is_deleted"], row["updated_at"]))
     assert len(results) == 1
+
+
+def test_composite_key_merges_and_keep_latest(spark):
+    """The operators are generic over the key: here a (tenant, account) pair with its own payload."""
+    from tidemark.operators.latest import latest_by_key
+
+    schema = "tenant string, account long, plan string, updated_at timestamp"
+    stored = spark.createDataFrame([("a", 1, "free", T0), ("b", 1, "pro", T0)], schema)
+    incoming = spark.createDataFrame([("a", 1, "pro", T0 + dt.timedelta(1)), ("b", 1, "free", T0 - dt.timedelta(1)),
+                                      ("a", 2, "team", T0)], schema)
+    merged = {(r["tenant"], r["account"]): r["plan"]
+              for r in guarded_upsert(stored, incoming, key=("tenant", "account")).collect()}
+    assert merged == {("a", 1): "pro", ("b", 1): "pro", ("a", 2): "team"}
+    outcomes = {(r["tenant"], r["account"]): r["outcome"]
+                for r in merge_outcomes(stored, incoming, key=("tenant", "account")).collect()}
+    assert outcomes == {("a", 1): "newer", ("b", 1): "stale", ("a", 2): "inserted"}
+    history = spark.createDataFrame([("a", 1, "x", 5, 1), ("a", 1, "y", 5, 2), ("a", 2, "z", 1, 3)],
+                                    "tenant string, account long, plan string, ts long, seq long")
+    latest = {(r["tenant"], r["account"]): r["plan"]
+              for r in latest_by_key(history, ("tenant", "account"), ("ts", "seq")).collect()}
+    assert latest == {("a", 1): "y", ("a", 2): "z"}

@@ -24,21 +24,28 @@ def _aligned(df: DataFrame, columns: Sequence[str], side: int) -> DataFrame:
     return df.select(*cols, F.lit(side).alias(_SIDE))
 
 
-def _reduce(target: DataFrame, incoming: DataFrame, key: str, ordering: list[Column],
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _reduce(target: DataFrame, incoming: DataFrame, key: str | Sequence[str], ordering: list[Column],
             columns: Sequence[str] | None) -> DataFrame:
+    keys = _keys(key)
     columns = list(columns or target.columns)
     incoming_cols = [c for c in incoming.columns if c not in columns]
     all_cols = columns + incoming_cols
     unioned = _aligned(target, all_cols, 0).unionByName(_aligned(incoming, all_cols, 1))
-    values = [c for c in columns if c != key]
-    return (
-        unioned.groupBy(key)
+    values = [c for c in columns if c not in keys]
+    reduced = (
+        unioned.groupBy(*keys)
         .agg(F.max_by(F.struct(*values), F.struct(*ordering)).alias(_WIN))
-        .select(key, *[F.col(_WIN)[c].alias(c) for c in values])
+        .select(*keys, *[F.col(_WIN)[c].alias(c) for c in values])
     )
+    return reduced.select(*columns)
 
 
-def guarded_upsert(target: DataFrame, incoming: DataFrame, key: str = "user_id", version: str = "updated_at",
+def guarded_upsert(target: DataFrame, incoming: DataFrame, key: str | Sequence[str] = "user_id",
+                   version: str = "updated_at",
                    tie_breaks: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
     """Insert new keys; replace a stored row only when the incoming version is >= the stored one.
 
@@ -52,24 +59,25 @@ def guarded_upsert(target: DataFrame, incoming: DataFrame, key: str = "user_id",
     return _reduce(target, incoming, key, ordering, columns)
 
 
-def upsert_by_key(target: DataFrame, incoming: DataFrame, key: str = "user_id",
+def upsert_by_key(target: DataFrame, incoming: DataFrame, key: str | Sequence[str] = "user_id",
                   columns: Sequence[str] | None = None) -> DataFrame:
     """Primary-key upsert with no version check: every incoming row overwrites the stored one."""
     return _reduce(target, incoming, key, [F.col(_SIDE)], columns)
 
 
-def merge_outcomes(target: DataFrame, incoming: DataFrame, key: str = "user_id",
+def merge_outcomes(target: DataFrame, incoming: DataFrame, key: str | Sequence[str] = "user_id",
                    version: str = "updated_at") -> DataFrame:
     """What a guarded upsert does to each key, without applying it.
 
-    Returns `key, outcome, stored_at, incoming_at` with outcome `inserted`
+    Returns the key columns, `outcome, stored_at, incoming_at` with outcome `inserted`
     (incoming only), `newer` (incoming later), `tied` (equal versions; the
     incoming row is applied), `stale` (incoming earlier; ignored) or
     `untouched` (target only).
     """
-    unioned = target.select(key, F.col(version).alias("_v"), F.lit(0).alias(_SIDE)).unionByName(
-        incoming.select(key, F.col(version).alias("_v"), F.lit(1).alias(_SIDE)))
-    sides = unioned.groupBy(key).agg(
+    keys = _keys(key)
+    unioned = target.select(*keys, F.col(version).alias("_v"), F.lit(0).alias(_SIDE)).unionByName(
+        incoming.select(*keys, F.col(version).alias("_v"), F.lit(1).alias(_SIDE)))
+    sides = unioned.groupBy(*keys).agg(
         F.max(F.when(F.col(_SIDE) == 0, F.col("_v"))).alias("stored_at"),
         F.max(F.when(F.col(_SIDE) == 1, F.col("_v"))).alias("incoming_at"),
         F.max(F.when(F.col(_SIDE) == 0, F.lit(True))).alias("_in_target"),
@@ -83,4 +91,4 @@ def merge_outcomes(target: DataFrame, incoming: DataFrame, key: str = "user_id",
         .when(i == s, F.lit("tied"))
         .otherwise(F.lit("stale"))
     )
-    return sides.select(key, outcome.alias("outcome"), "stored_at", "incoming_at")
+    return sides.select(*keys, outcome.alias("outcome"), "stored_at", "incoming_at")
