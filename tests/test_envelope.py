@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from conftest import data_folder
 from helpers import envelope, image, topic_rows, write_tables
 from pyspark.sql import functions as F
 
@@ -135,3 +136,14 @@ def test_publish_roundtrip_decodes_back(spark):
     original = decode(topic_reports.distinct_messages(spark, folder, ("msg_offset", "value")))
     cols = ["msg_offset", "op", "before", "after", "timestamp_ms"]
     assert sorted(again.select(*cols).collect()) == sorted(original.select(*cols).collect())
+
+
+def test_batch_routing_splits_rejects_and_valid_events(spark):
+    folder = data_folder("odd")
+    out = write_tables(spark)  # an empty folder to write into
+    dead, valid = topic_reports.route_batch(spark, folder, f"{out}/routed")
+    reasons = {r["msg_offset"]: r["reason"] for r in topic_reports.route_events(spark, folder).collect()}
+    assert {r["msg_offset"] for r in dead.collect()} == {k for k, v in reasons.items() if v}
+    assert {r["msg_offset"] for r in valid.collect()} == {k for k, v in reasons.items() if not v}
+    for r in dead.filter(F.col("reason") != "malformed").collect():
+        assert set(json.loads(r["raw"])) == {"op", "before", "after", "timestamp_ms"}

@@ -73,9 +73,37 @@ SKIP_MALFORMED_SQL = "WITH " + TOPIC_ROUTED_CTE + """
 SELECT msg_offset, op, "before", "after", timestamp_ms FROM decoded WHERE NOT is_malformed"""
 
 
+def route_batch(spark: SparkSession, folder: str, out_folder: str) -> tuple[DataFrame, DataFrame]:
+    """Route the topic once: rejects go to `out_folder/dead_letters`, valid events to `out_folder/valid`.
+
+    Dead letters carry the reason and the raw text (the original text when
+    malformed, else the decoded envelope as JSON with explicit nulls).  Valid
+    events are written as flat change rows for the main path.  Returns both,
+    read back.
+    """
+    routed = stage(spark, routed_messages(spark, folder, extra=("value",)), "routed")
+    raw = F.when(F.col("reason") == "malformed", F.col("value")).otherwise(encode_envelope(explicit_nulls=True))
+    routed.filter(F.col("reason").isNotNull()).select("msg_offset", "reason", raw.alias("raw")).write.mode(
+        "errorifexists").parquet(f"{out_folder}/dead_letters")
+    image = chosen_image()
+    valid = valid_only(routed).select("msg_offset", "op", "timestamp_ms",
+                                      *[image[f].alias(f) for f in ("user_id", "name", "email", "country_code")],
+                                      (F.col("op") == "d").alias("is_deleted"))
+    valid.write.mode("errorifexists").parquet(f"{out_folder}/valid")
+    return spark.read.parquet(f"{out_folder}/dead_letters"), spark.read.parquet(f"{out_folder}/valid")
+
+
 def route_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct message with the first reason that rejects it (NULL when valid)."""
-    return routed_messages(spark, folder).select("msg_offset", "reason")
+    """Each distinct message with the first reason that rejects it (NULL when valid).
+
+    The messages are decoded and routed once and staged; rejects are sent to
+    a dead-letter folder and valid events passed on as flat changes
+    (`route_batch`), both under a fresh folder of the checkpoint root.
+    """
+    out = run_folder(spark, "routed-events")
+    dead, valid = route_batch(spark, folder, out)
+    rejected = dead.select("msg_offset", "reason")
+    return rejected.unionByName(valid.select("msg_offset", F.lit(None).cast("string").alias("reason")))
 
 
 ROUTE_EVENTS_SQL = "WITH " + TOPIC_ROUTED_CTE + "\nSELECT msg_offset, reason FROM routed"
