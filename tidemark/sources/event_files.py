@@ -20,7 +20,7 @@ _ELEMENTS = T.ArrayType(T.StringType())
 
 def read_event_file_texts(spark: SparkSession, path: str) -> DataFrame:
     """Whole files under `path` as (file_path, body) rows, for exports stored as plain files."""
-    return (spark.read.option("wholetext", True).text(path)
+    return (spark.read.text(path, wholetext=True)
             .select(F.input_file_name().alias("file_path"), F.col("value").alias("body")))
 
 
