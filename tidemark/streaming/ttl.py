@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -72,3 +73,29 @@ def latest_with_ttl(source: DataFrame, ttl_ms: int = DEFAULT_TTL_MS) -> DataFram
     return changes.groupBy("user_id").transformWithStateInPandas(
         statefulProcessor=LatestWithTtl(ttl_ms), outputStructType=WINNER_TYPE, outputMode="Update",
         timeMode="ProcessingTime")
+
+
+@contextmanager
+def ttl_state_settings(spark: SparkSession):
+    """Session settings for a bounded run of `latest_with_ttl`, restored on exit.
+
+    Values expire by time-to-live only in the RocksDB state store.  Empty
+    micro-batches are disabled so that an available-now run ends once its
+    input is drained instead of waiting on processing-time expiry.
+    """
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
