@@ -193,11 +193,19 @@ DEFAULT_SINCE = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
 
 
 def changes_since(spark: SparkSession, folder: str, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
-    """Target rows the topic changed after `since`, as an incremental feed (tombstones included)."""
-    incoming = topic_enriched(spark, folder).withColumn("_from_topic", F.lit(True))
-    merged = guarded_upsert(_stored(spark, folder), incoming, columns=(*TARGET_COLUMNS, "_from_topic"))
+    """Target rows the topic changed after `since`, as an incremental feed (tombstones included).
+
+    A topic row ends up in the target when no stored row is newer (the >=
+    guard).  Only incoming rows newer than `since` can qualify, so they are
+    filtered first and meet just the stored keys and versions, not the whole
+    stored rows.
+    """
     since_lit = F.lit(since.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
-    return merged.filter(F.col("_from_topic") & (F.col("updated_at") > since_lit)).select(*TARGET_COLUMNS)
+    incoming = topic_enriched(spark, folder).filter(F.col("updated_at") > since_lit)
+    stored = tables.stored_target(spark, folder).select("user_id", F.col("updated_at").alias("_stored_at"))
+    joined = incoming.join(stored, "user_id", "left")
+    applied = joined.filter(F.col("_stored_at").isNull() | (F.col("updated_at") >= F.col("_stored_at")))
+    return applied.select(*TARGET_COLUMNS)
 
 
 CHANGES_SINCE_SQL = "WITH " + TOPIC_LATEST_CTE + "," + _guarded_sql("enriched") + f"""
