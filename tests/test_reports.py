@@ -7,7 +7,9 @@ import json
 
 from conftest import data_folder, duckdb_rows
 from helpers import envelope, image, topic_rows, write_tables
+from pyspark.sql import functions as F
 
+from tidemark.operators.sequence import neighbours, range_bucketed
 from tidemark.plans import event_files, history, topic_reports
 from tidemark.plans.topic_sql import TOPIC_ROUTED_CTE
 from tidemark.sources import tables
@@ -103,3 +105,16 @@ def test_heavy_hitters_threshold(spark):
     n = sum(exact.values())
     assert {k for k, c in exact.items() if c >= 0.01 * n} <= set(got)
     assert all(exact[k] >= 0.009 * n and exact[k] <= c <= exact[k] + 0.001 * n for k, c in got.items())
+
+
+def test_hot_key_with_tied_times_is_split_and_ranked_exactly(spark):
+    """One user holds a third of the events, many at the same instant; ranks stay exact across buckets."""
+    rows = [(1, 1000 + i % 7, i) for i in range(300)] + [(u, 5, 1000 + u) for u in range(2, 602)]
+    df = spark.createDataFrame(rows, "user_id long, timestamp_ms long, msg_offset long")
+    ranged = range_bucketed(df, ("user_id",), ("timestamp_ms", "msg_offset"), "hot-key", buckets=16)
+    assert ranged.filter("user_id = 1").select("_bucket").distinct().count() > 3
+    out = neighbours(ranged, "user_id", ("timestamp_ms", "msg_offset"), F.col("_bucket"), ("msg_offset",))
+    got = {r["msg_offset"]: (r["_pos"], r["_size"], r["_prev"] and r["_prev"]["msg_offset"]) for r in out.collect()}
+    hot = sorted((t, o) for u, t, o in rows if u == 1)
+    for pos, (_, offset) in enumerate(hot, start=1):
+        assert got[offset] == (pos, 300, hot[pos - 2][1] if pos > 1 else None)

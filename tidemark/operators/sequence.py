@@ -3,10 +3,11 @@
 A plain `Window.partitionBy(key).orderBy(...)` puts all rows of a key into
 one task.  One account sending a third of all changes would then sort a
 third of the data on one core.  Here each key's sequence is cut into buckets
-(an order-preserving function of the ordering column, such as the hour of
-the event time), the window runs per (key, bucket), and a small summary per
-(key, bucket) carries what crosses bucket borders: row counts, the first and
-last rows, running maxima.  The summary is ordered per key with one row per
+that follow the ordering (`range_bucketed`: sampled ranges of the whole
+(key, order) tuple, so buckets are about equal in rows however the keys are
+skewed), the window runs per (key, bucket), and a small summary per (key,
+bucket) carries what crosses bucket borders: row counts, the first and last
+rows, running maxima.  The summary is ordered per key with one row per
 bucket, so even the hottest key is spread over many tasks.
 """
 
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.sinks.staging import stage
+
 
 def _keys(key: str | Sequence[str] | None) -> list[str]:
     if key is None:
@@ -88,15 +91,19 @@ def running_max(df: DataFrame, key: str | Sequence[str] | None, order: Sequence[
     return joined.select(*df.columns, F.greatest("_local_max", "_earlier_max").alias(out))
 
 
-def range_buckets(df: DataFrame, column: str, rows_per_bucket: int = 1_000_000) -> Column:
-    """An order-preserving bucket of `column` with about `rows_per_bucket` rows per bucket.
+def range_bucketed(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str,
+                   buckets: int | None = None) -> DataFrame:
+    """`df` range-partitioned on (keys, order), with the range number as `_bucket`, written once.
 
-    The bucket width comes from one small aggregate (count, min, max) over
-    the column, so the number of buckets grows with the data.
+    Range boundaries come from a sample of the whole (keys, order) tuple, so
+    ranges hold about equal numbers of rows: a key holding a third of all
+    rows spans a third of the ranges, and even rows that tie on the first
+    order column are split by the next one.  Ranges follow the order, so the
+    bucket never decreases along a key's sequence.  The result is staged so
+    that the bucket of each row is fixed for every later step.  `buckets`
+    defaults to the session's shuffle partition count.
     """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if stats is None or stats["n"] == 0:
-        return F.lit(0).cast("long")
-    buckets = max(1, -(-stats["n"] // rows_per_bucket))
-    width = max(1, -(-(stats["hi"] - stats["lo"] + 1) // buckets))
-    return F.floor((F.col(column) - F.lit(stats["lo"])) / F.lit(width)).cast("long")
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(c) for c in (*keys, *order)])
+    return stage(spark, ranged.withColumn("_bucket", F.spark_partition_id().cast("long")), name)

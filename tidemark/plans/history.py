@@ -1,8 +1,8 @@
 """Per-user histories and event-time progress over the valid change events.
 
 Every ordered computation here goes through `tidemark.operators.sequence`,
-which splits each user's sequence into time or offset buckets so that a hot
-account does not land in a single task.
+which splits each user's sequence into balanced ranges of its ordering so
+that a hot account does not land in a single task.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequence import neighbours, range_buckets, running_max
+from tidemark.operators.sequence import neighbours, range_bucketed, running_max
 from tidemark.operators.envelope import decode, route
 from tidemark.plans.topic_reports import key_change_events, valid_events
 from tidemark.plans.topic_sql import TOPIC_ROUTED_CTE, instant_sql
@@ -19,22 +19,13 @@ from tidemark.session import run_folder
 from tidemark.sinks.staging import stage
 from tidemark.sources import tables
 
-# Width of the event-time buckets that split one user's history (one hour).
-HISTORY_BUCKET_MS = 3_600_000
-
-
-def _time_bucket() -> F.Column:
-    return F.floor(F.col("timestamp_ms") / F.lit(HISTORY_BUCKET_MS)).cast("long")
-
-
-def staged_valid_events(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Valid events (one row per offset), written once: the ordered windows below read them several times."""
-    return stage(spark, valid_events(spark, folder, extra=extra), "valid-events")
+EVENT_ORDER = ("timestamp_ms", "msg_offset")
 
 
 def _ordered(spark: SparkSession, folder: str, carry: tuple[str, ...]) -> DataFrame:
-    valid = staged_valid_events(spark, folder)
-    return neighbours(valid, "user_id", ("timestamp_ms", "msg_offset"), _time_bucket(), carry)
+    """Valid events with their neighbours in each user's event-time order (see `neighbours`)."""
+    ranged = range_bucketed(valid_events(spark, folder), ("user_id",), EVENT_ORDER, "user-histories")
+    return neighbours(ranged, "user_id", EVENT_ORDER, F.col("_bucket"), carry)
 
 
 def rank_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,9 +78,8 @@ FROM ordered"""
 
 def out_of_order_events(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events that arrived after a newer event of the same user, and how far they trail it."""
-    valid = staged_valid_events(spark, folder)
-    bucket = range_buckets(valid, "msg_offset")
-    prior = running_max(valid, "user_id", ("msg_offset",), bucket, "timestamp_ms", inclusive=False,
+    ranged = range_bucketed(valid_events(spark, folder), ("user_id",), ("msg_offset",), "user-arrivals")
+    prior = running_max(ranged, "user_id", ("msg_offset",), F.col("_bucket"), "timestamp_ms", inclusive=False,
                         out="newest_ms")
     late = prior.filter(F.col("newest_ms") > F.col("timestamp_ms"))
     return late.select("msg_offset", "user_id", "timestamp_ms", "newest_ms",
@@ -111,8 +101,9 @@ def watermark_marks(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> Dat
     The newest event so far is a running maximum over arrival order across
     all users, computed per offset range and combined across ranges.
     """
-    bucket = range_buckets(valid, "msg_offset")
-    progress = running_max(valid, None, ("msg_offset",), bucket, "timestamp_ms", inclusive=True, out="max_ms")
+    ranged = range_bucketed(valid, (), ("msg_offset",), "arrivals")
+    progress = running_max(ranged, None, ("msg_offset",), F.col("_bucket"), "timestamp_ms", inclusive=True,
+                           out="max_ms")
     behind = F.col("max_ms") - F.col("timestamp_ms")
     return progress.select(
         "*", F.timestamp_millis(F.col("max_ms") - F.lit(delay_ms)).alias("watermark"), behind.alias("behind_ms"),
@@ -121,7 +112,7 @@ def watermark_marks(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> Dat
 
 def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time progress 10 s behind the newest valid event seen, and each event's lateness."""
-    marks = watermark_marks(staged_valid_events(spark, folder))
+    marks = watermark_marks(valid_events(spark, folder))
     return marks.select("msg_offset", "timestamp_ms", "max_ms", "watermark", "behind_ms", "is_late")
 
 
