@@ -37,5 +37,5 @@ def test_event_time_bound_is_a_pushed_filter_before_the_shuffle(spark):
 
 
 def test_routing_parses_each_message_once(spark):
-    plan = _executed_plan(topic_reports.route_events(spark, data_folder("sf0.01")))
+    plan = _executed_plan(topic_reports.routed_messages(spark, data_folder("sf0.01")))
     assert plan.count("from_json(") == 1
