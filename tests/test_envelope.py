@@ -147,3 +147,21 @@ def test_batch_routing_splits_rejects_and_valid_events(spark):
     assert {r["msg_offset"] for r in valid.collect()} == {k for k, v in reasons.items() if not v}
     for r in dead.filter(F.col("reason") != "malformed").collect():
         assert set(json.loads(r["raw"])) == {"op", "before", "after", "timestamp_ms"}
+
+
+def test_wrongly_typed_op_and_trailing_text(spark):
+    # Made-up messages: JSON numbers, booleans and objects where strings belong, and text after the object.
+    rows = [
+        (1, '{"op":5,"timestamp_ms":7,"after":{"user_id":1}}'),
+        (2, '{"op":"u","timestamp_ms":7,"after":{"user_id":1,"name":true,"email":12,"country_code":{"a":1}}}'),
+        (3, '{"op":"u","timestamp_ms":7,"after":{"user_id":1,"name":"5","email":"-x@y","country_code":"true"}}'),
+        (4, '{"op":"u","timestamp_ms":7,"after":{"user_id":1}} trailing'),
+        (5, '{"op":"u","timestamp_ms":7,"after":{"user_id":1}}\n\t '),
+    ]
+    out = {r["msg_offset"]: r for r in route(decode(spark.createDataFrame(rows, "msg_offset long, value string")))
+           .collect()}
+    assert out[1]["op"] is None and out[1]["reason"] == "missing_op"
+    assert tuple(out[2]["after"])[1:] == ("true", "12", '{"a":1}')  # image fields keep the parser's text
+    assert tuple(out[3]["after"])[1:] == ("5", "-x@y", "true")
+    assert out[4]["reason"] == "malformed"
+    assert out[5]["reason"] is None

@@ -28,21 +28,50 @@ def parse_envelope(text: Column) -> Column:
     return F.from_json(text, _PARSE_TYPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
 
 
+def _ends_an_object(text: Column) -> Column:
+    """The last character other than JSON white space is `}` (checked on the raw text first)."""
+    trimmed = F.rtrim(text, F.lit(" \t\n\r"))
+    return F.when(F.substring(text, -1, 1) == "}", F.lit(True)).otherwise(F.substring(trimmed, -1, 1) == "}")
+
+
 def is_malformed_text(text: Column, parsed: Column) -> Column:
     """True when text is NULL, not valid JSON, or not a JSON object.
 
-    Covers empty text, `null`, numbers, arrays, a leading byte-order mark and
-    truncated or otherwise invalid syntax.  Surrounding white space is allowed.
-    The second parse (`json_object_keys`) only runs for the few messages the
-    first parse flagged.
+    Covers empty text, `null`, numbers, arrays, a leading byte-order mark,
+    truncated or otherwise invalid syntax, and text after the object's
+    closing brace.  Surrounding white space is allowed.  The second parse
+    (`json_object_keys`) only runs for the few messages the first parse
+    flagged.
     """
     return (
         text.isNull()
         | parsed.isNull()
+        | ~_ends_an_object(text)
         | (parsed[_CORRUPT].isNotNull() & F.json_object_keys(text).isNull())
     )
 
 
+def typed_envelope(text: Column, parsed: Column) -> Column:
+    """The envelope of a parse as one struct, with an `op` that is not a JSON string set to NULL.
+
+    The parser renders a number, boolean, object or array given for a string
+    field as its text.  For `op` that would turn a missing operation into an
+    unknown one, so an op other than c, u or d (a few messages) has its JSON
+    type looked up in a second parse, into a variant; all other messages
+    keep the first parse.  The image fields keep the parser's text.
+    """
+    op = parsed["op"]
+    token = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.op", "variant"))
+    checked_op = F.when(op.isNull() | op.isin(*VALID_OPS), op).when(F.coalesce(token, F.lit("")) == "STRING", op)
+    return F.struct(checked_op.alias("op"), parsed["before"].alias("before"), parsed["after"].alias("after"),
+                    parsed["timestamp_ms"].alias("timestamp_ms"))
+
+
+def envelope_fields(typed: Column) -> list[Column]:
+    """The four envelope columns of a `typed_envelope` struct."""
+    return [typed[f].alias(f) for f in ENVELOPE_FIELDS]
+
+
 def decode(df: DataFrame, value: str = "value", keep: tuple[str, ...] | None = None) -> DataFrame:
     """Add the typed envelope columns `op, before, after, timestamp_ms` and `is_malformed`.
 
@@ -56,11 +85,16 @@ def decode(df: DataFrame, value: str = "value", keep: tuple[str, ...] | None = N
     # than a projection: filters on the decoded fields are then evaluated on
     # its output instead of being pushed below it with the parse copied into
     # every predicate, so each message is parsed once.
+    # The checks on the parse go through a second generator for the same
+    # reason: routing predicates refer to every field several times.
     single = F.array(F.struct(parse_envelope(F.col(value)).alias(parsed)))
     with_parsed = df.select(*carried, *text, F.inline(single))
-    bad = is_malformed_text(F.col(value), F.col(parsed))
-    fields = [F.when(~bad, F.col(parsed)[f]).alias(f) for f in ENVELOPE_FIELDS]
-    return with_parsed.select(*carried, *fields, bad.alias("is_malformed"))
+    checks = F.array(F.struct(is_malformed_text(F.col(value), F.col(parsed)).alias("is_malformed"),
+                              typed_envelope(F.col(value), F.col(parsed)).alias("_typed")))
+    checked = with_parsed.select(*carried, F.inline(checks))
+    fields = [F.when(~F.col("is_malformed"), c).alias(f)
+              for c, f in zip(envelope_fields(F.col("_typed")), ENVELOPE_FIELDS)]
+    return checked.select(*carried, *fields, "is_malformed")
 
 
 def skip_malformed(decoded: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.envelope import parse_envelope
-from tidemark.schemas import ENVELOPE_FIELDS
+from tidemark.operators.envelope import envelope_fields, parse_envelope, typed_envelope
 
 _ELEMENTS = T.ArrayType(T.StringType())
 
@@ -44,5 +43,7 @@ def array_elements(files: DataFrame, body: str = "body") -> DataFrame:
 def scan_envelopes(files: DataFrame, body: str = "body") -> DataFrame:
     """Typed envelopes of every element, keeping file order; absent or mistyped fields are NULL."""
     elements = array_elements(files, body)
-    parsed = parse_envelope(F.col("value"))
-    return elements.select("file_path", "position", *[parsed[f].alias(f) for f in ENVELOPE_FIELDS])
+    single = F.array(F.struct(parse_envelope(F.col("value")).alias("_parsed")))
+    parsed = elements.select("file_path", "position", "value", F.inline(single))
+    typed = parsed.select("file_path", "position", typed_envelope(F.col("value"), F.col("_parsed")).alias("_typed"))
+    return typed.select("file_path", "position", *envelope_fields(F.col("_typed")))
