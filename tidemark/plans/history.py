@@ -95,15 +95,19 @@ SELECT msg_offset, user_id, timestamp_ms, newest_ms, newest_ms - timestamp_ms AS
 FROM prior WHERE newest_ms > timestamp_ms"""
 
 
-def watermark_marks(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+def watermark_marks(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, floor_ms: int | None = None) -> DataFrame:
     """Classify each valid event against the watermark `delay_ms` behind the newest event so far.
 
     The newest event so far is a running maximum over arrival order across
     all users, computed per offset range and combined across ranges.
+    `floor_ms` is the newest event time of earlier messages that are not in
+    `valid` (those of earlier micro-batches when run as a stream).
     """
     ranged = range_bucketed(valid, (), ("msg_offset",), "arrivals")
     progress = running_max(ranged, None, ("msg_offset",), F.col("_bucket"), "timestamp_ms", inclusive=True,
                            out="max_ms")
+    if floor_ms is not None:
+        progress = progress.withColumn("max_ms", F.greatest("max_ms", F.lit(floor_ms).cast("long")))
     behind = F.col("max_ms") - F.col("timestamp_ms")
     return progress.select(
         "*", F.timestamp_millis(F.col("max_ms") - F.lit(delay_ms)).alias("watermark"), behind.alias("behind_ms"),
@@ -125,21 +129,23 @@ SELECT msg_offset, timestamp_ms, max_ms, {instant_sql('max_ms - 10000')} AS wate
 FROM progress"""
 
 
-def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily ingestion metrics by arrival date: deliveries, copies, valid, rejected and late events.
-
-    Each delivery is decoded and routed where it is read; copies are then
-    counted per offset (an even hash aggregate) and the per-message rows are
-    staged once, because both the watermark and the daily counts read them.
-    """
-    topic = tables.change_topic(spark, folder)
+def message_rows(topic: DataFrame) -> DataFrame:
+    """One row per message of a topic slice: its arrival, rejection reason, event time and delivered copies."""
     routed = route(decode(topic, keep=("msg_offset", "arrived_at", "value"))).select(
         "msg_offset", "arrived_at", "reason", "timestamp_ms")
-    per_message = stage(spark, routed.groupBy("msg_offset", "arrived_at", "reason", "timestamp_ms").agg(
-        F.count(F.lit(1)).alias("copies")), "ingest-messages")
-    valid = watermark_marks(per_message.filter(F.col("reason").isNull())).select(
+    return routed.groupBy("msg_offset", "arrived_at", "reason", "timestamp_ms").agg(
+        F.count(F.lit(1)).alias("copies"))
+
+
+def daily_ingest_metrics(messages: DataFrame, floor_ms: int | None = None) -> DataFrame:
+    """Per arrival day: deliveries, distinct messages, copies, valid, rejected and late events.
+
+    `messages` holds one row per message with its number of delivered copies
+    (see `message_rows`); `floor_ms` is passed on to `watermark_marks`.
+    """
+    valid = watermark_marks(messages.filter(F.col("reason").isNull()), floor_ms=floor_ms).select(
         "arrived_at", "copies", F.lit(True).alias("_valid"), F.col("is_late").alias("_late"))
-    rejected = per_message.filter(F.col("reason").isNotNull()).select(
+    rejected = messages.filter(F.col("reason").isNotNull()).select(
         "arrived_at", "copies", F.lit(False).alias("_valid"), F.lit(False).alias("_late"))
     return valid.unionByName(rejected).groupBy(F.to_date("arrived_at").alias("day")).agg(
         F.sum("copies").alias("delivered"),
@@ -151,6 +157,17 @@ def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily ingestion metrics by arrival date: deliveries, copies, valid, rejected and late events.
+
+    Each delivery is decoded and routed where it is read; copies are then
+    counted per offset (an even hash aggregate) and the per-message rows are
+    staged once, because both the watermark and the daily counts read them.
+    """
+    per_message = stage(spark, message_rows(tables.change_topic(spark, folder)), "ingest-messages")
+    return daily_ingest_metrics(per_message)
+
+
 INGEST_METRICS_SQL = "WITH " + TOPIC_ROUTED_CTE + """,
   progress AS (
     SELECT msg_offset, max(timestamp_ms) OVER (ORDER BY msg_offset
