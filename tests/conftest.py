@@ -6,7 +6,6 @@ import datetime
 import decimal
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -29,8 +28,6 @@ def data_folder(name: str) -> str:
 def spark():
     session = build_session("local[8]", shuffle_partitions=8, extra={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(tempfile.mkdtemp(prefix="tidemark-tests-"), "state"))
     yield session
 
 

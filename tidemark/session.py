@@ -57,9 +57,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for state")
         # A single-machine session has no shared storage to name: its own
-        # disk is the only place state can live.
-        root = tempfile.mkdtemp(prefix="tidemark-local-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # disk is the only place state can live.  The setting itself is fixed
+        # once a session runs, so the context keeps the folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-local-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
