@@ -50,7 +50,7 @@ def tokenize(docs: DataFrame, tokenizer: str, text_col: str = "text", id_col: st
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_tokenizer(shared.value)
         cache = _caches.setdefault(hash(shared.value), WordCache(
-            lambda word: np.array(encoder.encode(word, add_special_tokens=False).ids, width).tobytes()))
+            lambda word: np.array(encoder.encode(word, add_special_tokens=False).ids, width).tobytes(), lower=True))
         end = np.array([end_id], width).tobytes()
         for batch in batches:
             ids, sizes, signatures = [], [], []

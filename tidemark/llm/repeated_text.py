@@ -40,6 +40,8 @@ LONGEST = MATCH + PARTS - 1
 BLOCK_BYTES = 4 << 20
 #: Buckets for each shuffle partition.
 BUCKETS_EACH = 4
+#: Strings of a bucket whose transform is built at once, about; small ones stay in the processor's cache.
+TRANSFORM_STRINGS = 4000
 
 NO_ID = np.iinfo(np.int64).max
 _BYTES = np.random.default_rng(11).integers(1 << 63, size=256, dtype=np.uint64)
@@ -228,7 +230,9 @@ def remove_repeated_text(docs: DataFrame, folder: str, text_col: str = "text", i
     `folder`, which all executors share.
     """
     spark = docs.sparkSession
-    buckets = BUCKETS_EACH * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # given as a number, partitions are not merged for being small: rows here stand for far larger files
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS_EACH * partitions
     blocks = write_blocks(docs, folder, text_col, id_col)
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,9 +264,9 @@ def remove_repeated_text(docs: DataFrame, folder: str, text_col: str = "text", i
         shared = _by_bucket(table, block.bucket)
         runs = np.flatnonzero(shared[block.minimizer])
         lengths = block.counts[runs] + MATCH - 1
-        # a row starts with its bucket, so that a bucket's strings lie together
-        bucket = block.bucket[block.minimizer[runs]].astype(">u4").view(np.uint8).reshape(-1, 4)
-        rows, string = _distinct(np.concatenate([bucket, _rows(block.data, block.starts[runs], lengths)], axis=1))
+        # a row starts with its bucket and the first byte of its minimizer, so that those to compare lie together
+        place = (block.minimizers[block.minimizer[runs]] >> np.uint64(24)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, 3:]
+        rows, string = _distinct(np.concatenate([place, _rows(block.data, block.starts[runs], lengths)], axis=1))
         lowest = np.full(len(rows), NO_ID)
         np.minimum.at(lowest, string, block.ids[block.text[runs]])
         bucket = np.ascontiguousarray(rows[:, :4]).view(">u4").ravel().astype(np.int64)
@@ -274,8 +278,8 @@ def remove_repeated_text(docs: DataFrame, folder: str, text_col: str = "text", i
         packer, out = zstandard.ZstdCompressor(level=1), []
         at, first = np.unique(bucket, return_index=True)
         for k, a, b in zip(at, first, [*first[1:], len(rows)], strict=True):
-            own = rows[a:b, 4:]
-            content = own[:, -1].tobytes() + own[:, :-1][np.arange(LONGEST) < own[:, -1:]].tobytes() + lowest[a:b].tobytes()
+            own = rows[a:b, 5:]
+            content = rows[a:b, 4].tobytes() + own[:, -1].tobytes() + own[:, :-1][np.arange(LONGEST) < own[:, -1:]].tobytes() + lowest[a:b].tobytes()
             out.append((int(k), path, b - a, packer.compress(content)))
         return pa.Table.from_batches([_batch(out or [(hash(path) % buckets, path, 0, b"")], ["bucket", "block", "strings", "content"])])
 
@@ -284,16 +288,22 @@ def remove_repeated_text(docs: DataFrame, folder: str, text_col: str = "text", i
         rows, ids, sizes = [], [], table["strings"].to_pylist()
         for size, packed in zip(sizes, table["content"].to_pylist(), strict=True):
             content = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed) if size else b"", np.uint8)
-            lengths = content[:size].astype(np.int64)
-            end = size + lengths.sum()
-            rows.append(_rows(content[size:end], np.cumsum(lengths) - lengths, lengths))
+            lengths = content[size:2 * size].astype(np.int64)
+            end = 2 * size + lengths.sum()
+            rows.append(np.concatenate([content[:size, None], _rows(content[2 * size:end], np.cumsum(lengths) - lengths, lengths)], axis=1))
             ids.append(content[end:].copy().view(np.int64))
         strings, inverse = _distinct(np.concatenate(rows))
         every = np.concatenate(ids)
         lowest = np.full(len(strings), NO_ID)
         np.minimum.at(lowest, inverse, every)
         lengths = strings[:, -1].astype(np.int64)
-        first = first_documents(strings[:, :-1], lengths, lowest)
+        # strings with the same first byte of their minimizer stay together
+        borders, parts = np.flatnonzero(np.diff(strings[:, 0], prepend=-1, append=256)), [0]
+        for border in borders:
+            if border - parts[-1] >= TRANSFORM_STRINGS or border == len(strings) > parts[-1]:
+                parts.append(int(border))
+        first = np.concatenate([np.empty((0, PARTS), np.int64), *(
+            first_documents(strings[a:b, 1:-1], lengths[a:b], lowest[a:b]) for a, b in zip(parts[:-1], parts[1:], strict=True))])
         earlier = first[inverse] < every[:, None]
         real = np.arange(PARTS) < (lengths[inverse] - MATCH + 1)[:, None]
         ends = np.cumsum(sizes)
@@ -329,10 +339,11 @@ def remove_repeated_text(docs: DataFrame, folder: str, text_col: str = "text", i
     kept_schema = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                              ("kept_sha256", pa.string()), ("kept", pa.binary())])
     bits = "block string, bucket long, bits binary"
-    told = blocks.repartition("block").mapInArrow(tell, "bucket long, block string, minimizers binary, several binary")
-    sent = (told.groupBy("bucket").applyInArrow(compare, bits)
-            .groupBy("block").applyInArrow(send, "bucket long, block string, strings long, content binary"))
-    return (sent.groupBy("bucket").applyInArrow(settle, bits).groupBy("block").applyInArrow(
+    told = blocks.repartition(partitions, "block").mapInArrow(tell, "bucket long, block string, minimizers binary, several binary")
+    sent = (told.repartition(partitions, "bucket").groupBy("bucket").applyInArrow(compare, bits)
+            .repartition(partitions, "block").groupBy("block").applyInArrow(send, "bucket long, block string, strings long, content binary"))
+    settled = sent.repartition(partitions, "bucket").groupBy("bucket").applyInArrow(settle, bits)
+    return (settled.repartition(partitions, "block").groupBy("block").applyInArrow(
         cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").withColumnRenamed("id", id_col))
 
 

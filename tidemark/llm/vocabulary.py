@@ -36,16 +36,28 @@ def load_tokenizer(content: str) -> Tokenizer:
 
 
 class WordCache(dict):
-    """Looks words up and encodes those it has not met; `known` holds entries that always stay."""
+    """Looks words up and encodes those it has not met; `known` holds entries that always stay.
 
-    def __init__(self, encode: Callable[[str], object], known: dict | None = None):
+    A mark at the end of a Latin word is a token of its own, so both are looked
+    up apart and added.  With `lower` a tokenizer ignores case, and Latin words
+    are looked up in lower case.
+    """
+
+    def __init__(self, encode: Callable[[str], object], known: dict | None = None, lower: bool = False):
         super().__init__(known or {})
         self.encode = encode
         self.known = known or {}
+        self.lower = lower
 
     def __missing__(self, word: str):
         if len(self) >= len(self.known) + CACHED_WORDS:
             self.clear()
             self.update(self.known)
-        value = self[word] = self.encode(word)
+        if len(word) > 1 and word[-1] in ".,;:!?" and word[-2] < "\u0100" and word[-2].isalpha():
+            value = self[word[:-1]] + self[word[-1]]
+        elif self.lower and max(word, default="") < "\u0100" and (small := word.lower()) != word:
+            value = self[small]
+        else:
+            value = self.encode(word)
+        self[word] = value
         return value
