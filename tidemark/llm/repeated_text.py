@@ -242,7 +242,7 @@ def remove_repeated_text(docs: DataFrame, folder: str, text_col: str = "text", i
                 block.find_runs(buckets)
                 several = block.in_several_texts()
                 at, first = np.unique(block.bucket, return_index=True)
-                parts = [slice(a, b) for a, b in zip(first, [*first[1:], len(several)], strict=True)]
+                parts = [slice(a, b) for a, b in zip(first, np.append(first, len(several))[1:], strict=True)]
                 values = (block.minimizers & np.uint64(0xFFFFFFFF)).astype("<u4")
                 rows = [(int(k), path, values[p].tobytes(), np.packbits(several[p]).tobytes()) for k, p in zip(at, parts, strict=True)]
                 yield _batch(rows or [(hash(path) % buckets, path, b"", b"")], ["bucket", "block", "minimizers", "several"])
@@ -277,7 +277,7 @@ def remove_repeated_text(docs: DataFrame, folder: str, text_col: str = "text", i
         fs.move(attempt, f"{path}-runs")
         packer, out = zstandard.ZstdCompressor(level=1), []
         at, first = np.unique(bucket, return_index=True)
-        for k, a, b in zip(at, first, [*first[1:], len(rows)], strict=True):
+        for k, a, b in zip(at, first, np.append(first, len(rows))[1:], strict=True):
             own = rows[a:b, 5:]
             content = rows[a:b, 4].tobytes() + own[:, -1].tobytes() + own[:, :-1][np.arange(LONGEST) < own[:, -1:]].tobytes() + lowest[a:b].tobytes()
             out.append((int(k), path, b - a, packer.compress(content)))

@@ -168,7 +168,7 @@ def _gradients(net: Network, embedded: np.ndarray, windows: np.ndarray, wanted:
     return out, to_rows
 
 
-def train(texts: list[str], toxic: list[int], passes: int = 5, batch: int = 256, seed: int = 1) -> Network:
+def train(texts: list[str], toxic: list[int], passes: int = 5, steps_each: int = 60, seed: int = 1) -> Network:
     """Learns the network from whole labelled texts.
 
     In the first two passes some windows of each text are held against its
@@ -208,7 +208,7 @@ def train(texts: list[str], toxic: list[int], passes: int = 5, batch: int = 256,
             chosen = mixed[np.arange(len(text)) - (np.cumsum(share) - share)[text] < FIRST_WINDOWS]
         else:
             chosen = np.repeat(top_windows()[0], 2)
-        for part in np.array_split(random.permutation(chosen), max(1, len(chosen) // batch)):
+        for part in np.array_split(random.permutation(chosen), min(steps_each, len(chosen))):
             used, local = np.unique(windows[:, part], return_inverse=True)
             if used[0]:
                 used, local = np.concatenate([[0], used]), local + 1
