@@ -14,6 +14,7 @@ from tidemark.functions.time import event_instant, format_epoch_millis, iso_week
 from tidemark.operators.envelope import decode, flatten, literal_invalid_filter, route
 from tidemark.plans import topic_reports
 from tidemark.schemas import CORPORATE_DOMAINS
+from tidemark.sources.event_files import array_elements, scan_envelopes, unparsable_files
 
 GOOD = envelope("u", 1000, after=image(1, "A", "a@x.test", "US"))
 
@@ -161,7 +162,30 @@ def test_wrongly_typed_op_and_trailing_text(spark):
     out = {r["msg_offset"]: r for r in route(decode(spark.createDataFrame(rows, "msg_offset long, value string")))
            .collect()}
     assert out[1]["op"] is None and out[1]["reason"] == "missing_op"
-    assert tuple(out[2]["after"])[1:] == ("true", "12", '{"a":1}')  # image fields keep the parser's text
+    assert tuple(out[2]["after"])[1:] == (None, None, None)
     assert tuple(out[3]["after"])[1:] == ("5", "-x@y", "true")
     assert out[4]["reason"] == "malformed"
     assert out[5]["reason"] is None
+
+
+def test_text_that_is_no_single_json_object_is_malformed(spark):
+    # Deliberately broken messages, made up for this test.
+    whole = '{"op":"u","timestamp_ms":7,"after":{"user_id":1}}'
+    broken = [whole + whole, whole + "}", whole + " x}", whole.replace('"', "'"), whole.replace("7", "NaN"), whole + "//}",
+              "[" + whole + "]", "", " ", "null", "5", '"text"', "\ufeff" + whole, whole[:-1]]
+    rows = [(i, v) for i, v in enumerate([whole, f" {whole}\n", *broken])]
+    out = {r["msg_offset"]: r for r in decode(spark.createDataFrame(rows, "msg_offset long, value string")).collect()}
+    assert [i for i in out if not out[i]["is_malformed"]] == [0, 1]
+
+
+def test_file_elements_keep_their_json_type(spark):
+    # A made-up export with elements of every JSON type, and bodies with text after the array.
+    event = '{"op":"c","after":{"user_id":1},"timestamp_ms":5}'
+    quoted = json.dumps(event)
+    files = spark.createDataFrame([("a", f'["x", null, 5, {event}, {quoted}]'), ("b", f"[{event}] trailing"),
+                                   ("c", f"[{event}][{event}]"), ("d", "['x']"), ("e", "[]")], "file_path string, body string")
+    found = {r["position"]: r["value"] for r in array_elements(files).collect()}
+    assert [json.loads(found[i]) for i in range(5)] == ["x", None, 5, json.loads(event), event]
+    assert {r["file_path"] for r in unparsable_files(files).collect()} == {"b", "c", "d"}
+    ops = {r["position"]: r["op"] for r in scan_envelopes(files).collect()}
+    assert ops == {0: None, 1: None, 2: None, 3: "c", 4: None}

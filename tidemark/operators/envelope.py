@@ -14,24 +14,33 @@ from tidemark.functions.time import event_instant, in_event_range
 from tidemark.schemas import ENVELOPE_FIELDS, ENVELOPE_TYPE, IMAGE_FIELDS, VALID_OPS
 
 _CORRUPT = "_corrupt_text"
-_PARSE_TYPE = T.StructType(list(ENVELOPE_TYPE.fields) + [T.StructField(_CORRUPT, T.StringType())])
+_IMAGE_PARSE = T.StructType([T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+                             for f in ENVELOPE_TYPE["after"].dataType.fields])
+_MESSAGE_PARSE = T.StructType([T.StructField("op", T.VariantType()), T.StructField("before", _IMAGE_PARSE),
+                               T.StructField("after", _IMAGE_PARSE), T.StructField("timestamp_ms", T.LongType())])
+_PARSE_TYPE = T.StructType([T.StructField("m", _MESSAGE_PARSE), T.StructField("e", T.IntegerType()),
+                            T.StructField(_CORRUPT, T.StringType())])
+#: The JSON standard has no single quotes and no NaN.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_envelope(text: Column) -> Column:
-    """Parse JSON text into the envelope struct, keeping the corrupt-text marker.
+def enclosed(text: Column) -> Column:
+    """JSON text as field `m` of an object that ends with a field `e`.
 
-    Fields that are absent or of the wrong JSON type (a quoted number, say)
-    read as NULL; extra fields are ignored.  The parser fills `_corrupt_text`
-    both for text that is not a JSON object and for objects with a mistyped
-    field, so `is_malformed_text` tells the two apart.
+    The parser stops at the end of the first value, so it would accept text
+    that goes on; inside an object such text is a syntax error or hides `e`.
     """
-    return F.from_json(text, _PARSE_TYPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    return F.concat(F.lit('{"m":'), text, F.lit(',"e":1}'))
+
 
+def parse_envelope(text: Column) -> Column:
+    """Parse JSON text into the envelope inside its enclosing object, keeping the corrupt-text marker.
 
-def _ends_an_object(text: Column) -> Column:
-    """The last character other than JSON white space is `}` (checked on the raw text first)."""
-    trimmed = F.rtrim(text, F.lit(" \t\n\r"))
-    return F.when(F.substring(text, -1, 1) == "}", F.lit(True)).otherwise(F.substring(trimmed, -1, 1) == "}")
+    Fields that are absent or of the wrong JSON type (a quoted number, say)
+    read as NULL; extra fields are ignored.  String fields are read as variants,
+    which still know whether the text held a string.
+    """
+    return F.from_json(enclosed(text), _PARSE_TYPE, STRICT_JSON | {"columnNameOfCorruptRecord": _CORRUPT})
 
 
 def is_malformed_text(text: Column, parsed: Column) -> Column:
@@ -39,32 +48,35 @@ def is_malformed_text(text: Column, parsed: Column) -> Column:
 
     Covers empty text, `null`, numbers, arrays, a leading byte-order mark,
     truncated or otherwise invalid syntax, and text after the object's
-    closing brace.  Surrounding white space is allowed.  The second parse
-    (`json_object_keys`) only runs for the few messages the first parse
-    flagged.
+    closing brace.  Surrounding white space is allowed.  The parser also marks
+    objects with a mistyped field as corrupt, so the few marked messages are
+    looked at a second time (`json_object_keys`).
     """
     return (
         text.isNull()
-        | parsed.isNull()
-        | ~_ends_an_object(text)
+        | parsed["m"].isNull()
+        | parsed["e"].isNull()
         | (parsed[_CORRUPT].isNotNull() & F.json_object_keys(text).isNull())
     )
 
 
-def typed_envelope(text: Column, parsed: Column) -> Column:
-    """The envelope of a parse as one struct, with an `op` that is not a JSON string set to NULL.
+def _only_string(value: Column) -> Column:
+    """The text of a variant that holds a string; NULL for any other JSON type."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
-    The parser renders a number, boolean, object or array given for a string
-    field as its text.  For `op` that would turn a missing operation into an
-    unknown one, so an op other than c, u or d (a few messages) has its JSON
-    type looked up in a second parse, into a variant; all other messages
-    keep the first parse.  The image fields keep the parser's text.
-    """
-    op = parsed["op"]
-    token = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.op", "variant"))
-    checked_op = F.when(op.isNull() | op.isin(*VALID_OPS), op).when(F.coalesce(token, F.lit("")) == "STRING", op)
-    return F.struct(checked_op.alias("op"), parsed["before"].alias("before"), parsed["after"].alias("after"),
-                    parsed["timestamp_ms"].alias("timestamp_ms"))
+
+def typed_envelope(parsed: Column) -> Column:
+    """The envelope of a parse as one struct; a value of another JSON type in a string field is NULL."""
+    message = parsed["m"]
+
+    def image(name: str) -> Column:
+        source = message[name]
+        fields = [(_only_string(source[f.name]) if isinstance(f.dataType, T.VariantType) else source[f.name]).alias(f.name)
+                  for f in _IMAGE_PARSE.fields]
+        return F.when(source.isNotNull(), F.struct(*fields)).alias(name)
+
+    return F.struct(_only_string(message["op"]).alias("op"), image("before"), image("after"),
+                    message["timestamp_ms"].alias("timestamp_ms"))
 
 
 def envelope_fields(typed: Column) -> list[Column]:
@@ -90,7 +102,7 @@ def decode(df: DataFrame, value: str = "value", keep: tuple[str, ...] | None = N
     single = F.array(F.struct(parse_envelope(F.col(value)).alias(parsed)))
     with_parsed = df.select(*carried, *text, F.inline(single))
     checks = F.array(F.struct(is_malformed_text(F.col(value), F.col(parsed)).alias("is_malformed"),
-                              typed_envelope(F.col(value), F.col(parsed)).alias("_typed")))
+                              typed_envelope(F.col(parsed)).alias("_typed")))
     checked = with_parsed.select(*carried, F.inline(checks))
     fields = [F.when(~F.col("is_malformed"), c).alias(f)
               for c, f in zip(envelope_fields(F.col("_typed")), ENVELOPE_FIELDS)]
@@ -201,8 +213,3 @@ def encode_envelope(explicit_nulls: bool = False) -> Column:
     """
     options = {"ignoreNullFields": "false"} if explicit_nulls else {}
     return F.to_json(F.struct(*[F.col(f) for f in ENVELOPE_FIELDS]), options)
-
-
-def dedupe_offsets(df: DataFrame, key: str = "msg_offset") -> DataFrame:
-    """One row per log position; redelivered copies are identical, so any copy is right."""
-    return df.dropDuplicates([key])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.envelope import parse_envelope
+from tidemark.operators.envelope import parse_envelope, typed_envelope
 from tidemark.plans.topic_sql import EVENT_FILE_ELEMENTS_CTE, decode_sql
 from tidemark.session import run_folder
 from tidemark.sinks.keyed_table import write_table
@@ -33,7 +33,7 @@ def event_file_publish(spark: SparkSession, folder: str, out_folder: str | None
     """
     files = tables.event_files(spark, folder)
     elements = array_elements(files)
-    parsed = parse_envelope(F.col("value"))
+    parsed = typed_envelope(parse_envelope(F.col("value")))
     rows = elements.select("file_path", "position", parsed["op"].alias("op"),
                            parsed["timestamp_ms"].alias("timestamp_ms"), "value")
     out = out_folder or run_folder(spark, "event-file-publish")

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequence import neighbours, range_bucketed, running_max
+from tidemark.operators.components import connected_components
 from tidemark.operators.envelope import decode, route
+from tidemark.operators.sequence import neighbours, range_bucketed, running_max
 from tidemark.plans.topic_reports import key_change_events, valid_events
 from tidemark.plans.topic_sql import TOPIC_ROUTED_CTE, instant_sql
 from tidemark.schemas import WATERMARK_DELAY_MS
-from tidemark.session import run_folder
 from tidemark.sinks.staging import stage
 from tidemark.sources import tables
 
@@ -183,44 +183,13 @@ GROUP BY 1"""
 
 
 def key_change_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Undirected links between user ids from valid key-changing updates (each pair once per direction)."""
-    events = key_change_events(spark, folder)
-    pairs = events.select(F.col("old_user_id").alias("src"), F.col("new_user_id").alias("dst"))
-    return pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def connected_components(spark: SparkSession, links: DataFrame, work_folder: str,
-                         max_iterations: int = 64) -> DataFrame:
-    """Smallest member id of each vertex's connected component, by label propagation with pointer jumping.
-
-    Each iteration every vertex takes the smallest label among itself and its
-    neighbours, then jumps to its label's label; a chain of length n settles
-    in O(log n) iterations.  Each iteration's labels are written to
-    `work_folder` and read back, which cuts the plan's lineage; the loop stops
-    when an iteration changes nothing (one count per iteration is collected).
-    """
-    labels = links.select(F.col("src").alias("id")).distinct().withColumn("label", F.col("id"))
-    for step in range(max_iterations):
-        from_neighbours = links.join(labels, links["src"] == labels["id"]).select(
-            links["dst"].alias("id"), labels["label"])
-        proposed = labels.unionByName(from_neighbours).groupBy("id").agg(F.min("label").alias("label"))
-        hop = proposed.select(F.col("id").alias("_l"), F.col("label").alias("_ll"))
-        jumped = proposed.join(hop, proposed["label"] == hop["_l"], "left").select(
-            "id", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        path = f"{work_folder}/step-{step:03d}"
-        jumped.write.mode("errorifexists").parquet(path)
-        settled = spark.read.parquet(path)
-        changed = settled.join(labels.withColumnRenamed("label", "_old"), "id").filter(
-            F.col("label") != F.col("_old")).count()
-        labels = settled
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_iterations} iterations")
+    """Links between user ids from valid key-changing updates."""
+    return key_change_events(spark, folder).select("old_user_id", "new_user_id")
 
 
 def key_rename_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Identity clusters of user ids linked by key-changing updates, transitively."""
-    labels = connected_components(spark, key_change_links(spark, folder), run_folder(spark, "key-chains"))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(F.col("id").alias("user_id"), F.col("label").alias("cluster_id"),
+    labels = connected_components(key_change_links(spark, folder))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(F.col("id").alias("user_id"), F.col("component").alias("cluster_id"),
                                               "cluster_size")

@@ -183,7 +183,7 @@ def idempotent_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the same batch twice with the guarded upsert; the table equals one application."""
     table = SnapshotTable(spark, run_folder(spark, "replay"))
     table.write(_stored(spark, folder), 0)
-    batch = topic_enriched(spark, folder)
+    batch = stage(spark, topic_enriched(spark, folder), "replayed-batch")
     for version in (1, 2):
         table.write(guarded_upsert(table.read(), batch), version)
     return table.read()

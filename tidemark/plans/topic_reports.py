@@ -38,9 +38,13 @@ def distinct_messages(spark: SparkSession, folder: str, columns: tuple[str, ...]
 
 
 def decoded_messages(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct messages with their decoded envelope and `is_malformed`."""
-    msgs = distinct_messages(spark, folder, ("msg_offset", *extra, "value"))
-    return decode(msgs, keep=("msg_offset", *extra))
+    """Distinct messages with their decoded envelope and `is_malformed`.
+
+    Every delivery is decoded where it is read; copies are then removed by
+    offset, so only the columns a job uses are shuffled and not the JSON text.
+    """
+    topic = tables.change_topic(spark, folder).select(*dict.fromkeys(("msg_offset", *extra, "value")))
+    return decode(topic, keep=("msg_offset", *extra)).dropDuplicates(["msg_offset"])
 
 
 def routed_messages(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -364,11 +368,6 @@ SELECT msg_offset, "before".user_id AS old_user_id, "after".user_id AS new_user_
 FROM valid_events WHERE op = 'u' AND "before".user_id IS NOT NULL AND "before".user_id <> "after".user_id"""
 
 
-def reasons_of(decoded: DataFrame) -> DataFrame:
-    """Attach `reason` and the chosen image's user id to decoded rows."""
-    return decoded.select("*", rejection_reason().alias("reason"), chosen_image()["user_id"].alias("user_id"))
-
-
 def publish_roundtrip(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """Re-encode each decoded envelope as a JSON message with its original key, and publish it.
 
@@ -388,7 +387,7 @@ def producer_reject_rates(spark: SparkSession, folder: str) -> DataFrame:
     Messages without headers or without a producer header form one NULL group.
     """
     routed = routed_messages(spark, folder, extra=("headers",))
-    producer = F.element_at(F.filter("headers", lambda h: h["key"] == "producer"), 1)["value"]
+    producer = F.get(F.filter("headers", lambda h: h["key"] == "producer"), F.lit(0))["value"]
     return routed.groupBy(producer.alias("producer")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),

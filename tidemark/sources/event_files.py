@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.envelope import envelope_fields, parse_envelope, typed_envelope
+from tidemark.operators.envelope import STRICT_JSON, enclosed, envelope_fields, parse_envelope, typed_envelope
 
-_ELEMENTS = T.ArrayType(T.StringType())
+_BODY = T.StructType([T.StructField("m", T.ArrayType(T.VariantType())), T.StructField("e", T.IntegerType())])
 
 
 def read_event_file_texts(spark: SparkSession, path: str) -> DataFrame:
@@ -24,8 +24,13 @@ def read_event_file_texts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_arrays(files: DataFrame, body: str = "body") -> DataFrame:
-    """Add `_elements`: each body parsed as a JSON array of element texts (NULL when it does not parse)."""
-    return files.withColumn("_elements", F.from_json(F.col(body), _ELEMENTS))
+    """Add `_elements`: the JSON text of each element (NULL when the body as a whole is no JSON array).
+
+    Elements keep their JSON type: a string stays quoted and `null` stays `null`.
+    """
+    parsed = files.withColumn("_body", F.from_json(enclosed(F.col(body)), _BODY, STRICT_JSON))
+    texts = F.transform("_body.m", lambda v: F.coalesce(F.to_json(v), F.lit("null")))
+    return parsed.withColumn("_elements", F.when(F.col("_body.e").isNotNull(), texts)).drop("_body")
 
 
 def unparsable_files(files: DataFrame, body: str = "body") -> DataFrame:
@@ -44,6 +49,6 @@ def scan_envelopes(files: DataFrame, body: str = "body") -> DataFrame:
     """Typed envelopes of every element, keeping file order; absent or mistyped fields are NULL."""
     elements = array_elements(files, body)
     single = F.array(F.struct(parse_envelope(F.col("value")).alias("_parsed")))
-    parsed = elements.select("file_path", "position", "value", F.inline(single))
-    typed = parsed.select("file_path", "position", typed_envelope(F.col("value"), F.col("_parsed")).alias("_typed"))
+    parsed = elements.select("file_path", "position", F.inline(single))
+    typed = parsed.select("file_path", "position", typed_envelope(F.col("_parsed")).alias("_typed"))
     return typed.select("file_path", "position", *envelope_fields(F.col("_typed")))

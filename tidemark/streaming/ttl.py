@@ -59,8 +59,11 @@ class LatestWithTtl(StatefulProcessor):
             candidate = tuple(top[f] for f in _FIELDS)
             if best is None or (candidate[2], candidate[1]) > (best[2], best[1]):
                 best = candidate
-        if best is not None and best != stored:
-            self.winner.update(tuple(best))
+        if best is None:
+            return
+        # any event keeps the state alive, a stale one too
+        self.winner.update(tuple(best))
+        if best != stored:
             yield pd.DataFrame([dict(zip(_FIELDS, best))])
 
     def close(self) -> None:
