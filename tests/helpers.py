@@ -11,6 +11,9 @@ from tidemark.schemas import TARGET_TYPE, TOPIC_TYPE
 
 UTC = dt.timezone.utc
 
+# 2025-02-11 08:30:00
+START_MS = 1_739_262_600_000
+
 COUNTRIES = [
     ("US", "United States", "USD", "America/New_York"),
     ("IN", "India", "INR", "Asia/Kolkata"),
@@ -38,7 +41,7 @@ def image(user_id, name=None, email=None, country_code=None) -> dict:
     return {"user_id": user_id, "name": name, "email": email, "country_code": country_code}
 
 
-def topic_rows(values, start_offset: int = 100, arrived_ms: int = 1_726_531_200_000):
+def topic_rows(values, start_offset: int = 100, arrived_ms: int = START_MS):
     """Topic rows from message texts, in arrival order (one offset and one second apart)."""
     rows = []
     for i, value in enumerate(values):
@@ -67,20 +70,19 @@ def write_tables(spark, topic=None, users=None, countries=COUNTRIES, domains=DOM
     return folder
 
 
-# The five-event sample of a user-profile change feed, in publish order.
+# A made-up feed: user 8 is deleted before an older update arrives, user 7's newest change arrives 40 s
+# behind the feed, and user 9 lives in a country that the dimension lacks.
 SAMPLE_EVENTS = [
-    envelope("c", 1726531200000, after=image(101, "Daniel Kim", "daniel.kim@contoso.com", "US")),
-    envelope("u", 1726531260000, after=image(101, "Daniel J. Kim", "daniel.j.kim@contoso.com", "US")),
-    envelope("c", 1726531250000, after=image(202, "Priya Nair", "priya.nair@gmail.com", "IN")),
-    envelope("d", 1726531240000, before=image(101, "Daniel J. Kim", "daniel.j.kim@contoso.com", "US")),
-    envelope("c", 1726531270000, after=image(303, "Elena Fischer", "elena.fischer@outlook.de", "DE")),
+    envelope("c", START_MS, after=image(7, "Tomasz", "tomasz@inbox.test", "DE")),
+    envelope("c", START_MS + 45_000, after=image(8, "Amara", "amara@inbox.test", "SG")),
+    envelope("d", START_MS + 70_000, before=image(8, "Amara O.", None, "SG")),
+    envelope("u", START_MS + 60_000, after=image(8, "Amara", "late@inbox.test", "US")),
+    envelope("u", START_MS + 30_000, after=image(7, "Tomasz W.", "tw@company.com", "IN")),
+    envelope("c", START_MS + 90_000, after=image(9, "Noor", "no-at-sign", "FR")),
 ]
 
 SAMPLE_TARGET = [
-    (101, "Daniel J. Kim", "daniel.j.kim@contoso.com", "contoso.com", "US", "United States", True, False,
-     dt.datetime(2024, 9, 17, 0, 1, 0)),
-    (202, "Priya Nair", "priya.nair@gmail.com", "gmail.com", "IN", "India", False, False,
-     dt.datetime(2024, 9, 17, 0, 0, 50)),
-    (303, "Elena Fischer", "elena.fischer@outlook.de", "outlook.de", "DE", "Germany", False, False,
-     dt.datetime(2024, 9, 17, 0, 1, 10)),
+    (7, "Tomasz W.", "tw@company.com", "company.com", "IN", "India", True, False, dt.datetime(2025, 2, 11, 8, 30, 30)),
+    (8, "Amara O.", None, None, "SG", "Singapore", False, True, dt.datetime(2025, 2, 11, 8, 31, 10)),
+    (9, "Noor", "no-at-sign", "no-at-sign", "FR", None, False, False, dt.datetime(2025, 2, 11, 8, 31, 30)),
 ]

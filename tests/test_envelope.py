@@ -108,23 +108,22 @@ def test_email_domain_and_corporate_flag(spark):
 
 
 def test_time_columns(spark):
-    df = spark.createDataFrame([(1726531200000,), (1726531200123,), (-1,), (2**63 - 1,), (None,)], "ms long")
+    df = spark.createDataFrame([(1739232000000,), (1739232000123,), (-1,), (2**63 - 1,), (None,)], "ms long")
     out = df.select(format_epoch_millis("ms").alias("t"), event_instant("ms").alias("ts")).collect()
-    assert out[0]["t"] == "2024-09-17 00:00:00"
-    assert out[1]["t"] == "2024-09-17 00:00:00.123000"
+    assert out[0]["t"] == "2025-02-11 00:00:00"
+    assert out[1]["t"] == "2025-02-11 00:00:00.123000"
     assert out[2]["t"] == "1969-12-31 23:59:59.999000"
     assert out[3]["ts"] is None and out[4]["ts"] is None
-    days = spark.createDataFrame([(1726531200000,)], "ms long").select(
+    days = spark.createDataFrame([(1739232000000,)], "ms long").select(
         iso_weekday(F.timestamp_millis("ms")).alias("d")).first()
-    assert days["d"] == 2  # 2024-09-17 is a Tuesday
+    assert days["d"] == 2  # 2025-02-11 is a Tuesday
 
 
 def test_sample_timestamps_format(spark):
     folder = write_tables(spark, topic=topic_rows([envelope("c", ms, after=image(1)) for ms in (
-        1726531200000, 1726531240000, 1726531250000, 1726531260000, 1726531270000)]))
+        951782399000, 951782400500, 0)]))
     texts = sorted(r["text"] for r in topic_reports.format_event_times(spark, folder).collect())
-    assert texts == ["2024-09-17 00:00:00", "2024-09-17 00:00:40", "2024-09-17 00:00:50",
-                     "2024-09-17 00:01:00", "2024-09-17 00:01:10"]
+    assert texts == ["1970-01-01 00:00:00", "2000-02-28 23:59:59", "2000-02-29 00:00:00.500000"]
 
 
 def test_publish_roundtrip_decodes_back(spark):

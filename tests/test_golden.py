@@ -1,4 +1,4 @@
-"""The five-event sample: batch, stream and merge forms of the job agree on the three-row target."""
+"""A small sample feed: batch, stream and merge forms of the job agree on the three-row target."""
 
 from __future__ import annotations
 
@@ -26,11 +26,11 @@ def test_stream_one_event_per_batch_equals_batch(spark):
     assert normalize_rows(got.collect()) == normalize_rows(SAMPLE_TARGET)
 
 
-def test_late_delete_loses_to_earlier_arrived_update(spark):
+def test_late_update_loses_to_earlier_arrived_delete(spark):
     folder = _sample_folder(spark)
     latest = {r["user_id"]: r for r in current_state.latest_by_key_report(spark, folder).collect()}
-    assert latest[101]["is_deleted"] is False
-    assert latest[101]["name"] == "Daniel J. Kim"
+    assert latest[8]["is_deleted"] is True
+    assert latest[8]["name"] == "Amara O."
 
 
 def test_no_dead_letters(spark):
@@ -40,9 +40,8 @@ def test_no_dead_letters(spark):
 
 def test_event_exactly_at_the_watermark_is_kept_and_not_late(spark):
     marks = {r["msg_offset"]: r for r in history.watermark_progress(spark, _sample_folder(spark)).collect()}
-    # Event 2 trails the newest event so far by exactly 10 s; event 3 by 20 s.
-    assert marks[102]["behind_ms"] == 10_000 and marks[102]["is_late"] is False
-    assert marks[103]["behind_ms"] == 20_000 and marks[103]["is_late"] is True
+    assert marks[103]["behind_ms"] == 10_000 and marks[103]["is_late"] is False
+    assert marks[104]["behind_ms"] == 40_000 and marks[104]["is_late"] is True
 
 
 def test_guarded_stream_into_empty_target_matches(spark):
@@ -56,9 +55,9 @@ def test_stages_are_sql_views(spark):
     joined = spark.sql("""
         SELECT e.user_id, l.timestamp_ms, d.country_name
         FROM users_enriched e JOIN users_latest l USING (user_id) LEFT JOIN country_dim d USING (country_code)""")
-    assert sorted((r[0], r[2]) for r in joined.collect()) == [(101, "United States"), (202, "India"), (303, "Germany")]
+    assert sorted((r[0], r[2]) for r in joined.collect()) == [(7, "India"), (8, "Singapore"), (9, None)]
     reasons = spark.sql("SELECT count(*) FROM users_changes WHERE reason IS NULL").first()[0]
-    assert reasons == 5
+    assert reasons == 6
 
 
 def test_window_form_of_keep_latest_matches_aggregate(spark):

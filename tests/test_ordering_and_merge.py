@@ -16,6 +16,7 @@ from tidemark.operators.latest import latest_by_key
 from tidemark.operators.merge import guarded_upsert, merge_outcomes, upsert_by_key
 from tidemark.plans import current_state, merges, target_reports
 from tidemark.plans.topic_reports import valid_events
+from tidemark.sinks.changes import read_target
 from tidemark.sinks.keyed_table import SnapshotTable
 
 ORDER_CASES = {
@@ -170,7 +171,8 @@ def test_daily_merge_report_matches_day_by_day_application(spark):
     folder = write_tables(spark, topic=topic, users=users)
     report = sorted(tuple(r) for r in merges.daily_merge_report(spark, folder).collect())
     assert report == _daily_bruteforce(spark, folder)
-    logged = sorted(tuple(r) for r in merges.incremental_daily_merge(spark, folder, f"{folder}/log").collect())
+    logged = sorted(tuple(r) for r in merges.incremental_daily_merge(
+        spark, folder, f"{folder}/log", f"{folder}/logged-target").collect())
     assert logged == report
     table_root = f"{folder}/daily-target"
     merges.apply_daily_batches(spark, folder, table_root)
@@ -180,6 +182,8 @@ def test_daily_merge_report_matches_day_by_day_application(spark):
         assert normalize_rows(from_log.collect()) == normalize_rows(snapshots.read(version).collect())
         assert from_log.count() == rows
         assert from_log.filter(F.col("is_deleted")).count() == tombstones
+    after_last = read_target(SnapshotTable(spark, f"{folder}/logged-target"))
+    assert normalize_rows(after_last.collect()) == normalize_rows(snapshots.read().collect())
 
 
 def test_daily_merge_report_on_odd_tables(spark):

@@ -6,14 +6,15 @@ import datetime as dt
 import json
 
 from conftest import data_folder, duckdb_rows
-from helpers import envelope, image, topic_rows, write_tables
+from helpers import START_MS, envelope, image, instant, topic_rows, write_tables
 from pyspark.sql import functions as F
 
 from tidemark.operators.sequence import neighbours, range_bucketed
-from tidemark.plans import event_files, history, topic_reports
+from tidemark.plans import event_files, history, merges, target_reports, topic_reports
 from tidemark.plans.topic_sql import TOPIC_ROUTED_CTE
 from tidemark.sources import tables
 from tidemark.sources.event_files import unparsable_files
+from tidemark.sources.topic_stream import log_position
 
 
 def test_distinct_users_estimate_within_five_percent(spark):
@@ -118,3 +119,73 @@ def test_hot_key_with_tied_times_is_split_and_ranked_exactly(spark):
     hot = sorted((t, o) for u, t, o in rows if u == 1)
     for pos, (_, offset) in enumerate(hot, start=1):
         assert got[offset] == (pos, 300, hot[pos - 2][1] if pos > 1 else None)
+
+
+def _changes(*events):
+    """Topic rows and stored users of a short made-up history; times are seconds after the start."""
+    return topic_rows([envelope(op, START_MS + 1000 * s, before=before, after=after) for op, s, before, after in events])
+
+
+def test_lost_changes_by_hand(spark):
+    ann, bob = image(1, "Ann"), image(1, "Bob")
+    folder = write_tables(spark, topic=_changes(
+        ("c", 0, None, ann), ("c", 10, None, ann), ("u", 20, bob, bob), ("d", 30, bob, None), ("u", 40, None, ann),
+        ("u", 50, ann, image(2, "Ann")), ("u", 60, None, bob)))
+    lost = {r["msg_offset"]: r["lost"] for r in history.lost_changes(spark, folder).collect()}
+    assert lost == {101: "delete", 102: "update", 104: "create"}
+
+
+def test_key_change_conflicts_by_hand(spark):
+    folder = write_tables(
+        spark,
+        topic=_changes(("c", 0, None, image(2, "live")), ("u", 5, image(1), image(2, "from 1")),
+                       ("d", 6, image(2, "gone"), None), ("u", 7, image(3), image(2, "from 3")),
+                       ("u", 8, image(3), image(4, "new")), ("u", 9, image(3), image(5, "stale"))),
+        users=[(4, "stored", None, None, None, None, None, None, instant(START_MS)),
+               (5, "newer", None, None, None, None, None, False, instant(START_MS + 60_000))])
+    rows = sorted((r["msg_offset"], r["old_user_id"], r["new_user_id"], r["overwritten_name"])
+                  for r in history.key_change_conflicts(spark, folder).collect())
+    assert rows == [(101, 1, 2, "live"), (104, 3, 4, "stored")]
+
+
+def test_retry_marks_against_copies_by_hand(spark):
+    rows = topic_rows(["{}", "{}", "{}", "{}"])
+    marked = (*rows[3][:5], [{"key": "retry", "value": None}, {"key": "retry", "value": "2"}])
+    folder = write_tables(spark, topic=[rows[0], rows[0], rows[0], rows[1], (*rows[2][:5], None), marked, marked])
+    got = sorted(tuple(r) for r in topic_reports.retry_header_redeliveries(spark, folder).collect())
+    assert got == [(0, 2, 1, 2, 1, 3), (1, 1, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0)]
+
+
+def test_dead_letter_backlog_by_hand(spark):
+    monday = dt.datetime(2025, 2, 10, tzinfo=dt.timezone.utc)
+    letters = [(1, "{}", None, monday, 2), (2, "{}\n", "malformed", monday + dt.timedelta(days=6), None),
+               (3, "{}", None, monday + dt.timedelta(days=7), None), (4, "x", None, monday, 1),
+               (5, envelope("c", START_MS, after=image(1)), "missing_op", monday, 9)]
+    got = sorted(tuple(r) for r in merges.dead_letter_backlog(spark, write_tables(spark, dead_letters=letters)).collect())
+    first, second = monday.date(), monday.date() + dt.timedelta(days=7)
+    assert got == [("malformed", first, 1, 1, 0), ("missing_op", first, 2, 2, 1), ("missing_op", second, 1, 0, 1)]
+
+
+def test_backfill_replaces_an_existing_target(spark):
+    old = write_tables(spark, archive=[(1, "c", None, (1, "old", None, None), START_MS)])
+    new = write_tables(spark, archive=[(1, "c", None, (2, "new", None, None), START_MS)])
+    merges.run_archive_backfill(spark, old, f"{old}/target", f"{old}/rejects")
+    got = merges.run_archive_backfill(spark, new, f"{old}/target", f"{new}/rejects").collect()
+    assert [r["name"] for r in got] == ["new"]
+
+
+def test_conform_creates_the_target_and_refresh_repeats_nothing(spark):
+    folder = write_tables(spark, users=[
+        (1, "a", "a@company.com", "old.test", "DE", None, None, None, instant(START_MS)),
+        (2, "b", None, None, "xx", None, False, True, instant(START_MS))])
+    assert target_reports.conform_to_target(spark, folder, f"{folder}/target").count() == 2
+    first = target_reports.target_enrichment_refresh(spark, folder)
+    assert {r["user_id"]: r["is_refreshed"] for r in first.collect()} == {1: True, 2: False}
+    again = write_tables(spark, users=first.drop("is_refreshed").collect())
+    assert target_reports.target_enrichment_refresh(spark, again).filter("is_refreshed").count() == 0
+
+
+def test_positions_differ_across_partitions(spark):
+    rows = spark.createDataFrame([(0, 0), (0, 1), (1, 0), (2**40, 11)], "o long, p int")
+    at = [r[0] for r in rows.select(log_position(F.col("o"), F.col("p"))).collect()]
+    assert len(set(at)) == 4 and at == sorted(at)

@@ -50,6 +50,11 @@ PAIRS = [
     (merges.changes_since, merges.CHANGES_SINCE_SQL),
     (merges.backfill_then_topic, merges.BACKFILL_THEN_STREAM_SQL),
     (merges.dead_letter_reprocess, merges.DEAD_LETTER_REPROCESS_SQL),
+    (merges.dead_letter_backlog, merges.DEAD_LETTER_BACKLOG_SQL),
+    (topic_reports.retry_header_redeliveries, topic_reports.RETRY_HEADER_REDELIVERIES_SQL),
+    (target_reports.target_enrichment_refresh, target_reports.TARGET_ENRICHMENT_REFRESH_SQL),
+    (history.key_change_conflicts, history.KEY_CHANGE_CONFLICTS_SQL),
+    (history.lost_changes, history.LOST_CHANGES_SQL),
     (history.rank_versions, history.RANK_VERSIONS_SQL),
     (history.revived_users, history.REVIVED_USERS_SQL),
     (history.user_history_scd2, history.USER_HISTORY_SCD2_SQL),

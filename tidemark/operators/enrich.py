@@ -9,40 +9,21 @@ from tidemark.functions.email import email_domain, is_listed
 from tidemark.functions.time import event_instant
 from tidemark.schemas import CORPORATE_DOMAINS, TARGET_COLUMNS
 
-# Largest dimension (in rows) that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark `dim` for broadcast only after proving it holds at most `max_rows` rows.
-
-    The check reads at most `max_rows + 1` rows.  A larger table is returned
-    unmarked, and the join falls back to a shuffle (or to an adaptive
-    broadcast if its runtime size allows).
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def lookup(df: DataFrame, dim: DataFrame, key: str, columns: tuple[str, ...],
-           max_broadcast_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup(df: DataFrame, dim: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
     """Left lookup of `columns` from `dim` on identical `key` values.
 
     Every row of `df` is kept once (the dimension's key is unique).  NULL,
     unknown, lower-case or padded keys find nothing and get NULLs.  Columns of
-    `df` keep their order and the looked-up columns follow.  With
-    `max_broadcast_rows=None` the caller has already decided how `dim` is
-    joined (for example once per stream rather than once per micro-batch).
+    `df` keep their order and the looked-up columns follow.  The planner
+    broadcasts `dim` if its size in bytes allows.
     """
     right = dim.select(F.col(key).alias("_dim_key"), *columns)
-    if max_broadcast_rows is not None:
-        right = bounded_broadcast(right, max_broadcast_rows)
     joined = df.join(right, df[key] == right["_dim_key"], "left")
     return joined.select(*[df[c] for c in df.columns], *[right[c] for c in columns])
 
 
 def enrich(latest: DataFrame, country_dim: DataFrame, corporate_domains: tuple[str, ...] = CORPORATE_DOMAINS,
-           max_broadcast_rows: int | None = BROADCAST_ROW_LIMIT, carry: tuple[str, ...] = ()) -> DataFrame:
+           carry: tuple[str, ...] = ()) -> DataFrame:
     """Latest change rows to target rows.
 
     Input columns: `user_id, name, email, country_code, is_deleted,
@@ -56,7 +37,7 @@ def enrich(latest: DataFrame, country_dim: DataFrame, corporate_domains: tuple[s
         "user_id", "name", "email", email_domain("email").alias("email_domain"), "country_code",
         "is_deleted", event_instant("timestamp_ms").alias("updated_at"), *carry,
     )
-    named = lookup(with_domain, dim, "country_code", ("country_name",), max_broadcast_rows)
+    named = lookup(with_domain, dim, "country_code", ("country_name",))
     return named.select(
         "user_id", "name", "email", "email_domain", "country_code", "country_name",
         is_listed("email_domain", corporate_domains).alias("is_corporate"),

@@ -32,7 +32,7 @@ def neighbours(df: DataFrame, key: str | Sequence[str], order: Sequence[str], bu
     """Position, group size and previous/next rows of each row within its key, in `order`.
 
     `bucket` must not decrease along `order` within a key (rows that tie on
-    `order` fall into one bucket).  Adds `_pos` (1-based), `_size`, and the
+    `order` fall into one bucket), and `order` tells the rows of a key apart.  Adds `_pos` (1-based), `_size`, and the
     structs `_prev` and `_next` holding the neighbouring rows' `carry`
     columns (NULL at the ends).
     """
@@ -45,12 +45,11 @@ def neighbours(df: DataFrame, key: str | Sequence[str], order: Sequence[str], bu
     local = rows.select(
         "*", F.row_number().over(w).alias("_local_pos"),
         F.lag(row).over(w).alias("_prev_local"), F.lead(row).over(w).alias("_next_local"))
-    # The summary is aggregated from the window's output, which is already
-    # partitioned by (key, bucket): no second shuffle of the rows, and the
-    # source is computed once.
-    summary = local.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("_n"), F.min_by(row, F.col("_local_pos")).alias("_first"),
-        F.max_by(row, F.col("_local_pos")).alias("_last"))
+    # The summary reads the rows and not the window's output, so it is reduced
+    # before its shuffle and needs no second sort.
+    place = F.struct(*order)
+    summary = rows.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("_n"), F.min_by(row, place).alias("_first"), F.max_by(row, place).alias("_last"))
     ws = Window.partitionBy(*keys).orderBy(b)
     earlier = ws.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
@@ -84,7 +83,7 @@ def running_max(df: DataFrame, key: str | Sequence[str] | None, order: Sequence[
     frame_end = 0 if inclusive else -1
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     local = rows.withColumn("_local_max", F.max(value).over(w))
-    summary = local.groupBy(*part).agg(F.max(value).alias("_bucket_max"))
+    summary = rows.groupBy(*part).agg(F.max(value).alias("_bucket_max"))
     ws = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*part, F.max("_bucket_max").over(ws).alias("_earlier_max"))
     joined = local.join(summary, part)

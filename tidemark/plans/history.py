@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.components import connected_components
-from tidemark.operators.envelope import decode, route
+from tidemark.operators.envelope import chosen_image, decode, route
 from tidemark.operators.sequence import neighbours, range_bucketed, running_max
-from tidemark.plans.topic_reports import key_change_events, valid_events
+from tidemark.plans.topic_reports import decoded_messages, key_change_events, valid_events
 from tidemark.plans.topic_sql import TOPIC_ROUTED_CTE, instant_sql
 from tidemark.schemas import WATERMARK_DELAY_MS
 from tidemark.sinks.staging import stage
@@ -187,6 +187,99 @@ def key_change_links(spark: SparkSession, folder: str) -> DataFrame:
     return key_change_events(spark, folder).select("old_user_id", "new_user_id")
 
 
+def key_change_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Key-changing updates whose new user id already held a live row, which they overwrite.
+
+    The overwritten version is the newest one before the update, from the
+    stored target or an earlier event.  Updates older than the stored row are
+    left out, since the version guard ignores them.  Only users that some
+    key-changing update names are put in order.
+    """
+    decoded = route(decoded_messages(spark, folder)).filter(F.col("reason").isNull())
+    image = chosen_image()
+    moved = (F.col("op") == "u") & (F.col("before.user_id") != F.col("after.user_id"))
+    events = stage(spark, decoded.select(
+        "msg_offset", image["user_id"].alias("user_id"), F.timestamp_millis("timestamp_ms").alias("at"),
+        image["name"].alias("name"), image["email"].alias("email"), (F.col("op") == "d").alias("is_deleted"),
+        F.when(moved, F.col("before.user_id")).alias("old_user_id")), "key-change-events")
+    stored = tables.stored_target(spark, folder).select(
+        F.lit(None).cast("long").alias("msg_offset"), "user_id", F.col("updated_at").alias("at"), "name", "email",
+        F.coalesce("is_deleted", F.lit(False)).alias("is_deleted"), F.lit(None).cast("long").alias("old_user_id"))
+    named = events.filter(F.col("old_user_id").isNotNull()).select("user_id").distinct()
+    versions = events.unionByName(stored).join(named, "user_id", "left_semi")
+    order = ("at", "msg_offset")
+    ranged = range_bucketed(versions, ("user_id",), order, "key-change-versions")
+    seq = neighbours(ranged, "user_id", order, F.col("_bucket"), ("name", "email", "at", "is_deleted"))
+    hits = seq.filter(F.col("old_user_id").isNotNull() & ~F.col("_prev.is_deleted"))
+    guard = stored.select("user_id", F.col("at").alias("_stored_at"))
+    applied = hits.join(guard, "user_id", "left").filter(
+        F.col("_stored_at").isNull() | (F.col("at") >= F.col("_stored_at")))
+    return applied.select(
+        "msg_offset", "old_user_id", F.col("user_id").alias("new_user_id"), F.col("at").alias("changed_at"),
+        F.col("_prev.name").alias("overwritten_name"), F.col("_prev.email").alias("overwritten_email"),
+        F.col("_prev.at").alias("overwritten_at"))
+
+
+KEY_CHANGE_CONFLICTS_SQL = "WITH " + TOPIC_ROUTED_CTE + f""",
+  versions AS (
+    SELECT user_id, {instant_sql('timestamp_ms')} AS moment, msg_offset, name, email, is_deleted,
+           CASE WHEN op = 'u' AND "before".user_id <> "after".user_id THEN "before".user_id END AS old_user_id
+    FROM valid_events
+    UNION ALL SELECT user_id, updated_at, NULL, name, email, coalesce(is_deleted, false), NULL FROM users_current),
+  ordered AS (
+    SELECT *, lag(name) OVER w AS p_name, lag(email) OVER w AS p_email, lag(moment) OVER w AS p_at,
+           lag(is_deleted) OVER w AS p_deleted
+    FROM versions WINDOW w AS (PARTITION BY user_id ORDER BY moment, msg_offset NULLS FIRST))
+SELECT o.msg_offset, o.old_user_id, o.user_id AS new_user_id, o.moment AS changed_at, p_name AS overwritten_name,
+       p_email AS overwritten_email, p_at AS overwritten_at
+FROM ordered o LEFT JOIN users_current u ON u.user_id = o.user_id
+WHERE o.old_user_id IS NOT NULL AND NOT p_deleted AND (u.user_id IS NULL OR o.moment >= u.updated_at)"""
+
+
+def lost_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Places where a user's history does not join up, and the time span to export again.
+
+    A create after a live version lost a delete, a change after a delete lost
+    a create, and an update or delete whose old image differs from the version
+    before it lost an update.  Key-changing updates are never reported but count as the
+    version before the next event.
+    """
+    decoded = route(decoded_messages(spark, folder)).filter(F.col("reason").isNull())
+    fields = ("name", "email", "country_code")
+    image = chosen_image()
+    same_user = F.col("before.user_id") == image["user_id"]
+    events = decoded.select(
+        "msg_offset", image["user_id"].alias("user_id"), "timestamp_ms", "op",
+        F.struct(*[image[f].alias(f) for f in fields]).alias("now"),
+        F.when(same_user, F.struct(*[F.col(f"before.{f}").alias(f) for f in fields])).alias("was"),
+        ((F.col("op") == "u") & F.coalesce(~same_user, F.lit(False))).alias("moved"))
+    ranged = range_bucketed(events, ("user_id",), EVENT_ORDER, "change-histories")
+    seq = neighbours(ranged, "user_id", EVENT_ORDER, F.col("_bucket"), ("op", "timestamp_ms", "now"))
+    op, before = F.col("op"), F.col("_prev.op")
+    lost = (F.when((op == "c") & (before != "d"), "delete").when((op != "c") & (before == "d"), "create")
+            .when((op != "c") & F.col("was").isNotNull() & ~F.col("was").eqNullSafe(F.col("_prev.now")), "update"))
+    found = seq.filter(F.col("_prev").isNotNull() & ~F.col("moved")).withColumn("lost", lost)
+    return found.filter(F.col("lost").isNotNull()).select(
+        "msg_offset", "user_id", "lost", F.timestamp_millis("_prev.timestamp_ms").alias("lost_after"),
+        F.timestamp_millis("timestamp_ms").alias("lost_before"))
+
+
+LOST_CHANGES_SQL = "WITH " + TOPIC_ROUTED_CTE + f""",
+  ordered AS (
+    SELECT *, lag(op) OVER w AS p_op, lag(timestamp_ms) OVER w AS p_ms, lag(name) OVER w AS p_name,
+           lag(email) OVER w AS p_email, lag(country_code) OVER w AS p_country
+    FROM valid_events WINDOW w AS (PARTITION BY user_id ORDER BY timestamp_ms, msg_offset)),
+  judged AS (
+    SELECT *, CASE WHEN op = 'c' AND p_op <> 'd' THEN 'delete' WHEN op <> 'c' AND p_op = 'd' THEN 'create'
+                   WHEN op <> 'c' AND "before".user_id = user_id
+                        AND ("before".name IS DISTINCT FROM p_name OR "before".email IS DISTINCT FROM p_email
+                             OR "before".country_code IS DISTINCT FROM p_country) THEN 'update' END AS lost
+    FROM ordered
+    WHERE p_op IS NOT NULL AND NOT (op = 'u' AND coalesce("before".user_id <> "after".user_id, false)))
+SELECT msg_offset, user_id, lost, {instant_sql('p_ms')} AS lost_after, {instant_sql('timestamp_ms')} AS lost_before
+FROM judged WHERE lost IS NOT NULL"""
+
+
 def key_rename_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Identity clusters of user ids linked by key-changing updates, transitively."""
     labels = connected_components(key_change_links(spark, folder))

@@ -26,6 +26,7 @@ from tidemark.plans.topic_sql import (
 )
 from tidemark.schemas import IMAGE_FIELDS, TARGET_COLUMNS
 from tidemark.session import run_folder
+from tidemark.sinks.changes import TOPIC_RANK, append_changes, initialize_target, merge_changes, read_target
 from tidemark.sinks.keyed_table import SnapshotTable, write_table
 from tidemark.sinks.staging import stage
 from tidemark.sources import tables
@@ -88,17 +89,18 @@ def archive_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return enrich(archive_latest(spark, folder), tables.country_dimension(spark, folder))
 
 
-def run_archive_backfill(spark: SparkSession, folder: str, target_root: str, rejects_path: str,
-                         version: int = 0) -> DataFrame:
+def run_archive_backfill(spark: SparkSession, folder: str, target_root: str, rejects_path: str) -> DataFrame:
     """Rebuild the enriched target from the archive, and keep the rejected rows with their reason.
 
-    The result becomes the target's new current snapshot; rejects are written
+    The result replaces what the target held before; rejects are written
     beside it for later repair.
     """
-    SnapshotTable(spark, target_root).write(archive_enriched(spark, folder), version)
+    target = SnapshotTable(spark, target_root)
+    before = target.current_version()
+    target.write(archive_enriched(spark, folder), 0 if before is None else before + 1)
     rejects = archive_routed(spark, folder).filter(F.col("reason").isNotNull())
     write_table(rejects, rejects_path)
-    return SnapshotTable(spark, target_root).read(version)
+    return target.read()
 
 
 def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,19 +310,38 @@ def daily_merge_report(spark: SparkSession, folder: str) -> DataFrame:
     return daily_report(spark, folder, daily_decisions(spark, folder))
 
 
-def incremental_daily_merge(spark: SparkSession, folder: str, changes_path: str | None = None) -> DataFrame:
+def write_daily_target(spark: SparkSession, folder: str, log: DataFrame, target_root: str) -> DataFrame:
+    """Write each day's applied rows to the target in date order, and return the target after the last day.
+
+    A day's write holds that day's rows only (see `tidemark.sinks.changes`).
+    On equal versions the later day wins.
+    """
+    table = SnapshotTable(spark, target_root)
+    initialize_target(table, tables.stored_target(spark, folder))
+    days = [r["day"] for r in log.select("day").distinct().orderBy("day").collect()]
+    for number, day in enumerate(days, start=1):
+        applied = log.filter((F.col("day") == F.lit(day)) & F.col("_applied"))
+        append_changes(table, applied.select(*TARGET_COLUMNS, F.lit(TOPIC_RANK).alias("_rank"),
+                                             F.lit(number).cast("long").alias("_seq")), number)
+    merge_changes(table)
+    return read_target(table)
+
+
+def incremental_daily_merge(spark: SparkSession, folder: str, changes_path: str | None = None,
+                            target_root: str | None = None) -> DataFrame:
     """Apply the topic to the stored target one arrival day at a time, and report each day's merge.
 
     Each day's incoming rows are written once, partitioned by day and marked
     applied or stale, as the target's change log: the target after day d is
     the stored target merged with the applied rows up to d
-    (`target_after_day`).  Writing the log is one job, where a full snapshot
-    per day would rewrite the table once a day.  The report is computed from
-    the written log.
+    (`target_after_day`).  Each day's applied rows are then written to the
+    target (`write_daily_target`).  The report is computed from the log.
     """
     path = changes_path or run_folder(spark, "daily-merge-changes")
     daily_decisions(spark, folder).write.mode("errorifexists").partitionBy("day").parquet(path)
-    return daily_report(spark, folder, spark.read.parquet(path))
+    log = spark.read.parquet(path)
+    write_daily_target(spark, folder, log, target_root or run_folder(spark, "daily-target"))
+    return daily_report(spark, folder, log)
 
 
 def target_after_day(spark: SparkSession, folder: str, changes_path: str, day) -> DataFrame:
@@ -390,6 +411,27 @@ def dead_letter_outcomes(spark: SparkSession, folder: str,
     return report, applied.select(*TARGET_COLUMNS)
 
 
+def dead_letter_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead letters that today's rules still reject, per reason and week of failure, to size repair work.
+
+    `attempts` adds up the known delivery attempts; `attempts_unknown` counts
+    the letters without a figure.  Weeks start on Monday, in UTC.
+    """
+    rejected = dead_letter_judged(spark, folder).filter(F.col("reason").isNotNull())
+    return rejected.groupBy("reason", F.date_trunc("week", "failed_at").cast("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("dead_letters"),
+        F.coalesce(F.sum("attempts"), F.lit(0)).alias("attempts"),
+        F.count(F.when(F.col("attempts").isNull(), 1)).alias("attempts_unknown"))
+
+
+DEAD_LETTER_BACKLOG_SQL = f"""
+WITH decoded AS ({decode_sql('dead_letter_log', 'raw')}), judged AS (SELECT *, {REASON_SQL} AS today FROM decoded)
+SELECT today AS reason, CAST(date_trunc('week', timezone('UTC', failed_at)) AS DATE) AS week_start,
+       count(*) AS dead_letters, coalesce(sum(attempts), 0) AS attempts,
+       count(*) FILTER (WHERE attempts IS NULL) AS attempts_unknown
+FROM judged WHERE today IS NOT NULL GROUP BY 1, 2"""
+
+
 def dead_letter_reprocess(spark: SparkSession, folder: str) -> DataFrame:
     """Re-check earlier dead letters, upsert the now-valid ones, and rewrite the still-rejected ones.
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.email import email_domain, is_listed
 from tidemark.functions.time import iso_weekday
 from tidemark.operators.enrich import lookup
+from tidemark.plans.topic_sql import corporate_sql, email_domain_sql
 from tidemark.schemas import CORPORATE_DOMAINS, TARGET_TYPE
-from tidemark.session import use_utc
+from tidemark.session import run_folder, use_utc
 from tidemark.sinks.keyed_table import SnapshotTable
 from tidemark.sources import tables
 
@@ -204,9 +205,46 @@ def ensure_target(spark: SparkSession, root: str) -> SnapshotTable:
     return table
 
 
-def conform_to_target(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored target checked and shaped against its table contract."""
-    return conform(tables.stored_target(spark, folder))
+def conform_to_target(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The stored rows, checked and shaped against the table contract, as the new content of the target at `root`.
+
+    The target is created if absent, in a fresh folder if no `root` is given.
+    """
+    target = ensure_target(spark, root or run_folder(spark, "conformed-target"))
+    target.write(conform(tables.stored_target(spark, folder)), target.current_version() + 1)
+    return target.read()
+
+
+def target_enrichment_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored users with their derived columns brought up to today's dimension and rules.
+
+    Versions and all other columns stay as stored, so the version guard treats
+    later changes as before.  `is_refreshed` marks rows in which the email
+    domain, country name or corporate flag changed.  The rows are written as
+    the new content of a keyed target.
+    """
+    derived = ("email_domain", "country_name", "is_corporate")
+    old = tables.stored_target(spark, folder).withColumnsRenamed({c: f"_{c}" for c in derived})
+    fresh = lookup(old, tables.country_dimension(spark, folder), "country_code", ("country_name",))
+    fresh = fresh.withColumn("email_domain", email_domain("email")).withColumn(
+        "is_corporate", is_listed("email_domain", CORPORATE_DOMAINS))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in derived]
+    refreshed = fresh.select(*TARGET_TYPE.fieldNames(), (~(same[0] & same[1] & same[2])).alias("is_refreshed"))
+    target = SnapshotTable(spark, run_folder(spark, "refreshed-target"))
+    target.write(refreshed, 1)
+    return target.read()
+
+
+TARGET_ENRICHMENT_REFRESH_SQL = f"""
+WITH fresh AS (
+  SELECT u.* REPLACE ({email_domain_sql('u.email')} AS email_domain, d.country_name AS country_name,
+                      {corporate_sql(email_domain_sql('u.email'))} AS is_corporate),
+         u.email_domain AS old_domain, u.country_name AS old_country, u.is_corporate AS old_corporate
+  FROM users_current u LEFT JOIN country_dim d ON u.country_code = d.country_code)
+SELECT user_id, name, email, email_domain, country_code, country_name, is_corporate, is_deleted, updated_at,
+       email_domain IS DISTINCT FROM old_domain OR country_name IS DISTINCT FROM old_country
+         OR is_corporate IS DISTINCT FROM old_corporate AS is_refreshed
+FROM fresh"""
 
 
 CONFORM_TO_TARGET_SQL = """

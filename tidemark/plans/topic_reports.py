@@ -381,6 +381,36 @@ def publish_roundtrip(spark: SparkSession, folder: str, out_folder: str | None =
     return encoded
 
 
+def retry_header_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition, messages marked with a `retry` header against messages really delivered more than once.
+
+    A large gap between the two shows that a producer's retry settings are
+    wrong.  Copies are counted per message first, so a partition's counts are
+    sums over small rows.
+    """
+    marked = F.coalesce(F.exists("headers", lambda h: h["key"] == "retry"), F.lit(False))
+    per_message = tables.change_topic(spark, folder).groupBy("partition_id", "msg_offset").agg(
+        F.count(F.lit(1)).alias("rows"), F.bool_or(marked).alias("marked"))
+    copied = F.col("rows") > 1
+    return per_message.groupBy("partition_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("marked"), 1)).alias("retry_marked"),
+        F.count(F.when(copied, 1)).alias("redelivered"),
+        F.count(F.when(copied & F.col("marked"), 1)).alias("marked_and_redelivered"),
+        F.sum(F.col("rows") - 1).alias("extra_copies"))
+
+
+RETRY_HEADER_REDELIVERIES_SQL = """
+WITH messages AS (
+  SELECT partition_id, msg_offset, count(*) AS n,
+         bool_or(coalesce(len(list_filter(headers, lambda h: h.key = 'retry')) > 0, false)) AS marked
+  FROM cdc_messages GROUP BY 1, 2)
+SELECT partition_id, count(*) AS messages, count(*) FILTER (WHERE marked) AS retry_marked,
+       count(*) FILTER (WHERE n > 1) AS redelivered, count(*) FILTER (WHERE n > 1 AND marked) AS marked_and_redelivered,
+       sum(n - 1) AS extra_copies
+FROM messages GROUP BY 1"""
+
+
 def producer_reject_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per producer (the `producer` message header): distinct messages, rejected ones and their share.
 

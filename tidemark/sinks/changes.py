@@ -1,0 +1,73 @@
+"""Small changes beside a keyed target, merged into it together.
+
+Every batch appends only its own rows to the target's change folder, so its
+cost follows the batch and not the table.  `merge_changes` then merges all
+changes since the last merge in one pass.  A stream may be merged at its end,
+or on a schedule while it runs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidemark.operators.latest import latest_by_key
+from tidemark.operators.merge import guarded_upsert, upsert_by_key
+from tidemark.schemas import TARGET_COLUMNS, TARGET_TYPE
+from tidemark.sinks.keyed_table import SnapshotTable
+
+STORED_RANK, ARCHIVE_RANK, TOPIC_RANK = 0, 1, 2
+TIE_COLUMNS = ("_rank", "_seq")
+STORE_COLUMNS = (*TARGET_COLUMNS, *TIE_COLUMNS)
+STORE_TYPE = T.StructType(list(TARGET_TYPE.fields) + [T.StructField("_rank", T.IntegerType()),
+                                                      T.StructField("_seq", T.LongType())])
+_BATCH = "_batch"
+
+
+def as_stored(rows: DataFrame, rank: int = STORED_RANK) -> DataFrame:
+    """Target rows in snapshot form, with the tie-break columns of a given source."""
+    return rows.select(*TARGET_COLUMNS, F.lit(rank).cast("int").alias("_rank"), F.lit(None).cast("long").alias("_seq"))
+
+
+def initialize_target(table: SnapshotTable, rows: DataFrame | None, rank: int = STORED_RANK) -> None:
+    """Write snapshot 0 of the target: the given rows, or an empty table."""
+    if table.exists():
+        return
+    if rows is None:
+        table.create_if_absent(STORE_TYPE)
+    else:
+        table.write(as_stored(rows, rank), 0)
+
+
+def read_target(table: SnapshotTable) -> DataFrame:
+    """The target's current rows in contract form (tie-break columns dropped)."""
+    return table.read().select(*TARGET_COLUMNS)
+
+
+def append_changes(table: SnapshotTable, rows: DataFrame, version: int) -> bool:
+    """Keep `rows` as the target's changes number `version` (1 or more); a repeated number changes nothing."""
+    return _changes(table).write(rows.withColumn(_BATCH, F.lit(version).cast("long")), version)
+
+
+def merge_changes(table: SnapshotTable, guarded: bool = True) -> bool:
+    """Merge the changes since the last merge into the target's next snapshot; False if there are none.
+
+    A guarded merge keeps each key's greatest (updated_at, _rank, _seq), so
+    the order of the changes does not matter.  Otherwise each key takes its
+    row from the last changes that have one.
+    """
+    changes = _changes(table)
+    newest, merged = changes.current_version(), table.current_version()
+    if newest is None or newest <= merged:
+        return False
+    rows, stored = changes.read_after(merged), table.read()
+    if guarded:
+        result = guarded_upsert(stored, rows.drop(_BATCH), tie_breaks=TIE_COLUMNS, columns=STORE_COLUMNS)
+    else:
+        result = upsert_by_key(stored, latest_by_key(rows, "user_id", (_BATCH,)), columns=stored.columns)
+    return table.write(result, newest)
+
+
+def _changes(table: SnapshotTable) -> SnapshotTable:
+    return SnapshotTable(table.spark, f"{table.root}-changes")

@@ -9,8 +9,9 @@ day number), which makes a replayed write a no-op.  A writer may bound
 storage by deleting snapshots it wrote itself once they are old enough
 (`retain`); nothing else is ever deleted.
 
-Each apply rewrites the whole table; that is the price of a plain Parquet
-target.  Where a table format with MERGE is available it replaces this class.
+Each apply rewrites the whole table, so frequent small batches are kept as
+changes and merged together (`tidemark.sinks.changes`).  Where a table format
+with MERGE is available it replaces this class.
 """
 
 from __future__ import annotations
@@ -116,6 +117,11 @@ class SnapshotTable:
                 raise FileNotFoundError(f"snapshot {version} is not committed under {self.root}")
         return self.spark.read.parquet(f"{self.root}/{name}")
 
+    def read_after(self, version: int) -> DataFrame:
+        """The rows of all committed snapshots newer than `version` together."""
+        names = {v: self._committed_name(names) for v, names in self._candidates().items() if v > version}
+        return self.spark.read.parquet(*[f"{self.root}/{name}" for name in names.values() if name])
+
     def read_before(self, version: int) -> DataFrame:
         """The newest committed snapshot older than `version`."""
         older = self._newest(below=version)

@@ -1,10 +1,12 @@
 """Streaming forms of the main job.
 
 The default path keeps no Spark state: each micro-batch is decoded, routed,
-reduced to each user's newest valid event, enriched, and merged into the
-keyed target with the version guard inside `foreachBatch`.  The target
-itself holds each user's version, so the guard settles order across
-micro-batches at any lateness and no event is dropped for being late.
+reduced to each user's newest valid event, enriched, and appended to the
+keyed target's changes inside `foreachBatch`.  `merge_changes` brings them into
+the target with the version guard, at the end of a bounded run or on a
+schedule.  The target itself holds each user's version, so the guard settles
+order across micro-batches at any lateness and no event is dropped for being
+late.
 
 Besides `updated_at`, target snapshots keep two tie-break columns: `_rank`
 (0 for rows that were stored before the job, 1 for archive rows, 2 for topic
@@ -20,23 +22,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.enrich import BROADCAST_ROW_LIMIT, bounded_broadcast, enrich, lookup
+from tidemark.operators.enrich import enrich, lookup
 from tidemark.operators.envelope import decode, encode_envelope, route, valid_changes
 from tidemark.operators.latest import latest_by_key
-from tidemark.operators.merge import guarded_upsert, upsert_by_key
-from tidemark.schemas import TARGET_COLUMNS, TARGET_TYPE
+from tidemark.schemas import TARGET_COLUMNS
+from tidemark.sinks.changes import TOPIC_RANK, append_changes
 from tidemark.sinks.keyed_table import SnapshotTable
 from tidemark.sinks.relational import MAX_RETRIES, with_retries
 
-STORED_RANK, ARCHIVE_RANK, TOPIC_RANK = 0, 1, 2
-TIE_COLUMNS = ("_rank", "_seq")
-STORE_COLUMNS = (*TARGET_COLUMNS, *TIE_COLUMNS)
-STORE_TYPE = T.StructType(list(TARGET_TYPE.fields) + [T.StructField("_rank", T.IntegerType()),
-                                                      T.StructField("_seq", T.LongType())])
-
 # Trigger of bounded runs (backfills, replays, tests): everything available, then stop.
 AVAILABLE_NOW = {"availableNow": True}
 # Trigger of continuous runs: one micro-batch, flush and checkpoint every 2 seconds.
@@ -48,69 +43,35 @@ BatchHook = Callable[[int, str], None]
 INGEST_METRICS = "ingest"
 
 
-def as_stored(rows: DataFrame, rank: int = STORED_RANK) -> DataFrame:
-    """Target rows in snapshot form, with the tie-break columns of a given source."""
-    return rows.select(*TARGET_COLUMNS, F.lit(rank).cast("int").alias("_rank"), F.lit(None).cast("long").alias("_seq"))
-
-
-def initialize_target(table: SnapshotTable, rows: DataFrame | None, rank: int = STORED_RANK) -> None:
-    """Write snapshot 0 of the target: the given rows, or an empty table."""
-    if table.exists():
-        return
-    if rows is None:
-        table.create_if_absent(STORE_TYPE)
-    else:
-        table.write(as_stored(rows, rank), 0)
-
-
-def incoming_rows(batch: DataFrame, country_dim: DataFrame, dim_checked: bool = False) -> DataFrame:
-    """A micro-batch of topic messages as enriched, snapshot-form rows: one per user, its newest valid event.
-
-    With `dim_checked` the dimension's join strategy was settled by the caller.
-    """
+def incoming_rows(batch: DataFrame, country_dim: DataFrame) -> DataFrame:
+    """A micro-batch of topic messages as enriched, snapshot-form rows: one per user, its newest valid event."""
     latest = latest_by_key(valid_changes(batch), "user_id", ("timestamp_ms", "msg_offset"))
-    limit = None if dim_checked else BROADCAST_ROW_LIMIT
-    enriched = enrich(latest, country_dim, carry=("msg_offset",), max_broadcast_rows=limit)
+    enriched = enrich(latest, country_dim, carry=("msg_offset",))
     return enriched.select(*TARGET_COLUMNS, F.lit(TOPIC_RANK).alias("_rank"), F.col("msg_offset").alias("_seq"))
 
 
-def merge_into(table: SnapshotTable, incoming: DataFrame, version: int) -> bool:
-    """Guarded merge of snapshot-form rows into the table as snapshot `version` (no-op if committed)."""
-    if table.has_version(version):
-        return False
-    merged = guarded_upsert(table.read_before(version), incoming, tie_breaks=TIE_COLUMNS, columns=STORE_COLUMNS)
-    return table.write(merged, version)
-
-
-def read_target(table: SnapshotTable) -> DataFrame:
-    """The target's current rows in contract form (tie-break columns dropped)."""
-    return table.read().select(*TARGET_COLUMNS)
-
-
 def start_target_stream(source: DataFrame, country_dim: DataFrame, table: SnapshotTable, checkpoint: str,
                         trigger: dict | None = None, hook: BatchHook | None = None,
                         name: str | None = None, retries: int = MAX_RETRIES) -> StreamingQuery:
-    """Stream topic messages into the keyed target with version-guarded upserts.
+    """Stream topic messages into the keyed target's changes, to be merged by `merge_changes`.
 
-    Micro-batch `b` becomes snapshot `b + 1`.  A failed write is retried up
+    Micro-batch `b` becomes changes number `b + 1`.  A failed write is retried up
     to `retries` times; it is idempotent, so a retry cannot apply a batch
-    twice.  If the job stops after the snapshot is written but before Spark
-    commits the batch, the restarted query replays the batch and finds the
-    snapshot already committed.  `hook(batch_id, stage)` is called before
+    twice.  If the job stops after the changes are written but before Spark
+    commits the batch, the restarted query replays the batch and finds them
+    already committed.  `hook(batch_id, stage)` is called before
     each write attempt and after the write, for operational checks and fault
     drills.
     """
 
-    dim = bounded_broadcast(country_dim)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        incoming = incoming_rows(batch, dim, dim_checked=True)
+        incoming = incoming_rows(batch, country_dim)
 
         def attempt() -> None:
             if hook:
                 hook(batch_id, "before_write")
-            merge_into(table, incoming, version)
+            append_changes(table, incoming, version)
 
         with_retries(attempt, retries) if retries else attempt()
         if hook:
@@ -189,25 +150,19 @@ def latest_row_shape(rows: DataFrame) -> DataFrame:
 def start_keyed_upsert_stream(updates: DataFrame, table: SnapshotTable, checkpoint: str,
                               transform: Callable[[DataFrame], DataFrame] | None = None,
                               trigger: dict | None = None) -> StreamingQuery:
-    """Apply an updating stream's revised rows to a keyed table, one snapshot per micro-batch."""
+    """Keep an updating stream's revised rows as changes of a keyed table, to be merged without a guard."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if table.has_version(version):
-            return
-        rows = transform(batch) if transform else batch
-        table.write(upsert_by_key(table.read_before(version), rows, columns=rows.columns), version)
+        append_changes(table, transform(batch) if transform else batch, batch_id + 1)
 
     return (updates.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or CONTINUOUS)).start())
 
 
 def country_of_latest(country_dim: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Per-batch lookup of the country name for revised winners (the dimension is size-checked once)."""
-    dim = bounded_broadcast(country_dim)
+    """Per-batch lookup of the country name for revised winners."""
 
     def transform(batch: DataFrame) -> DataFrame:
-        return lookup(batch.select("user_id", "country_code"), dim, "country_code", ("country_name",),
-                      max_broadcast_rows=None)
+        return lookup(batch.select("user_id", "country_code"), country_dim, "country_code", ("country_name",))
 
     return transform
