@@ -81,17 +81,21 @@ def test_repeated_passages_go_byte_by_byte(spark, odd_documents, no_documents):
     assert repeated_text.remove_repeated_text(odd_documents, run_folder(spark, "passages")).count() == odd_documents.count()
 
 
-def test_column_wise_transform_sorts_all_suffixes():
+def test_column_wise_transform_sorts_the_strings_at_every_column():
     pick = random.Random(6)
-    strings = ["".join(pick.choice("ab") for _ in range(pick.randrange(1, 12))) for _ in range(40)]
-    rows = np.zeros((40, 12), np.uint8)
+    strings = ["".join(pick.choice("ab") for _ in range(pick.randrange(1, 12))) for _ in range(60)]
+    begins = np.array([pick.randrange(5) for _ in strings])
+    rows = np.zeros((60, 12), np.uint8)
     for i, s in enumerate(strings):
         rows[i, :len(s)] = list(s.encode())
-    owner, start, common = repeated_text.column_wise_transform(rows, np.array([len(s) for s in strings]))
-    suffixes = [strings[o][a:] for o, a in zip(owner, start, strict=True)]
-    assert suffixes == sorted(s[i:] for s in strings for i in range(len(s) + 1))
     shared = lambda a, b: next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
-    assert common[1:].tolist() == [shared(a, b) for a, b in zip(suffixes, suffixes[1:], strict=False)]
+    columns = set()
+    for column, order, common in repeated_text.column_wise_transform(rows, begins, np.array([len(s) for s in strings])):
+        columns.add(column)
+        rest = [strings[i][column - begins[i]:] for i in order]
+        assert rest == sorted(s[column - b:] for s, b in zip(strings, begins, strict=True) if b <= column < b + len(s))
+        assert common.tolist() == [0] * bool(rest) + [shared(a, b) for a, b in zip(rest, rest[1:], strict=False)]
+    assert columns == set(range(max(b + len(s) for s, b in zip(strings, begins, strict=True))))
 
 
 def test_shards_are_even_and_follow_the_curve(spark, odd_documents, no_documents):

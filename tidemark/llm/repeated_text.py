@@ -7,10 +7,12 @@ hash of its parts, so equal runs of different documents meet in one bucket:
 1. Blocks tell the buckets which minimizers they have, and learn which of them
    another document has too.
 2. The strings around those are sent to their buckets, each once for a block.
-3. A bucket builds the Burrows-Wheeler transform of all its strings column by
-   column: each round puts one more symbol in front of every string and updates
-   the transform and the common prefixes.  Suffixes that share MATCH bytes end
-   up side by side, and the first document among them keeps the run.
+3. A bucket builds the positional Burrows-Wheeler transform of all its strings
+   column by column: each round puts one more symbol in front of every string
+   and updates the transform and the common prefixes.  Strings are aligned by
+   their minimizer, so equal runs lie in the same columns.  Strings that share
+   MATCH bytes from there on end up side by side, and the first document among
+   them keeps the run.
 4. Blocks learn which runs to remove, one bit each, and cut their texts.
 """
 
@@ -41,39 +43,50 @@ BLOCK_BYTES = 4 << 20
 #: Buckets for each shuffle partition.
 BUCKETS_EACH = 4
 #: Strings of a bucket whose transform is built at once, about; small ones stay in the processor's cache.
-TRANSFORM_STRINGS = 4000
+TRANSFORM_STRINGS = 16_000
 
 NO_ID = np.iinfo(np.int64).max
 _BYTES = np.random.default_rng(11).integers(1 << 63, size=256, dtype=np.uint64)
 _STEPS = {s: np.uint64(x) for s, x in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F), (4, 0x165667B19E3779F9), (8, 0xD6E8FEB86659FD93))}
 
 
-def runs_by_minimizer(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number and minimizer of neighbouring MATCH-byte runs that have it in common, PARTS runs at most."""
+def runs_by_minimizer(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number, column and minimizer of neighbouring MATCH-byte runs that have the same minimizer in the same place.
+
+    There are PARTS runs at most.  The column is where the first starts if all
+    minimizers are put one below the other.
+    """
     if len(data) < MATCH:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes = _BYTES[data]
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint8), np.empty(0, np.uint64)
+    parts = _BYTES[data]
     for step, factor in _STEPS.items():
-        hashes = hashes[:-step] * factor + hashes[step:]
-    hashes ^= hashes >> np.uint64(32)
-    hashes *= _STEPS[1]
-    hashes ^= hashes >> np.uint64(29)
+        parts = parts[:-step] * factor + parts[step:]
+    parts ^= parts >> np.uint64(32)
+    parts *= _STEPS[1]
+    parts ^= parts >> np.uint64(29)
+    hashes = parts
     for step in (1, 2, 4, 8, 16, PARTS - 32):
         hashes = np.minimum(hashes[:-step], hashes[step:])
     begins, ends = offsets[:-1], offsets[1:] - MATCH + 1
     whole = ends > begins
     begins, ends = begins[whole], ends[whole]
     new = np.ones(len(hashes), bool)
-    new[1:] = hashes[1:] != hashes[:-1]
+    # a run that starts with its minimizer is the last to have it there
+    new[1:] = (hashes[1:] != hashes[:-1]) | (parts[:len(hashes) - 1] == hashes[:-1])
     new[begins] = True
     inside = np.zeros(len(hashes) + 1, np.int8)
     inside[begins] += 1
     inside[ends] -= 1
-    starts = np.flatnonzero(new & (np.cumsum(inside[:-1], dtype=np.int8) > 0))
-    count = np.minimum(np.append(starts[1:], len(hashes)), ends[np.searchsorted(begins, starts, "right") - 1]) - starts
-    pieces = -(-count // PARTS)
-    inner = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * PARTS
-    return np.repeat(starts, pieces) + inner, np.minimum(np.repeat(count, pieces) - inner, PARTS), np.repeat(hashes[starts], pieces)
+    starts = np.flatnonzero(new)
+    count = np.diff(starts, append=len(hashes))
+    within = np.cumsum(inside[:-1], dtype=np.int8)[starts] > 0
+    starts, count = starts[within], count[within]
+    count = np.minimum(starts + count, ends[np.searchsorted(begins, starts, "right") - 1]) - starts
+    minimizer, place = hashes[starts], starts + count - 1
+    ahead = np.arange(len(starts))
+    while len(ahead := ahead[parts[place[ahead]] != minimizer[ahead]]):
+        place[ahead] += 1
+    return starts, count, (PARTS - 1 - (place - starts)).astype(np.uint8), minimizer
 
 
 class Block:
@@ -90,13 +103,13 @@ class Block:
         self.offsets = self.offsets - self.offsets[0]
 
     def find_runs(self, buckets: int) -> None:
-        """Sets `starts`, `counts` and `text` of the runs, and the distinct minimizers with each run's place among them."""
+        """Sets `starts`, `counts`, `columns` and `text` of the runs, and the distinct minimizers with each run's place among them."""
         found, at = [], 0
         for data, offsets in slices(pa.LargeStringArray.from_buffers(len(self.ids), pa.py_buffer(self.offsets), pa.py_buffer(self.data))):
-            starts, counts, hashes = runs_by_minimizer(data, offsets)
-            found.append((starts + at, counts, hashes))
+            starts, *others = runs_by_minimizer(data, offsets)
+            found.append((starts + at, *others))
             at += len(data)
-        self.starts, self.counts, hashes = (np.concatenate(v) for v in zip(*found, strict=True))
+        self.starts, self.counts, self.columns, hashes = (np.concatenate(v) for v in zip(*found, strict=True))
         self.text = np.searchsorted(self.offsets, self.starts, "right") - 1
         mixed = hashes * _STEPS[4]
         mixed ^= mixed >> np.uint64(31)
@@ -146,61 +159,40 @@ def write_blocks(docs: DataFrame, folder: str, text_col: str, id_col: str) -> Da
     return stage(docs.sparkSession, rows.mapInArrow(write, "block string"), "text-blocks")
 
 
-def column_wise_transform(strings: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted suffixes of all strings: whose each is, where it starts, and what it has in common with the one before.
+def column_wise_transform(strings: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each column, the last first: the strings that have it, sorted by what they hold from there on.
 
-    `strings` has a row for each, `lengths` of whose bytes count.  The
-    transform `before` holds the symbol in front of every suffix known so far,
-    0 where there is none.  A round inserts the suffixes that are one symbol
-    longer than those of the last: sorted by their first symbol, and within it
-    as their tails already are.
+    With them comes how many symbols each has in common with the one before.
+    `strings` has a row for each, `lengths` of whose bytes count, and the first
+    of them lies in column `begins`.  A round puts one symbol in front of every
+    string: those symbols, in the order so far, are the transform, and sorting
+    them without moving equal ones apart gives the next order.
     """
-    n = len(strings)
-    owner, start, common = np.arange(n, dtype=np.int32), lengths.astype(np.int16), np.zeros(n, np.uint8)
-    before = np.where(lengths > 0, strings[owner, start - 1] + 1, 0).astype(np.uint8)
-    fresh = np.ones(n, bool)
-    while (grows := fresh & (before > 0)).any():
-        order = np.argsort(before, kind="stable")[np.count_nonzero(before == 0):]
-        new = np.flatnonzero(grows[order])
-        tail = order[new]
-        # a new suffix, and the one that now follows it, share one symbol more than their tails if they start alike
-        near = np.union1d(new, new[new + 1 < len(order)] + 1)
-        near = near[near > 0]
-        near = near[before[order[near]] == before[order[near - 1]]]
-        low, high = order[near - 1] + 1, order[near] + 1
-        down = np.argsort(-low, kind="stable")
-        shared = np.zeros(n + len(order), np.uint8)
-        old = np.ones(n + len(order), bool)
-        old[n + new] = False
-        shared[old] = common
-        changed = np.union1d(new, new[new + 1 < len(order)] + 1)
-        shared[n + changed] = 0
-        if len(near):
-            shared[n + near[down]] = 1 + np.minimum.reduceat(
-                np.append(common, 0).astype(np.uint8), np.stack([low[down], high[down]], axis=1).ravel())[::2]
-        whose, place = owner[tail], start[tail] - 1
-        symbol = np.where(place > 0, strings[whose, place - 1] + 1, 0)
-        columns = []
-        for known, added in ((owner, whose), (start, place), (before, symbol), (np.zeros(len(fresh), bool), True)):
-            column = np.empty(len(old), known.dtype)
-            column[old] = known
-            column[n + new] = added
-            columns.append(column)
-        (owner, start, before, fresh), common = columns, shared
-    return owner, start, common
-
-
-def first_documents(strings: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each string and each MATCH-byte run in it, the smallest id of a string with that run."""
-    owner, start, common = column_wise_transform(strings, lengths)
-    group = np.cumsum(common < MATCH) - 1
-    whole = lengths[owner] - start >= MATCH
-    owner, start, group = owner[whole], start[whole], group[whole]
-    first = np.full(group.max(initial=-1) + 1, NO_ID)
-    np.minimum.at(first, group, ids[owner])
-    out = np.full((len(strings), PARTS), NO_ID)
-    out[owner, start] = first[group]
-    return out
+    symbols, ends = strings.ravel(), begins + lengths
+    place = np.arange(len(strings)) * strings.shape[1] - begins
+    order, common = np.empty(0, np.int64), np.empty(0, np.uint8)
+    for column in reversed(range(ends.max(initial=0))):
+        entering = np.flatnonzero(ends == column + 1)
+        order = np.concatenate([entering, order])
+        common = np.concatenate([np.zeros(len(entering), np.uint8), common, np.zeros(1, np.uint8)])
+        transform = symbols[place[order] + column]
+        by = np.argsort(transform, kind="stable")
+        by = by[begins[order[by]] <= column]
+        # two strings with the same symbol in front share one more than all between them did
+        least = np.minimum.reduceat(common, by + 1) if len(by) else common[:0]
+        order, transform, common = order[by], transform[by], np.zeros(len(by), np.uint8)
+        common[1:] = np.where(transform[1:] == transform[:-1], least[:-1] + 1, 0)
+        yield column, order, common
+
+
+def first_documents(strings: np.ndarray, begins: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each string and each column, the smallest id of a string with the same MATCH bytes from there on."""
+    out = np.full((PARTS, len(strings)), NO_ID)
+    for column, order, common in column_wise_transform(strings, begins, lengths):
+        if column < PARTS and len(order):
+            heads = np.flatnonzero(common < MATCH)
+            out[column, order] = np.repeat(np.minimum.reduceat(ids[order], heads), np.diff(heads, append=len(order)))
+    return np.ascontiguousarray(out.T)
 
 
 def _rows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -264,9 +256,9 @@ def remove_repeated_text(docs: DataFrame, folder: str, text_col: str = "text", i
         shared = _by_bucket(table, block.bucket)
         runs = np.flatnonzero(shared[block.minimizer])
         lengths = block.counts[runs] + MATCH - 1
-        # a row starts with its bucket and the first byte of its minimizer, so that those to compare lie together
+        # a row starts with its bucket and the first byte of its minimizer, so that those to compare lie together; then comes its column
         place = (block.minimizers[block.minimizer[runs]] >> np.uint64(24)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, 3:]
-        rows, string = _distinct(np.concatenate([place, _rows(block.data, block.starts[runs], lengths)], axis=1))
+        rows, string = _distinct(np.concatenate([place, block.columns[runs, None], _rows(block.data, block.starts[runs], lengths)], axis=1))
         lowest = np.full(len(rows), NO_ID)
         np.minimum.at(lowest, string, block.ids[block.text[runs]])
         bucket = np.ascontiguousarray(rows[:, :4]).view(">u4").ravel().astype(np.int64)
@@ -278,8 +270,8 @@ def remove_repeated_text(docs: DataFrame, folder: str, text_col: str = "text", i
         packer, out = zstandard.ZstdCompressor(level=1), []
         at, first = np.unique(bucket, return_index=True)
         for k, a, b in zip(at, first, np.append(first, len(rows))[1:], strict=True):
-            own = rows[a:b, 5:]
-            content = rows[a:b, 4].tobytes() + own[:, -1].tobytes() + own[:, :-1][np.arange(LONGEST) < own[:, -1:]].tobytes() + lowest[a:b].tobytes()
+            own = rows[a:b, 6:]
+            content = rows[a:b, 4].tobytes() + rows[a:b, 5].tobytes() + own[:, -1].tobytes() + own[:, :-1][np.arange(LONGEST) < own[:, -1:]].tobytes() + lowest[a:b].tobytes()
             out.append((int(k), path, b - a, packer.compress(content)))
         return pa.Table.from_batches([_batch(out or [(hash(path) % buckets, path, 0, b"")], ["bucket", "block", "strings", "content"])])
 
@@ -288,24 +280,26 @@ def remove_repeated_text(docs: DataFrame, folder: str, text_col: str = "text", i
         rows, ids, sizes = [], [], table["strings"].to_pylist()
         for size, packed in zip(sizes, table["content"].to_pylist(), strict=True):
             content = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed) if size else b"", np.uint8)
-            lengths = content[size:2 * size].astype(np.int64)
-            end = 2 * size + lengths.sum()
-            rows.append(np.concatenate([content[:size, None], _rows(content[2 * size:end], np.cumsum(lengths) - lengths, lengths)], axis=1))
+            lengths = content[2 * size:3 * size].astype(np.int64)
+            end = 3 * size + lengths.sum()
+            rows.append(np.concatenate([content[:2 * size].reshape(2, size).T,
+                                        _rows(content[3 * size:end], np.cumsum(lengths) - lengths, lengths)], axis=1))
             ids.append(content[end:].copy().view(np.int64))
         strings, inverse = _distinct(np.concatenate(rows))
         every = np.concatenate(ids)
         lowest = np.full(len(strings), NO_ID)
         np.minimum.at(lowest, inverse, every)
-        lengths = strings[:, -1].astype(np.int64)
+        begins, lengths = strings[:, 1].astype(np.int64), strings[:, -1].astype(np.int64)
         # strings with the same first byte of their minimizer stay together
         borders, parts = np.flatnonzero(np.diff(strings[:, 0], prepend=-1, append=256)), [0]
         for border in borders:
             if border - parts[-1] >= TRANSFORM_STRINGS or border == len(strings) > parts[-1]:
                 parts.append(int(border))
         first = np.concatenate([np.empty((0, PARTS), np.int64), *(
-            first_documents(strings[a:b, 1:-1], lengths[a:b], lowest[a:b]) for a, b in zip(parts[:-1], parts[1:], strict=True))])
+            first_documents(strings[a:b, 2:-1], begins[a:b], lengths[a:b], lowest[a:b]) for a, b in zip(parts[:-1], parts[1:], strict=True))])
         earlier = first[inverse] < every[:, None]
-        real = np.arange(PARTS) < (lengths[inverse] - MATCH + 1)[:, None]
+        real = (np.arange(PARTS) >= begins[:, None]) & (np.arange(PARTS) <= (begins + lengths - MATCH)[:, None])
+        real = real[inverse]
         ends = np.cumsum(sizes)
         bits = [np.packbits(earlier[a:b][real[a:b]]).tobytes() for a, b in zip(ends - sizes, ends, strict=True)]
         return pa.table({"block": table["block"], "bucket": table["bucket"], "bits": bits})
