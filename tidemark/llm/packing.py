@@ -34,6 +34,13 @@ K1, B = 1.2, 0.75
 
 PIECE = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
 
+#: A worker's cache starts anew beyond this many words.
+CACHED_WORDS = 1_000_000
+#: Characters of text whose new words are encoded together, about.
+LEARNT_TOGETHER = 1 << 20
+#: A control character that is a token of its own between spaces.
+BORDER = "\x01"
+
 _caches: dict[int, WordCache] = {}
 
 
@@ -50,16 +57,37 @@ def tokenize(docs: DataFrame, tokenizer: str, text_col: str = "text", id_col: st
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_tokenizer(shared.value)
         cache = _caches.setdefault(hash(shared.value), WordCache(
-            lambda word: np.array(encoder.encode(word, add_special_tokens=False).ids, width).tobytes(), lower=True))
+            lambda word: np.array(encoder.encode(word, add_special_tokens=False).ids, width).tobytes(), lower=True, most=CACHED_WORDS))
         end = np.array([end_id], width).tobytes()
-        for batch in batches:
-            ids, sizes, signatures = [], [], []
-            for value in batch.column(1):
-                found = b"".join(map(cache.__getitem__, _words(value.as_py() or ""))) + end
+        border = encoder.encode(BORDER, add_special_tokens=False).ids
+
+        def encode_words(words: list[str]) -> list[bytes]:
+            if len(border) != 1 or any(BORDER in word for word in words):
+                return [cache.encode(word) for word in words]
+            found = np.array(encoder.encode_batch_fast([f" {BORDER} ".join(words)], add_special_tokens=False)[0].ids, width)
+            ends = [*np.flatnonzero(found == border[0]).tolist(), len(found)] if words else []
+            return [found[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends[:-1])], ends, strict=False)]
+
+        def close(texts: list[list[str]]) -> None:
+            cache.learn(set().union(*texts), encode_words)
+            for words in texts:
+                found = b"".join(map(cache.__getitem__, words)) + end
                 numbers = np.frombuffer(found, width)
                 ids.append(found)
                 sizes.append(len(numbers))
                 signatures.append(int((numbers * np.uint32(2654435769)).min()))
+
+        for batch in batches:
+            ids, sizes, signatures = [], [], []
+            held, size = [], 0
+            for value in batch.column(1):
+                text = value.as_py() or ""
+                held.append(_words(text))
+                size += len(text)
+                if size >= LEARNT_TOGETHER:
+                    close(held)
+                    held, size = [], 0
+            close(held)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()),
                  pa.array(signatures, pa.int64())], names=["id", "ids", "n_ids", "signature"])

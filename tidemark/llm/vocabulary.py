@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from tokenizers import Tokenizer
 
@@ -13,6 +13,9 @@ SPACE = "\x09-\x0d\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A worker's cache starts anew beyond this many words, which bounds its memory; results do not depend on it.
 CACHED_WORDS = 400_000
 
+#: Marks at the end of a word that are tokens apart from it.  No special token ends in one.
+CLOSING_MARKS = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
+
 _loaded: dict[int, Tokenizer] = {}
 
 
@@ -38,26 +41,44 @@ def load_tokenizer(content: str) -> Tokenizer:
 class WordCache(dict):
     """Looks words up and encodes those it has not met; `known` holds entries that always stay.
 
-    A mark at the end of a Latin word is a token of its own, so both are looked
+    Marks at the end of a Latin word are tokens of their own, so both are looked
     up apart and added.  With `lower` a tokenizer ignores case, and Latin words
     are looked up in lower case.
     """
 
-    def __init__(self, encode: Callable[[str], object], known: dict | None = None, lower: bool = False):
+    def __init__(self, encode: Callable[[str], object], known: dict | None = None, lower: bool = False,
+                 most: int = CACHED_WORDS):
         super().__init__(known or {})
         self.encode = encode
         self.known = known or {}
         self.lower = lower
+        self.most = most
 
     def __missing__(self, word: str):
-        if len(self) >= len(self.known) + CACHED_WORDS:
+        if len(self) >= len(self.known) + self.most:
             self.clear()
             self.update(self.known)
-        if len(word) > 1 and word[-1] in ".,;:!?" and word[-2] < "\u0100" and word[-2].isalpha():
-            value = self[word[:-1]] + self[word[-1]]
-        elif self.lower and max(word, default="") < "\u0100" and (small := word.lower()) != word:
-            value = self[small]
-        else:
-            value = self.encode(word)
+        first, *others = self._parts(word)
+        value = self.encode(word) if first == word else self[first]
+        for other in others:
+            value += self[other]
         self[word] = value
         return value
+
+    def _parts(self, word: str) -> tuple[str, ...]:
+        """The words whose tokens are those of `word`."""
+        core = word.rstrip(CLOSING_MARKS)
+        if core and core != word and core[-1] < "\u0100" and core[-1].isalpha():
+            return core, word[len(core):]
+        if self.lower and max(word, default="") < "\u0100":
+            return (word.lower(),)
+        return (word,)
+
+    def learn(self, words: set[str], encode_all: Callable[[list[str]], Iterable]) -> None:
+        """Encodes together what is new among `words`, which costs less than one by one."""
+        new = {part for word in words.difference(self) for part in self._parts(word)}
+        new = list({part for word in new for part in self._parts(word)}.difference(self))
+        if len(self) + len(new) >= len(self.known) + self.most:
+            self.clear()
+            self.update(self.known)
+        self.update(zip(new, encode_all(new), strict=True))
