@@ -11,6 +11,8 @@ Everything runs in DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +22,29 @@ FEMALE = "Mrs|Ms|Miss|Mme|Madame|Frau|Sra|Señora|г-жа|госпожа"
 MALE = "Mr|Monsieur|Herr|Herrn|Sr|Señor|г-н|господин"
 NAME = r"\p{Lu}[\p{L}'’-]{1,30}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+IP = rf"{OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"
+DAY, YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:19|20)?\d\d"
+DATE = rf"(?:{DAY}/{YEAR}|{DAY}[./-]{DAY}[./-]{YEAR}|(?:19|20)\d\d-\d\d-\d\d)(?![./-]?\d)"
+GROUPED_CARD = r"(?:\d{4}(?:[ -]\d{4}){3}(?![ -]?\d{4})|\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d)|\d{13,19}(?!\d))"
+
+#: What begins after a space and is no part of the number before it.
+NEXT_BUT_CARD = rf"(?<= )(?:{IP}|{DATE})"
+NEXT = rf"(?:{NEXT_BUT_CARD}|(?<= ){GROUPED_CARD})"
+
+#: Numbers of +1 and +7 have ten more digits, so that a number after them is another one.
+TEN_DIGITS = r"\+[17][ .-]?(?:\(\d{3}\)[ .-]?|\d{3}[ .-]?)\d{3}[ .-]?\d{2}[ .-]?\d{2}(?!\d)"
+
+#: Digits of a payment card, the most usual first.
+CARD_SIZES = (16, 15, 14, 19, 18, 17, 13)
 
 #: One group for each kind, in this order; where several could match, the first does.
 PATTERNS = {
     "email": r"[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]*[\p{L}\p{N}])+",
     "secret": r"(?=[0-9A-Fa-f]*[A-Fa-f])(?=[0-9A-Fa-f]*[0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])",
-    "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
-    "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)",
-    "card": r"\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
+    "ip": rf"(?<![\d.]){IP}",
+    "phone": rf"(?<![\d+])(?:{TEN_DIGITS}|\+\d{{1,3}}[ .-]?(?:\(\d{{1,5}}\)[ .-]?)?\d{{2,5}}(?:[ .-]?(?!{NEXT})\d{{2,5}}){{1,4}}(?!\d))",
+    # all digit groups in a row; `_cards` finds the cards among them
+    "card": rf"(?=\d(?:[ -]?\d){{12}})\d++(?![\p{{L}}\p{{N}}])(?:[ -](?!{NEXT_BUT_CARD})\d++(?![\p{{L}}\p{{N}}]))*+",
     "female": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{FEMALE})\.? ){NAME}(?= \p{{Lu}}\p{{Ll}})",
     "male": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{MALE})\.? ){NAME}(?= \p{{Lu}}\p{{Ll}})",
     "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? (?:{NAME} )?){NAME}",
@@ -96,6 +113,60 @@ def render(kind: Column, mention: Column, new: Column) -> Column:
     return F.when(kind.isin("phone", "card"), filled).when(shouted, F.upper(new)).otherwise(new)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _piece(kind: Column | None, text: Column) -> Column:
+    return F.struct((F.lit(None).cast("string") if kind is None else kind).alias("kind"), text.alias("text"))
+
+
+def _cards(run: Column) -> Column:
+    """Pieces of a row of digit groups: whole groups that make up a card and pass its check, and the rest."""
+    def found(groups: Column) -> Column:
+        last = F.size(groups) - 1
+
+        def ending(i: Column, j: Column) -> Column:
+            digits = F.regexp_replace(F.array_join(F.slice(groups, i + 1, j - i + 1), ""), r"\D", "")
+            rank = F.array_position(F.array(*map(F.lit, CARD_SIZES)), F.length(digits))
+            return F.struct(F.when(F.call_function("luhn_check", digits), rank).otherwise(0).alias("rank"), i.alias("first"), j.alias("last"))
+
+        spans = F.flatten(F.transform(F.sequence(F.lit(0), last), lambda i: F.transform(
+            F.sequence(i, F.least(i + max(CARD_SIZES) - 1, last)), lambda j: ending(i, j))))
+        ranked = F.array_sort(F.filter(spans, lambda c: c["rank"] > 0))
+        return F.aggregate(ranked, F.filter(ranked, lambda c: F.lit(False)), lambda chosen, c: F.when(
+            F.exists(chosen, lambda o: (o["first"] <= c["last"]) & (c["first"] <= o["last"])), chosen).otherwise(F.array_append(chosen, c)))
+
+    def cut(groups: Column, cards: Column) -> Column:
+        def piece(group: Column, i: Column) -> Column:
+            digits = F.regexp_replace(group, r"^\D", "")
+            return _let(F.get(F.filter(cards, lambda c: (c["first"] <= i) & (i <= c["last"])), F.lit(0)), lambda c: (
+                F.when(c.isNull(), F.array(_piece(None, group)))
+                .when(c["first"] < i, F.array_repeat(_piece(None, F.lit("")), 0))
+                .otherwise(F.array(_piece(None, F.regexp_extract(group, r"^\D?", 0)), _piece(F.lit("card"), F.concat(
+                    digits, F.array_join(F.slice(groups, i + 2, c["last"] - i), "")))))))
+        return F.flatten(F.transform(groups, piece))
+
+    return _let(F.regexp_extract_all(run, F.lit(r"[ -]?\d+"), F.lit(0)), lambda groups: _let(found(groups), lambda cards: (
+        F.when(F.size(cards) == 0, F.array(_piece(None, run))).otherwise(cut(groups, cards)))))
+
+
+def text_pieces(text: Column) -> Column:
+    """The text in pieces (`kind`, `text`): mentions of entities, and what lies between them without a kind."""
+    groups = F.array(*(F.struct(F.lit(k).alias("kind"), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(g)).alias("found"))
+                       for g, k in enumerate(PATTERNS, 1)))
+
+    def matched(groups: Column, i: Column) -> Column:
+        pieces = F.transform(groups, lambda g: _piece(g["kind"], F.get(g["found"], i)))
+        return _let(F.get(F.filter(pieces, lambda p: p["text"] != ""), F.lit(0)), lambda p: (
+            F.when(p.isNull(), F.array_repeat(_piece(None, F.lit("")), 0))
+            .when(p["kind"] == "card", _cards(p["text"])).otherwise(F.array(p))))
+
+    return _let(F.struct(F.split(text, PATTERN, -1).alias("between"), groups.alias("groups")), lambda found: F.flatten(F.transform(
+        found["between"], lambda part, i: F.concat(F.array(_piece(None, part)), matched(found["groups"], i)))))
+
+
 def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Adds `surrogate` to distinct entities (`kind`, `value`), so that no two of a kind share one.
 
@@ -129,26 +200,22 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text", count_co
     Null and empty texts stay so.  Repeated rows, null ids and further columns
     pass through; an empty table gives an empty one.
     """
-    spark, text = docs.sparkSession, F.col("document")[text_col]
+    spark = docs.sparkSession
     count = [F.lit(0).cast("long").alias(count_col)] if count_col else []
     hinted = F.coalesce(F.col(text_col).rlike(HINT), F.lit(False))
     clean = docs.filter(~hinted).select("*", *count)
-    groups = F.array(*(F.struct(F.lit(k).alias("kind"), F.regexp_extract_all(text, F.lit(PATTERN), g).alias("found"))
-                       for g, k in enumerate(PATTERNS, 1)))
-    held = docs.filter(hinted).select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
-    held = held.select("document", F.monotonically_increasing_id().alias("row"), F.split(text, PATTERN, -1).alias("between"),
-                       groups.alias("groups"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    held = docs.filter(hinted).select(F.struct(F.lit(0).alias(text_col), *others).alias("document"),
+                                      F.monotonically_increasing_id().alias("row"), text_pieces(F.col(text_col)).alias("pieces"))
     held = stage(spark, held, "personal-data")
-    mentions = (held.select("row", F.explode("groups").alias("group"))
-                .select("row", "group.kind", F.posexplode("group.found").alias("at", "mention"))
-                .filter((F.col("mention") != "") & ((F.col("kind") != "card") | F.call_function("luhn_check", F.regexp_replace("mention", r"\D", ""))))
+    mentions = (held.select("row", F.posexplode("pieces").alias("at", "piece")).filter("piece.kind is not null")
+                .select("row", "at", "piece.kind", F.col("piece.text").alias("mention"))
                 .withColumn("value", entity_value(F.col("kind"), F.col("mention"))))
     surrogates = draw_surrogates(mentions.select("kind", "value").distinct(), key)
     written = (mentions.join(surrogates, ["kind", "value"])
                .select("row", "at", render(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("new"))
                .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("at", "new"))).alias("new")))
-    joined = F.array_join(F.transform("between", lambda part, i: F.concat(part, F.coalesce(
-        F.try_element_at("new", i), F.array_join(F.transform("groups", lambda g: F.coalesce(F.get(g["found"], i), F.lit(""))), "")))), "")
+    joined = F.array_join(F.transform("pieces", lambda p, i: F.coalesce(F.try_element_at("new", i), p["text"])), "")
     replaced = held.join(written, "row", "left").withColumn("replaced", joined)
     columns = [F.col("replaced").alias(c) if c == text_col else F.col("document")[c].alias(c) for c in docs.columns]
     count = [F.coalesce(F.size("new"), F.lit(0)).cast("long").alias(count_col)] if count_col else []
