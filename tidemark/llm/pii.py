@@ -1,7 +1,8 @@
 """Replaces personal data by surrogates of the same kind.
 
 One pattern finds e-mail addresses, access tokens, IPv4 addresses, phone
-numbers, payment cards and names after a title.  Every distinct entity of the
+numbers, payment cards and names after a title, which are then replaced
+wherever the same document has them without one.  Every distinct entity of the
 corpus gets one surrogate, drawn from a keyed hash, so all its mentions stay
 the same in every document while the key is needed to repeat the mapping.
 Surrogates keep what readers and models rely on: digits and separators of a
@@ -20,7 +21,9 @@ from tidemark.sinks.staging import stage
 
 FEMALE = "Mrs|Ms|Miss|Mme|Madame|Frau|Sra|Señora|г-жа|госпожа"
 MALE = "Mr|Monsieur|Herr|Herrn|Sr|Señor|г-н|господин"
-NAME = r"\p{Lu}[\p{L}'’-]{1,30}"
+GIVEN = r"\p{Lu}[\p{L}'’-]{1,30}"
+#: A name without the ending of a possessive.
+NAME = r"\p{Lu}[\p{L}'’-]{0,29}\p{L}(?<!['’]s)"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 IP = rf"{OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"
 DAY, YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:19|20)?\d\d"
@@ -47,7 +50,7 @@ PATTERNS = {
     "card": rf"(?=\d(?:[ -]?\d){{12}})\d++(?![\p{{L}}\p{{N}}])(?:[ -](?!{NEXT_BUT_CARD})\d++(?![\p{{L}}\p{{N}}]))*+",
     "female": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{FEMALE})\.? ){NAME}(?= \p{{Lu}}\p{{Ll}})",
     "male": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{MALE})\.? ){NAME}(?= \p{{Lu}}\p{{Ll}})",
-    "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? (?:{NAME} )?){NAME}",
+    "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? (?:{GIVEN} )?){NAME}",
 }
 
 #: Entities begin where a word could, which most places in a text rule out at once.
@@ -152,6 +155,29 @@ def _cards(run: Column) -> Column:
         F.when(F.size(cards) == 0, F.array(_piece(None, run))).otherwise(cut(groups, cards)))))
 
 
+def _with_bare_names(pieces: Column) -> Column:
+    """Also cuts out the names found after a title where they stand alone, as written there or in capitals."""
+    def cut(names: Column) -> Column:
+        forms = F.array_distinct(F.flatten(F.transform(names, lambda n: F.array(n["text"], F.upper(n["text"])))))
+        # longer names first, so that none is taken for its own beginning
+        longest = F.transform(F.array_sort(F.transform(forms, lambda f: F.struct((-F.length(f)).alias("n"), f.alias("form")))), lambda f: f["form"])
+        pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(longest, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+
+        def kind(mention: Column) -> Column:
+            return F.get(F.filter(names, lambda n: F.lower(n["text"]) == F.lower(mention)), F.lit(0))["kind"]
+
+        def split(text: Column, pattern: Column) -> Column:
+            return _let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: F.flatten(F.transform(
+                F.split(text, pattern, -1), lambda part, i: F.when(i < F.size(found), F.array(
+                    _piece(None, part), _piece(kind(F.get(found, i)), F.get(found, i)))).otherwise(F.array(_piece(None, part))))))
+
+        return _let(pattern, lambda pattern: F.flatten(F.transform(pieces, lambda p: F.when(
+            p["kind"].isNull(), split(p["text"], pattern)).otherwise(F.array(p)))))
+
+    named = F.array_distinct(F.filter(pieces, lambda p: p["kind"].isin("female", "male", "surname")))
+    return _let(named, lambda names: F.when(F.size(names) == 0, pieces).otherwise(cut(names)))
+
+
 def text_pieces(text: Column) -> Column:
     """The text in pieces (`kind`, `text`): mentions of entities, and what lies between them without a kind."""
     groups = F.array(*(F.struct(F.lit(k).alias("kind"), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(g)).alias("found"))
@@ -163,8 +189,9 @@ def text_pieces(text: Column) -> Column:
             F.when(p.isNull(), F.array_repeat(_piece(None, F.lit("")), 0))
             .when(p["kind"] == "card", _cards(p["text"])).otherwise(F.array(p))))
 
-    return _let(F.struct(F.split(text, PATTERN, -1).alias("between"), groups.alias("groups")), lambda found: F.flatten(F.transform(
+    pieces = _let(F.struct(F.split(text, PATTERN, -1).alias("between"), groups.alias("groups")), lambda found: F.flatten(F.transform(
         found["between"], lambda part, i: F.concat(F.array(_piece(None, part)), matched(found["groups"], i)))))
+    return _let(pieces, _with_bare_names)
 
 
 def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
