@@ -37,6 +37,10 @@ NEXT = rf"(?:{NEXT_BUT_CARD}|(?<= ){GROUPED_CARD})"
 #: Numbers of +1 and +7 have ten more digits, so that a number after them is another one.
 TEN_DIGITS = r"\+[17][ .-]?(?:\(\d{3}\)[ .-]?|\d{3}[ .-]?)\d{3}[ .-]?\d{2}[ .-]?\d{2}(?!\d)"
 
+#: Numbers without a country: three, three and four digits, or a leading zero and nine to twelve digits in groups.
+NATIONAL = (rf"(?<![\d.+/-])(?<!\d )(?!{DATE})(?:(?:1[ .-])?(?:\(\d{{3}}\)[ .-]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}"
+            rf"|(?=\(?0(?:[ ()/.-]{{0,2}}\d){{8,11}}(?![ .-]?\d))(?:\(0\d{{1,4}}\)[ -]?|0\d{{1,4}}[ /.-])\d{{2,8}}(?:[ .-]\d{{2,5}}){{0,4}})(?![.-]?\d)")
+
 #: Digits of a payment card, the most usual first.
 CARD_SIZES = (16, 15, 14, 19, 18, 17, 13)
 
@@ -45,7 +49,7 @@ PATTERNS = {
     "email": r"[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]*[\p{L}\p{N}])+",
     "secret": r"(?=[0-9A-Fa-f]*[A-Fa-f])(?=[0-9A-Fa-f]*[0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])",
     "ip": rf"(?<![\d.]){IP}",
-    "phone": rf"(?<![\d+])(?:{TEN_DIGITS}|\+\d{{1,3}}[ .-]?(?:\(\d{{1,5}}\)[ .-]?)?\d{{2,5}}(?:[ .-]?(?!{NEXT})\d{{2,5}}){{1,4}}(?!\d))",
+    "phone": rf"(?<![\d+])(?:{TEN_DIGITS}|\+\d{{1,3}}[ .-]?(?:\(\d{{1,5}}\)[ .-]?)?\d{{2,5}}(?:[ .-]?(?!{NEXT})\d{{2,5}}){{1,4}}(?!\d)|{NATIONAL})",
     # all digit groups in a row; `_cards` finds the cards among them
     "card": rf"(?=\d(?:[ -]?\d){{12}})\d++(?![\p{{L}}\p{{N}}])(?:[ -](?!{NEXT_BUT_CARD})\d++(?![\p{{L}}\p{{N}}]))*+",
     "female": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{FEMALE})\.? ){NAME}(?= \p{{Lu}}\p{{Ll}})",
