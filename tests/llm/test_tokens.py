@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tidemark.llm.packing import cut_points, pack
+from tidemark.llm.packing import B, K1, LexicalIndex, cut_points, pack
 from tidemark.llm.token_counts import token_counts
 from tidemark.llm.vocabulary import tokenizer_file
 
@@ -54,3 +54,20 @@ def test_every_id_lies_in_one_piece(spark, odd_documents, no_documents, shard_to
 
 def test_cut_points():
     assert cut_points(0) == [] and cut_points(10, 8) == [8, 10] and cut_points(7, 8) == [4, 6, 7]
+
+
+def test_neighbours_are_ranked_by_all_terms():
+    pick = np.random.default_rng(1)
+    documents = [pick.integers(0, 300, pick.integers(50, 200)).astype("<u2") for _ in range(40)]
+    mean = np.mean([len(d) for d in documents])
+    found_in = {t: sum(t in d for d in documents) for t in range(300)}
+
+    def score(query, d):
+        uses = {t: np.count_nonzero(d == t) for t in set(query.tolist())}
+        return sum(np.log1p((40 - found_in[t] + 0.5) / (found_in[t] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(d) / mean))
+                   for t, n in uses.items())
+
+    index = LexicalIndex(documents)
+    for i in range(5):
+        want = sorted((j for j in range(40) if j != i), key=lambda j: -score(documents[i], documents[j]))
+        assert index.neighbours(documents[i], np.arange(40) == i).tolist() == want

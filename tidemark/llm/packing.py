@@ -27,9 +27,6 @@ END_OF_DOCUMENT = 2
 #: Tokens of one index shard: bounds a task's memory whatever the partition's size.
 SHARD_TOKENS = 2_000_000
 
-#: Terms of the opening document that are looked up, those that tell most about it.
-QUERY_TERMS = 24
-
 K1, B = 1.2, 0.75
 
 PIECE = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
@@ -120,17 +117,14 @@ class LexicalIndex:
         terms, self.docs = np.divmod(codes[first], len(documents))
         self.starts = np.searchsorted(terms, np.arange(terms[-1] + 2))
         found_in = np.diff(self.starts)
-        self.idf = np.log1p((len(documents) - found_in + 0.5) / (found_in + 0.5))
+        idf = np.log1p((len(documents) - found_in + 0.5) / (found_in + 0.5))
         length = 1 - B + B * sizes / sizes.mean()
-        self.weights = (self.idf[terms] * uses * (K1 + 1) / (uses + K1 * length[self.docs])).astype(np.float32)
+        self.weights = (idf[terms] * uses * (K1 + 1) / (uses + K1 * length[self.docs])).astype(np.float32)
         self.size = len(documents)
 
     def neighbours(self, document: np.ndarray, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share a looked-up term with `document`, best first; ties by position."""
-        terms, uses = np.unique(document, return_counts=True)
-        if len(terms) > QUERY_TERMS:
-            value = self.idf[terms] * uses / (uses + K1)
-            terms = terms[np.argsort(-value, kind="stable")[:QUERY_TERMS]]
+        """Unused documents that share a term with `document`, best first; ties by position."""
+        terms = np.unique(document)
         scores = np.zeros(self.size, np.float32)
         for a, b in zip(self.starts[terms], self.starts[terms + 1], strict=True):
             scores[self.docs[a:b]] += self.weights[a:b]
