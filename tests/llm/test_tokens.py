@@ -71,3 +71,18 @@ def test_neighbours_are_ranked_by_all_terms():
     for i in range(5):
         want = sorted((j for j in range(40) if j != i), key=lambda j: -score(documents[i], documents[j]))
         assert index.neighbours(documents[i], np.arange(40) == i).tolist() == want
+
+
+def test_related_documents_reach_the_same_task(spark):
+    # eight groups of documents, each with words of its own
+    words = ["red green blue", "house door roof", "river lake sea", "bread milk salt", "horse dog cat", "king queen war", "gold iron stone", "song dance play"]
+    docs = spark.createDataFrame([(i, words[i % 8]) for i in range(400)], "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = pack(docs, tokenizer_file("word_bpe_49k.json")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = defaultdict(set)
+    for r in rows:
+        tasks[r.doc_id % 8].add(r.sequence_id >> 40)
+    assert len(set().union(*tasks.values())) > 4 and sum(map(len, tasks.values())) <= 16

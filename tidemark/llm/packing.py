@@ -1,7 +1,8 @@
 """Packs documents into training sequences next to their lexical neighbours.
 
-Documents are tokenized once and dealt evenly to tasks.  Each task cuts its
-rows into index shards of bounded size.  A shard's BM25 inverted index returns,
+Documents are tokenized once and dealt to tasks by ranges of a signature that
+documents with common words tend to share.  Each task cuts its rows into index
+shards of bounded size, so a neighbour in another shard is not found.  A shard's BM25 inverted index returns,
 for the document that opens a window, the unused documents closest to it, and
 they fill the window one after the other.  The document that runs over the end
 is cut there and opens the next window, so sequences hold no padding.
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tidemark.llm.vocabulary import WordCache, load_tokenizer, tokenizer_file
+from tidemark.sinks.staging import stage
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
@@ -213,8 +215,9 @@ def pack(docs: DataFrame, tokenizer: str, text_col: str = "text", id_col: str =
         return pa.RecordBatch.from_arrays(arrays, names=PIECE[:len(arrays)]), sequence + 1
 
     id_arrow = to_arrow_type(kind)
-    tokenized = tokenize(docs, tokenizer, text_col, id_col, end_id)
-    return (tokenized.repartition("id", "n_ids", "signature").sortWithinPartitions("signature", "id", "n_ids", "ids")
+    # written first, since finding the ranges reads the rows once more
+    tokenized = stage(docs.sparkSession, tokenize(docs, tokenizer, text_col, id_col, end_id), "token-ids")
+    return (tokenized.repartitionByRange("signature", "id", "n_ids").sortWithinPartitions("signature", "id", "n_ids", "ids")
             .select("id", "ids")
             .mapInArrow(pack_partition, f"id {kind.simpleString()}, start long, length long, ids_crc32 long, "
                                         "doc_tokens long, sequence_id long, offset long" + ", ids array<int>" * with_ids)
