@@ -43,6 +43,8 @@ NATIONAL = (rf"(?<![\d.+/-])(?<!\d )(?!{DATE})(?:(?:1[ .-])?(?:\(\d{{3}}\)[ .-]?
 
 #: Digits of a payment card, the most usual first.
 CARD_SIZES = (16, 15, 14, 19, 18, 17, 13)
+#: How cards are written beside other numbers; without this, one number in ten of a table would pass for a card.
+CARD_FORM = r"^[ -]?(?=[3-6]|2[2-7])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13})$"
 
 #: One group for each kind, in this order; where several could match, the first does.
 PATTERNS = {
@@ -135,9 +137,10 @@ def _cards(run: Column) -> Column:
         last = F.size(groups) - 1
 
         def ending(i: Column, j: Column) -> Column:
-            digits = F.regexp_replace(F.array_join(F.slice(groups, i + 1, j - i + 1), ""), r"\D", "")
+            written = F.array_join(F.slice(groups, i + 1, j - i + 1), "")
+            digits, alone = F.regexp_replace(written, r"\D", ""), (i == 0) & (j == last)
             rank = F.array_position(F.array(*map(F.lit, CARD_SIZES)), F.length(digits))
-            return F.struct(F.when(F.call_function("luhn_check", digits), rank).otherwise(0).alias("rank"), i.alias("first"), j.alias("last"))
+            return F.struct(F.when((alone | written.rlike(CARD_FORM)) & F.call_function("luhn_check", digits), rank).otherwise(0).alias("rank"), i.alias("first"), j.alias("last"))
 
         spans = F.flatten(F.transform(F.sequence(F.lit(0), last), lambda i: F.transform(
             F.sequence(i, F.least(i + max(CARD_SIZES) - 1, last)), lambda j: ending(i, j))))
