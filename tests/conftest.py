@@ -1,73 +1,14 @@
-"""Shared fixtures: one local session, the table folders and a DuckDB comparison helper."""
+"""The session that all tests share."""
 
 from __future__ import annotations
 
-import datetime
-import decimal
-import math
-import os
-
-import duckdb
 import pytest
 
 from tidemark.session import build_session
 
-TABLES = ("cdc_messages", "change_archive", "users_current", "dead_letter_log", "event_files",
-          "country_dim", "email_domains")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_folder(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", shuffle_partitions=8, extra={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
-
-
-def _norm_value(v):
-    if isinstance(v, datetime.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, dict):
-        return tuple(_norm_value(x) for x in v.values())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm_value(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm_value(x) for x in v)
-    return v
-
-
-def normalize_rows(rows) -> list[tuple]:
-    out = [tuple(_norm_value(v) for v in r) for r in rows]
-    return sorted(out, key=repr)
-
-
-def duckdb_rows(folder: str, sql: str) -> list[tuple]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def assert_same_rows(df, folder: str, sql: str) -> None:
-    got = normalize_rows(df.collect())
-    want = normalize_rows(duckdb_rows(folder, sql))
-    if got != want:
-        extra = [r for r in got if r not in set(want)][:5]
-        missing = [r for r in want if r not in set(got)][:5]
-        raise AssertionError(f"{len(got)} rows vs {len(want)} expected\nunexpected: {extra}\nmissing: {missing}")

@@ -5,8 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
-from conftest import data_folder
-from helpers import envelope, image, topic_rows, write_tables
+from helpers import data_folder, envelope, image, topic_rows, write_tables
 from pyspark.sql import functions as F
 
 from tidemark.functions.email import email_domain, is_listed
@@ -171,12 +170,24 @@ def test_text_that_is_no_single_json_object_is_malformed(spark):
     # Deliberately broken messages, made up for this test.
     whole = '{"op":"u","timestamp_ms":7,"after":{"user_id":1}}'
     broken = [whole + whole, whole + "}", whole + " x}", whole.replace('"', "'"), whole.replace("7", "NaN"), whole + "//}",
-              "[" + whole + "]", "", " ", "null", "5", '"text"', "\ufeff" + whole, whole[:-1]]
+              "[" + whole + "]", "", " ", "null", "5", '"text"', "\ufeff" + whole, whole[:-1],
+              whole + ',"x":1', whole + ',"m":{"op":"d","timestamp_ms":8,"before":{"user_id":1}}', whole + ',"e":2', whole + ',"e":1}x',
+              whole + "," + whole, whole + "],[" + whole, whole + ',"x":[1']
     rows = [(i, v) for i, v in enumerate([whole, f" {whole}\n", *broken])]
     out = {r["msg_offset"]: r for r in decode(spark.createDataFrame(rows, "msg_offset long, value string")).collect()}
     assert [i for i in out if not out[i]["is_malformed"]] == [0, 1]
 
 
+def test_file_elements_keep_their_text(spark):
+    # Made-up elements that a parser may alter: repeated names, very large numbers, zeros at the end.
+    elements = ['{"op":"c","op":"u","n":1}', '{"n":' + "9" * 5000 + "}", "1e400", "12.50", '{"a" : "\\u00e9"}', "[1, 2]"]
+    bodies = [" [" + " ,\n".join(elements) + "]\n", '[1],"x":[2]', "[1],[2]", "[1,]", "[,1]", "[1 2]", "[NaN]", "[", "[1", "{}", None, "[ ]"]
+    files = spark.createDataFrame([(str(i), body) for i, body in enumerate(bodies)], "file_path string, body string")
+    rows = array_elements(files).orderBy("position").collect()
+    assert [(r["file_path"], r["position"], r["value"]) for r in rows] == [("0", i, e) for i, e in enumerate(elements)]
+    assert {int(r["file_path"]) for r in unparsable_files(files).collect()} == set(range(1, 11))
+
+
 def test_file_elements_keep_their_json_type(spark):
     # A made-up export with elements of every JSON type, and bodies with text after the array.
     event = '{"op":"c","after":{"user_id":1},"timestamp_ms":5}'

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_folder, normalize_rows
-from helpers import SAMPLE_EVENTS, SAMPLE_TARGET, topic_rows, write_tables
+from helpers import SAMPLE_EVENTS, SAMPLE_TARGET, data_folder, normalize_rows, topic_rows, write_tables
 
 from tidemark.operators.envelope import valid_changes
 from tidemark.operators.latest import latest_by_key, latest_by_window

@@ -6,8 +6,7 @@ import datetime as dt
 import itertools
 
 import pytest
-from conftest import data_folder, normalize_rows
-from helpers import envelope, image, topic_rows, write_tables
+from helpers import data_folder, envelope, image, normalize_rows, topic_rows, write_tables
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

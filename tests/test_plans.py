@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from conftest import data_folder
+from helpers import data_folder
 
 from tidemark.plans import current_state, state_reports, topic_reports
 

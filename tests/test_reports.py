@@ -5,8 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from conftest import data_folder, duckdb_rows
-from helpers import START_MS, envelope, image, instant, topic_rows, write_tables
+from helpers import START_MS, data_folder, duckdb_rows, envelope, image, instant, topic_rows, write_tables
 from pyspark.sql import functions as F
 
 from tidemark.operators.sequence import neighbours, range_bucketed

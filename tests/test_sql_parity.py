@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_folder
+from helpers import assert_same_rows, data_folder
 
 from tidemark.plans import current_state, event_files, history, merges, state_reports, target_reports, topic_reports
 

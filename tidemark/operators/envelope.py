@@ -28,11 +28,22 @@ def enclosed(text: Column) -> Column:
     """JSON text as field `m` of an object that ends with a field `e`.
 
     The parser stops at the end of the first value, so it would accept text
-    that goes on; inside an object such text is a syntax error or hides `e`.
+    that goes on; inside an object such text is a syntax error or hides `e`,
+    unless it goes on with further members (see `is_single_value`).
     """
     return F.concat(F.lit('{"m":'), text, F.lit(',"e":1}'))
 
 
+def is_single_value(text: Column) -> Column:
+    """True when `text`, known to parse inside an object (see `enclosed`), holds one JSON value and no more.
+
+    Text such as `{...},"x":1` goes on inside an object but is a syntax error
+    inside an array, and text that closes the array early is a syntax error
+    inside the object.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def parse_envelope(text: Column) -> Column:
     """Parse JSON text into the envelope inside its enclosing object, keeping the corrupt-text marker.
 
@@ -47,7 +58,7 @@ def is_malformed_text(text: Column, parsed: Column) -> Column:
     """True when text is NULL, not valid JSON, or not a JSON object.
 
     Covers empty text, `null`, numbers, arrays, a leading byte-order mark,
-    truncated or otherwise invalid syntax, and text after the object's
+    truncated or otherwise invalid syntax, and anything after the object's
     closing brace.  Surrounding white space is allowed.  The parser also marks
     objects with a mistyped field as corrupt, so the few marked messages are
     looked at a second time (`json_object_keys`).
@@ -57,6 +68,7 @@ def is_malformed_text(text: Column, parsed: Column) -> Column:
         | parsed["m"].isNull()
         | parsed["e"].isNull()
         | (parsed[_CORRUPT].isNotNull() & F.json_object_keys(text).isNull())
+        | ~is_single_value(text)
     )
 
 

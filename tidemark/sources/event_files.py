@@ -1,20 +1,27 @@
 """Exported JSON event files: one multi-line JSON array of envelopes per file.
 
 Files are parsed where they are stored, one task per group of files; each
-array is exploded into one row per element with its 0-based position, so
-the publish order inside a file is kept.  A file is never split, so one
-very large file is one task's work.
+array gives one row per element with its 0-based position, so the publish
+order inside a file is kept.  A file is never split, so one very large file is
+one task's work.
+
+The arrays are cut up by a JSON scanner in the Python workers, in Arrow
+batches: Spark's own parser writes numbers anew (a long integer becomes
+`1.2E44`) and loses a whole array over one element with a repeated name.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.operators.envelope import STRICT_JSON, enclosed, envelope_fields, parse_envelope, typed_envelope
+from tidemark.operators.envelope import envelope_fields, parse_envelope, typed_envelope
 
-_BODY = T.StructType([T.StructField("m", T.ArrayType(T.VariantType())), T.StructField("e", T.IntegerType())])
+_SPACE = " \t\n\r"
 
 
 def read_event_file_texts(spark: SparkSession, path: str) -> DataFrame:
@@ -23,26 +30,63 @@ def read_event_file_texts(spark: SparkSession, path: str) -> DataFrame:
             .select(F.input_file_name().alias("file_path"), F.col("value").alias("body")))
 
 
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is no JSON")
+
+
+# Numbers stay text: their value is not needed, and very long ones are slow to convert.
+_SCANNER = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse)
+
+
+def element_texts(body: str | None) -> list[str] | None:
+    """The text of each element exactly as a JSON array holds it; None if `body` is no JSON array as a whole."""
+    text = (body or "").strip(_SPACE)
+    if not text.startswith("["):
+        return None
+
+    def skip(at: int) -> int:
+        while text[at] in _SPACE:
+            at += 1
+        return at
+
+    found, last = [], len(text) - 1
+    try:
+        at = skip(1)
+        if text[at] == "]":
+            return found if at == last else None
+        while True:
+            end = _SCANNER.raw_decode(text, at)[1]
+            found.append(text[at:end])
+            at = skip(end)
+            if text[at] == "]":
+                return found if at == last else None
+            if text[at] != ",":
+                return None
+            at = skip(at + 1)
+    except (ValueError, IndexError, RecursionError):
+        return None
+
+
 def parse_arrays(files: DataFrame, body: str = "body") -> DataFrame:
-    """Add `_elements`: the JSON text of each element (NULL when the body as a whole is no JSON array).
+    """Per file `file_path` and `elements`: the JSON text of each element (NULL when the body is no JSON array)."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            elements = [element_texts(text.as_py()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(elements, pa.list_(pa.string()))],
+                                             names=["file_path", "elements"])
 
-    Elements keep their JSON type: a string stays quoted and `null` stays `null`.
-    """
-    parsed = files.withColumn("_body", F.from_json(enclosed(F.col(body)), _BODY, STRICT_JSON))
-    texts = F.transform("_body.m", lambda v: F.coalesce(F.to_json(v), F.lit("null")))
-    return parsed.withColumn("_elements", F.when(F.col("_body.e").isNotNull(), texts)).drop("_body")
+    return files.select("file_path", body).mapInArrow(parse, "file_path string, elements array<string>")
 
 
 def unparsable_files(files: DataFrame, body: str = "body") -> DataFrame:
     """Files whose body is not a JSON array as a whole (cut off, empty, or not an array)."""
-    return parse_arrays(files, body).filter(F.col("_elements").isNull()).select("file_path")
+    return parse_arrays(files, body).filter(F.col("elements").isNull()).select("file_path")
 
 
 def array_elements(files: DataFrame, body: str = "body") -> DataFrame:
     """One row per array element: file_path, position (0-based) and the element's JSON text as `value`."""
-    parsed = parse_arrays(files, body)
-    return parsed.select("file_path", F.posexplode("_elements").alias("position", "value")).select(
-        "file_path", F.col("position").cast("int").alias("position"), "value")
+    return parse_arrays(files, body).select("file_path", F.posexplode("elements").alias("position", "value"))
 
 
 def scan_envelopes(files: DataFrame, body: str = "body") -> DataFrame:
