@@ -9,14 +9,12 @@ import pytest
 from helpers import data_folder, envelope, image, normalize_rows, topic_rows, write_tables
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_by_key
 from tidemark.operators.merge import guarded_upsert, merge_outcomes, upsert_by_key
 from tidemark.plans import current_state, merges, target_reports
 from tidemark.plans.topic_reports import valid_events
-from tidemark.sinks.changes import read_target
-from tidemark.sinks.keyed_table import SnapshotTable
+from tidemark.sinks.target import read_target, user_target
 
 ORDER_CASES = {
     "late delete loses": ([("c", 1), ("u", 3), ("d", 2)], ("u", 3)),
@@ -170,19 +168,13 @@ def test_daily_merge_report_matches_day_by_day_application(spark):
     folder = write_tables(spark, topic=topic, users=users)
     report = sorted(tuple(r) for r in merges.daily_merge_report(spark, folder).collect())
     assert report == _daily_bruteforce(spark, folder)
-    logged = sorted(tuple(r) for r in merges.incremental_daily_merge(
-        spark, folder, f"{folder}/log", f"{folder}/logged-target").collect())
-    assert logged == report
-    table_root = f"{folder}/daily-target"
-    merges.apply_daily_batches(spark, folder, table_root)
-    snapshots = SnapshotTable(spark, table_root)
-    for version, (day, _, _, rows, tombstones) in enumerate(report, start=1):
-        from_log = merges.target_after_day(spark, folder, f"{folder}/log", day)
-        assert normalize_rows(from_log.collect()) == normalize_rows(snapshots.read(version).collect())
-        assert from_log.count() == rows
-        assert from_log.filter(F.col("is_deleted")).count() == tombstones
-    after_last = read_target(SnapshotTable(spark, f"{folder}/logged-target"))
-    assert normalize_rows(after_last.collect()) == normalize_rows(snapshots.read().collect())
+    written = sorted(tuple(r) for r in merges.incremental_daily_merge(spark, folder, f"{folder}/target").collect())
+    assert written == report
+    target = user_target(spark, f"{folder}/target")
+    for day, _, _, rows, tombstones in report:
+        after_day = read_target(target, (day - dt.date(1970, 1, 1)).days)
+        assert (after_day.count(), after_day.filter("is_deleted").count()) == (rows, tombstones)
+    assert normalize_rows(read_target(target).collect()) == normalize_rows(merges.topic_into_target(spark, folder).collect())
 
 
 def test_daily_merge_report_on_odd_tables(spark):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import utc_day
@@ -26,9 +26,9 @@ from tidemark.plans.topic_sql import (
 )
 from tidemark.schemas import IMAGE_FIELDS, TARGET_COLUMNS
 from tidemark.session import run_folder
-from tidemark.sinks.changes import TOPIC_RANK, append_changes, initialize_target, merge_changes, read_target
-from tidemark.sinks.keyed_table import SnapshotTable, write_table
+from tidemark.sinks.keyed_table import write_table
 from tidemark.sinks.staging import stage
+from tidemark.sinks.target import TOPIC_RANK, ranked, read_target, user_target
 from tidemark.sources import tables
 
 
@@ -92,15 +92,12 @@ def archive_enriched(spark: SparkSession, folder: str) -> DataFrame:
 def run_archive_backfill(spark: SparkSession, folder: str, target_root: str, rejects_path: str) -> DataFrame:
     """Rebuild the enriched target from the archive, and keep the rejected rows with their reason.
 
-    The result replaces what the target held before; rejects are written
-    beside it for later repair.
+    The target is a new table at `target_root`; rejects are written beside it for later repair.
     """
-    target = SnapshotTable(spark, target_root)
-    before = target.current_version()
-    target.write(archive_enriched(spark, folder), 0 if before is None else before + 1)
+    write_table(archive_enriched(spark, folder), target_root)
     rejects = archive_routed(spark, folder).filter(F.col("reason").isNotNull())
     write_table(rejects, rejects_path)
-    return target.read()
+    return spark.read.parquet(target_root)
 
 
 def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,16 +115,10 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
     return tables.stored_target(spark, folder).select(*TARGET_COLUMNS)
 
 
-def _merged_table(spark: SparkSession, merged: DataFrame, name: str) -> DataFrame:
-    table = SnapshotTable(spark, run_folder(spark, name))
-    table.write(merged, 1)
-    return table.read()
-
-
 def guarded_archive_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Version-guarded upsert of the archive's newest rows into the stored target."""
     merged = guarded_upsert(_stored(spark, folder), archive_enriched(spark, folder))
-    return _merged_table(spark, merged, "guarded-upsert")
+    return stage(spark, merged, "guarded-upsert")
 
 
 def _guarded_sql(incoming: str) -> str:
@@ -148,7 +139,7 @@ GUARDED_UPSERT_SQL = "WITH " + ARCHIVE_LATEST_CTE + "," + _guarded_sql("archive_
 def upsert_topic_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Primary-key upsert of the topic's newest rows with no version check."""
     merged = upsert_by_key(_stored(spark, folder), topic_enriched(spark, folder))
-    return _merged_table(spark, merged, "upsert-by-key")
+    return stage(spark, merged, "upsert-by-key")
 
 
 UPSERT_BY_KEY_SQL = "WITH " + TOPIC_LATEST_CTE + f""",
@@ -183,12 +174,12 @@ TOPIC_INTO_TARGET_SQL = "WITH " + TOPIC_LATEST_CTE + "," + _guarded_sql("enriche
 
 def idempotent_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the same batch twice with the guarded upsert; the table equals one application."""
-    table = SnapshotTable(spark, run_folder(spark, "replay"))
-    table.write(_stored(spark, folder), 0)
-    batch = stage(spark, topic_enriched(spark, folder), "replayed-batch")
-    for version in (1, 2):
-        table.write(guarded_upsert(table.read(), batch), version)
-    return table.read()
+    table = user_target(spark, run_folder(spark, "replay"), _stored(spark, folder))
+    batch = stage(spark, ranked(topic_enriched(spark, folder), TOPIC_RANK), "replayed-batch")
+    for number in (0, 1):
+        table.append(batch, number)
+        table.merge()
+    return read_target(table)
 
 
 DEFAULT_SINCE = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
@@ -310,72 +301,23 @@ def daily_merge_report(spark: SparkSession, folder: str) -> DataFrame:
     return daily_report(spark, folder, daily_decisions(spark, folder))
 
 
-def write_daily_target(spark: SparkSession, folder: str, log: DataFrame, target_root: str) -> DataFrame:
-    """Write each day's applied rows to the target in date order, and return the target after the last day.
-
-    A day's write holds that day's rows only (see `tidemark.sinks.changes`).
-    On equal versions the later day wins.
-    """
-    table = SnapshotTable(spark, target_root)
-    initialize_target(table, tables.stored_target(spark, folder))
-    days = [r["day"] for r in log.select("day").distinct().orderBy("day").collect()]
-    for number, day in enumerate(days, start=1):
-        applied = log.filter((F.col("day") == F.lit(day)) & F.col("_applied"))
-        append_changes(table, applied.select(*TARGET_COLUMNS, F.lit(TOPIC_RANK).alias("_rank"),
-                                             F.lit(number).cast("long").alias("_seq")), number)
-    merge_changes(table)
-    return read_target(table)
-
-
-def incremental_daily_merge(spark: SparkSession, folder: str, changes_path: str | None = None,
-                            target_root: str | None = None) -> DataFrame:
+def incremental_daily_merge(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:
     """Apply the topic to the stored target one arrival day at a time, and report each day's merge.
 
-    Each day's incoming rows are written once, partitioned by day and marked
-    applied or stale, as the target's change log: the target after day d is
-    the stored target merged with the applied rows up to d
-    (`target_after_day`).  Each day's applied rows are then written to the
-    target (`write_daily_target`).  The report is computed from the log.
+    Every day is a batch of the target's changes, numbered by `day_number`, so
+    the target after day d is the one read up to d.  All days are written
+    together, since what each of them does is known from one pass
+    (`daily_decisions`).  The report is computed from the written changes.
     """
-    path = changes_path or run_folder(spark, "daily-merge-changes")
-    daily_decisions(spark, folder).write.mode("errorifexists").partitionBy("day").parquet(path)
-    log = spark.read.parquet(path)
-    write_daily_target(spark, folder, log, target_root or run_folder(spark, "daily-target"))
-    return daily_report(spark, folder, log)
+    table = user_target(spark, target_root or run_folder(spark, "daily-target"), tables.stored_target(spark, folder))
+    table.append(daily_decisions(spark, folder).select(
+        "*", day_number(F.col("day")).alias("_batch"), F.lit(TOPIC_RANK).alias("_rank"), day_number(F.col("day")).alias("_seq")))
+    return daily_report(spark, folder, table.changes())
 
 
-def target_after_day(spark: SparkSession, folder: str, changes_path: str, day) -> DataFrame:
-    """The target as it stood after the given arrival day's merge, from the day-partitioned change log.
-
-    Only the log's partitions up to `day` are read; on equal versions the
-    later day wins, as it did in the day-by-day merges.
-    """
-    log = spark.read.parquet(changes_path).filter((F.col("day") <= F.lit(day)) & F.col("_applied"))
-    return guarded_upsert(_stored(spark, folder), log.select(*TARGET_COLUMNS, "day"), tie_breaks=("day",),
-                          columns=TARGET_COLUMNS)
-
-
-def apply_daily_batches(spark: SparkSession, folder: str, target_root: str) -> list[int]:
-    """Apply the topic to the target one arrival day at a time, committing a snapshot per day.
-
-    Snapshot k holds the target after the k-th day (snapshot 0 is the stored
-    target), so a restarted run resumes after the last committed day.
-    Returns the snapshot versions written.
-    """
-    table = SnapshotTable(spark, target_root)
-    table.write(_stored(spark, folder), 0)
-    topic = tables.change_topic(spark, folder)
-    changes = valid_changes(topic, extra=("arrived_at",)).withColumn("day", utc_day("arrived_at"))
-    days = [r["day"] for r in topic.select(utc_day("arrived_at").alias("day")).distinct().orderBy("day").collect()]
-    country = tables.country_dimension(spark, folder)
-    written = []
-    for version, day in enumerate(days, start=1):
-        if table.has_version(version):
-            continue
-        batch = enrich(latest_by_key(changes.filter(F.col("day") == F.lit(day)).drop("day", "arrived_at")), country)
-        table.write(guarded_upsert(table.read_before(version), batch), version)
-        written.append(version)
-    return written
+def day_number(day: Column) -> Column:
+    """Days since 1970-01-01."""
+    return F.unix_date(day).cast("long")
 
 
 # ---------------------------------------------------------------- dead letters
@@ -435,14 +377,15 @@ FROM judged WHERE today IS NOT NULL GROUP BY 1, 2"""
 def dead_letter_reprocess(spark: SparkSession, folder: str) -> DataFrame:
     """Re-check earlier dead letters, upsert the now-valid ones, and rewrite the still-rejected ones.
 
-    Applied rows go into a new snapshot of the target; still-rejected rows are
+    Applied rows are merged into the target; still-rejected rows are
     written with their new reason and one more attempt.
     """
     judged = stage(spark, dead_letter_judged(spark, folder), "dead-letters-judged")
     report, applied = dead_letter_outcomes(spark, folder, judged)
     run = run_folder(spark, "dead-letter-reprocess")
-    target = SnapshotTable(spark, f"{run}/target")
-    target.write(guarded_upsert(_stored(spark, folder), applied), 1)
+    target = user_target(spark, f"{run}/target", _stored(spark, folder))
+    target.append(ranked(applied, TOPIC_RANK), 0)
+    target.merge()
     still_rejected = judged.filter(F.col("reason").isNotNull()).select(
         "dl_id", "raw", "reason", "failed_at", (F.coalesce("attempts", F.lit(0)) + 1).alias("attempts"))
     write_table(still_rejected, f"{run}/dead_letters")

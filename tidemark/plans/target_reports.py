@@ -18,7 +18,8 @@ from tidemark.operators.enrich import lookup
 from tidemark.plans.topic_sql import corporate_sql, email_domain_sql
 from tidemark.schemas import CORPORATE_DOMAINS, TARGET_TYPE
 from tidemark.session import run_folder, use_utc
-from tidemark.sinks.keyed_table import SnapshotTable
+from tidemark.sinks.staging import stage
+from tidemark.sinks.target import ranked, read_target, user_target
 from tidemark.sources import tables
 
 _EMAIL_DOMAIN = "substr(email, strpos(email, '@') + 1)"
@@ -198,21 +199,15 @@ def conform(df: DataFrame) -> DataFrame:
     return shaped
 
 
-def ensure_target(spark: SparkSession, root: str) -> SnapshotTable:
-    """Create the keyed target at `root` with the contract schema if it does not exist."""
-    table = SnapshotTable(spark, root)
-    table.create_if_absent(TARGET_TYPE)
-    return table
-
-
 def conform_to_target(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The stored rows, checked and shaped against the table contract, as the new content of the target at `root`.
+    """The stored rows, checked and shaped against the table contract, brought into the target at `root`.
 
     The target is created if absent, in a fresh folder if no `root` is given.
     """
-    target = ensure_target(spark, root or run_folder(spark, "conformed-target"))
-    target.write(conform(tables.stored_target(spark, folder)), target.current_version() + 1)
-    return target.read()
+    shaped = conform(tables.stored_target(spark, folder))
+    target = user_target(spark, root or run_folder(spark, "conformed-target"))
+    target.put_back(ranked(shaped), shaped.select("user_id"))
+    return read_target(target)
 
 
 def target_enrichment_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,8 +215,8 @@ def target_enrichment_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     Versions and all other columns stay as stored, so the version guard treats
     later changes as before.  `is_refreshed` marks rows in which the email
-    domain, country name or corporate flag changed.  The rows are written as
-    the new content of a keyed target.
+    domain, country name or corporate flag changed.  The rows are written as a
+    new table.
     """
     derived = ("email_domain", "country_name", "is_corporate")
     old = tables.stored_target(spark, folder).withColumnsRenamed({c: f"_{c}" for c in derived})
@@ -230,9 +225,7 @@ def target_enrichment_refresh(spark: SparkSession, folder: str) -> DataFrame:
         "is_corporate", is_listed("email_domain", CORPORATE_DOMAINS))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in derived]
     refreshed = fresh.select(*TARGET_TYPE.fieldNames(), (~(same[0] & same[1] & same[2])).alias("is_refreshed"))
-    target = SnapshotTable(spark, run_folder(spark, "refreshed-target"))
-    target.write(refreshed, 1)
-    return target.read()
+    return stage(spark, refreshed, "refreshed-target")
 
 
 TARGET_ENRICHMENT_REFRESH_SQL = f"""

@@ -17,7 +17,6 @@ from tidemark.operators.envelope import (
     encode_envelope,
     flatten,
     literal_invalid_filter,
-    rejection_reason,
     route,
     skip_malformed,
     valid_changes,

@@ -1,26 +1,35 @@
-"""A keyed target kept as versioned Parquet snapshots.
-
-Parquet has no MERGE, so each apply writes a complete new snapshot folder
-next to the old ones and readers take the newest committed one.  A snapshot
-counts as committed once Spark's job commit has written `_SUCCESS` into it, so
-readers never see a half-written table and a path being read is never
-overwritten.  Snapshot numbers are chosen by the caller (a micro-batch id, a
-day number), which makes a replayed write a no-op.  A writer may bound
-storage by deleting snapshots it wrote itself once they are old enough
-(`retain`); nothing else is ever deleted.
-
-Each apply rewrites the whole table, so frequent small batches are kept as
-changes and merged together (`tidemark.sinks.changes`).  Where a table format
-with MERGE is available it replaces this class.
+"""A keyed target kept in ordinary Parquet tables, where an upsert rewrites only the key ranges it changes.
+
+Under its folder a target has three tables:
+
+* `rows`, partitioned by ranges of the key's hash;
+* `changes`, partitioned by batch: what arrived since the last merge;
+* `staged`, partitioned by merge: rows on their way into `rows`.
+
+Every batch only adds its own rows, so its cost follows the batch.  Readers
+see it at once, since `read` merges what is pending.  `merge` rewrites the
+ranges that pending changes fall into and leaves the files of all others as
+they are.  All writes replace whole partitions, so a repeated batch or merge
+changes nothing.  A row wins over another of its key by a total order (version,
+tie-breaks, batch), so it does no harm to read a change again that `rows` has
+already.  That is also why nothing is lost if a merge stops half-way: until it
+is entered in `merges`, its staged rows count as pending.
+
+Readers that run while `merge` replaces a range may have to start again.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pyspark.sql import DataFrame, SparkSession
+#: Ranges of a table.  One range should hold no more than a task can rewrite, so large tables need more.
+RANGES = 16
 
-_PREFIX = "snap-"
+_BATCH, _RANGE, _MERGE, _UP_TO = "_batch", "_range", "_merge", "_up_to"
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -28,134 +37,149 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-class _Fs:
-    """Thin access to the Hadoop file system of a path (works for HDFS, object stores and local)."""
+def write_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write `df` into a Parquet table, replacing the partitions it has rows for and no others."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._path_cls = jvm.org.apache.hadoop.fs.Path
-        self._root = self._path_cls(root)
-        self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def children(self) -> list[str]:
-        if not self._fs.exists(self._root):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(self._root) if s.isDirectory()]
+def partitions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers that name the partition folders of a table; none if there is no table."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+    return sorted(int(name.split("=")[1]) for name in names if "=" in name)
 
-    def committed(self, name: str) -> bool:
-        return self._fs.exists(self._path_cls(self._path_cls(self._root, name), "_SUCCESS"))
 
-    def exists(self, name: str) -> bool:
-        return self._fs.exists(self._path_cls(self._root, name))
+class KeyedTable:
+    """A table at `root` with one row for each `key`.
 
-    def delete(self, name: str) -> None:
-        self._fs.delete(self._path_cls(self._root, name), True)
+    `schema` lists its columns.  Of two rows with one key the greater by the
+    columns `order` stays, then the one from the later batch; without `order`
+    a later batch always wins.
+    """
 
+    def __init__(self, spark: SparkSession, root: str, schema: str | T.StructType, key: str = "user_id",
+                 order: Sequence[str] = (), ranges: int = RANGES):
+        self.spark, self.root, self.key, self.order, self.ranges = spark, root.rstrip("/"), key, tuple(order), ranges
+        self.schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+        self._stored = T.StructType([*self.schema.fields, T.StructField(_BATCH, T.LongType())])
+        self._appended: set[int] = set()
 
-class SnapshotTable:
-    """A table at `root` whose current content is its newest committed snapshot.
+    def exists(self) -> bool:
+        return bool(partitions(self.spark, f"{self.root}/merges"))
 
-    `retain`, when set, bounds storage for long-running writers: after each
-    commit, snapshots this object itself wrote that are more than `retain`
-    versions older than the newest are deleted.  Snapshots written by other
-    runs are never touched.
-    """
+    def create(self, rows: DataFrame | None = None) -> bool:
+        """Make the table with `rows` (one for each key), or empty; False if it exists already."""
+        if self.exists():
+            return False
+        if rows is not None:
+            self._write_ranges(rows.withColumn(_BATCH, F.lit(-1).cast("long")))
+        self._enter(0, -1)
+        return True
 
-    def __init__(self, spark: SparkSession, root: str, retain: int | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.retain = retain
-        self._fs = _Fs(spark, self.root)
-        self._written: dict[int, str] = {}
-
-    def _candidates(self) -> dict[int, list[str]]:
-        """Snapshot folders by version number, from one listing of the root."""
-        found: dict[int, list[str]] = {}
-        for name in self._fs.children():
-            if name.startswith(_PREFIX):
-                found.setdefault(int(name[len(_PREFIX):].split("-")[0]), []).append(name)
-        return found
-
-    def _committed_name(self, names: list[str]) -> str | None:
-        for name in sorted(names):
-            if self._fs.committed(name):
-                return name
-        return None
-
-    def _newest(self, below: int | None = None) -> tuple[int, str] | None:
-        """The newest committed snapshot (below `below`), checking commit markers newest first."""
-        candidates = self._candidates()
-        for number in sorted(candidates, reverse=True):
-            if below is not None and number >= below:
-                continue
-            name = self._committed_name(candidates[number])
-            if name:
-                return number, name
-        return None
-
-    def versions(self) -> list[int]:
-        candidates = self._candidates()
-        return sorted(v for v, names in candidates.items() if self._committed_name(names))
-
-    def current_version(self) -> int | None:
-        newest = self._newest()
-        return newest[0] if newest else None
-
-    def has_version(self, version: int) -> bool:
-        names = self._candidates().get(version)
-        return bool(names) and self._committed_name(names) is not None
-
-    def read(self, version: int | None = None) -> DataFrame:
-        if version is None:
-            newest = self._newest()
-            if newest is None:
-                raise FileNotFoundError(f"no committed snapshot under {self.root}")
-            name = newest[1]
-        else:
-            name = self._committed_name(self._candidates().get(version, []))
-            if name is None:
-                raise FileNotFoundError(f"snapshot {version} is not committed under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{name}")
-
-    def read_after(self, version: int) -> DataFrame:
-        """The rows of all committed snapshots newer than `version` together."""
-        names = {v: self._committed_name(names) for v, names in self._candidates().items() if v > version}
-        return self.spark.read.parquet(*[f"{self.root}/{name}" for name in names.values() if name])
-
-    def read_before(self, version: int) -> DataFrame:
-        """The newest committed snapshot older than `version`."""
-        older = self._newest(below=version)
-        if older is None:
-            raise FileNotFoundError(f"no snapshot before {version} under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{older[1]}")
-
-    def write(self, df: DataFrame, version: int) -> bool:
-        """Commit `df` as snapshot `version`; returns False when it was already committed.
-
-        A folder left by a failed attempt is not reused: the retry writes
-        beside it under a new attempt name.
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add the changes of a batch, numbered from 0 on; a batch that comes again replaces itself.
+
+        Without `batch`, the column `_batch` numbers the rows, and several batches
+        are written at once.  Further columns are stored but don't reach the table.
         """
-        if self.has_version(version):
+        if batch is None:
+            rows = rows.hint("rebalance", _BATCH)
+        else:
+            rows = rows.withColumn(_BATCH, F.lit(batch).cast("long"))
+            self._appended.add(batch)
+        write_partitions(rows, f"{self.root}/changes", _BATCH)
+
+    def read(self, up_to: int | None = None) -> DataFrame:
+        """The table's rows, with all changes so far, or with those of batches up to `up_to`, which must not be merged yet."""
+        rows, pending = self._read("rows").drop(_RANGE), self._pending(up_to)
+        if pending is not None:
+            rows = self._newest(rows.unionByName(pending))
+        return rows.filter(F.col(_BATCH).isNotNull()).select(*self.schema.fieldNames())
+
+    def merge(self) -> bool:
+        """Bring pending changes into the ranges they belong to; False if there are none."""
+        pending = self._pending()
+        newest = None if pending is None else pending.agg(F.max(_BATCH)).first()[0]
+        if newest is None:
             return False
-        name = f"{_PREFIX}{version:020d}"
-        if self._fs.exists(name):
-            name = f"{name}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
-        self._written[version] = name
-        self._expire(version)
+        self._replace(self._newest(self._in_ranges_of(pending).unionByName(pending)), newest)
         return True
 
-    def _expire(self, newest: int) -> None:
-        if self.retain is None:
-            return
-        for version in [v for v in self._written if v < newest - self.retain]:
-            self._fs.delete(self._written.pop(version))
+    def put_back(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Store `rows` in place of what the table has for `keys`, older versions too; keys without a row go.
 
-    def exists(self) -> bool:
-        return self._newest() is not None
-
-    def create_if_absent(self, schema, version: int = 0) -> bool:
-        """Create an empty table with `schema` when none exists yet."""
-        if self.exists():
-            return False
-        return self.write(self.spark.createDataFrame([], schema), version)
+        `keys` is one column.  Pending changes are merged first, and batches that
+        were merged don't come back.
+        """
+        self.merge()
+        merged, keys = self._progress()[1], keys.toDF(self.key).distinct()
+        # a key that goes leaves a row without a batch, so that its range is written even if nothing else is in it
+        back = keys.join(rows.select(*self.schema.fieldNames(), F.lit(merged).cast("long").alias(_BATCH)), self.key, "left")
+        self._replace(self._in_ranges_of(keys).join(keys, self.key, "left_anti").unionByName(back), merged)
+
+    def changes(self) -> DataFrame:
+        """All changes that were appended, with their further columns and `_batch`."""
+        return self.spark.read.parquet(f"{self.root}/changes")
+
+    def _read(self, table: str, number: str = _RANGE) -> DataFrame:
+        """The rows of one of the tables, with `_batch` and the number of their partition."""
+        schema = T.StructType([*self._stored.fields, T.StructField(number, T.IntegerType())] if number != _BATCH else self._stored.fields)
+        if not partitions(self.spark, f"{self.root}/{table}"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
+
+    def _range(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.ranges)).cast("int").alias(_RANGE)
+
+    def _in_ranges_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of all ranges that `keys` fall into."""
+        touched = [r[0] for r in keys.select(self._range()).distinct().collect()]
+        return self._read("rows").filter(F.col(_RANGE).isin(touched)).drop(_RANGE)
+
+    def _progress(self) -> tuple[int, int]:
+        """The last merge and the last batch it took in."""
+        return tuple(self.spark.read.parquet(f"{self.root}/merges").agg(F.max(_MERGE), F.max(_UP_TO)).first())
+
+    def _enter(self, merge: int, up_to: int) -> None:
+        row = self.spark.createDataFrame([(merge, up_to)], f"{_MERGE} int, {_UP_TO} long")
+        write_partitions(row.coalesce(1), f"{self.root}/merges", _MERGE)
+
+    def _pending(self, up_to: int | None = None) -> DataFrame | None:
+        """Changes and staged rows that no finished merge has taken in; None if there are none."""
+        merge, merged = self._progress()
+        found = []
+        if any(b > merged for b in partitions(self.spark, f"{self.root}/changes")):
+            found.append(self._read("changes", _BATCH).filter(F.col(_BATCH) > merged))
+        if any(m > merge for m in partitions(self.spark, f"{self.root}/staged")):
+            found.append(self._read("staged", _MERGE).filter(F.col(_MERGE) > merge).drop(_MERGE))
+        if not found:
+            return None
+        pending = found[0].unionByName(found[1]) if len(found) > 1 else found[0]
+        return pending if up_to is None else pending.filter(F.col(_BATCH) <= up_to)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """One row for each key, the greatest by the table's order."""
+        values = [c for c in self._stored.fieldNames() if c != self.key]
+        best = rows.groupBy(self.key).agg(F.max_by(F.struct(*values), F.struct(*self.order, _BATCH)).alias("_best"))
+        return best.select(self.key, *[F.col("_best")[c].alias(c) for c in values])
+
+    def _replace(self, rows: DataFrame, up_to: int) -> None:
+        """Write whole ranges by way of `staged`, and enter the merge once they are in place."""
+        merge = self._progress()[0] + 1
+        write_partitions(rows.withColumn(_MERGE, F.lit(merge)), f"{self.root}/staged", _MERGE)
+        self._write_ranges(self._read("staged", _MERGE).filter(F.col(_MERGE) == merge))
+        self._enter(merge, up_to)
+        done = {b for b in self._appended if b <= up_to}
+        self._appended -= done
+        self._delete(f"staged/{_MERGE}={merge}", *[f"changes/{_BATCH}={b}" for b in done])
+
+    def _write_ranges(self, rows: DataFrame) -> None:
+        ranged = rows.select(*self._stored.fieldNames(), self._range())
+        write_partitions(ranged.hint("rebalance", _RANGE), f"{self.root}/rows", _RANGE)
+
+    def _delete(self, *names: str) -> None:
+        """Delete partitions that this object wrote itself and that a merge has taken in."""
+        for name in names:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

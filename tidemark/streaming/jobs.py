@@ -2,18 +2,11 @@
 
 The default path keeps no Spark state: each micro-batch is decoded, routed,
 reduced to each user's newest valid event, enriched, and appended to the
-keyed target's changes inside `foreachBatch`.  `merge_changes` brings them into
-the target with the version guard, at the end of a bounded run or on a
-schedule.  The target itself holds each user's version, so the guard settles
-order across micro-batches at any lateness and no event is dropped for being
-late.
-
-Besides `updated_at`, target snapshots keep two tie-break columns: `_rank`
-(0 for rows that were stored before the job, 1 for archive rows, 2 for topic
-events) and `_seq` (the topic offset).  Ordering by (updated_at, _rank,
-_seq) makes every merge a maximum over a total order, so the result does not
-depend on how the topic is split into micro-batches or on the order in which
-segments are picked up, and replaying a batch changes nothing.
+keyed target's changes inside `foreachBatch`.  Readers of the target see every
+finished batch, and every `MERGE_EVERY` batches the changes are merged into the
+key ranges they belong to.  The target itself holds each user's version, so
+the guard settles order across micro-batches at any lateness and no event is
+dropped for being late.  Replaying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -27,10 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.enrich import enrich, lookup
 from tidemark.operators.envelope import decode, encode_envelope, route, valid_changes
 from tidemark.operators.latest import latest_by_key
-from tidemark.schemas import TARGET_COLUMNS
-from tidemark.sinks.changes import TOPIC_RANK, append_changes
-from tidemark.sinks.keyed_table import SnapshotTable
+from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.relational import MAX_RETRIES, with_retries
+from tidemark.sinks.target import TOPIC_RANK, ranked
 
 # Trigger of bounded runs (backfills, replays, tests): everything available, then stop.
 AVAILABLE_NOW = {"availableNow": True}
@@ -39,27 +31,29 @@ CONTINUOUS = {"processingTime": "2 seconds"}
 
 BatchHook = Callable[[int, str], None]
 
+# Micro-batches whose changes wait for one merge; more make readers slower, fewer rewrite more.
+MERGE_EVERY = 100
+
 # Name of the per-micro-batch ingestion counts in streaming progress reports.
 INGEST_METRICS = "ingest"
 
 
 def incoming_rows(batch: DataFrame, country_dim: DataFrame) -> DataFrame:
-    """A micro-batch of topic messages as enriched, snapshot-form rows: one per user, its newest valid event."""
+    """A micro-batch of topic messages as enriched rows of the target: one per user, its newest valid event."""
     latest = latest_by_key(valid_changes(batch), "user_id", ("timestamp_ms", "msg_offset"))
-    enriched = enrich(latest, country_dim, carry=("msg_offset",))
-    return enriched.select(*TARGET_COLUMNS, F.lit(TOPIC_RANK).alias("_rank"), F.col("msg_offset").alias("_seq"))
+    return ranked(enrich(latest, country_dim, carry=("msg_offset",)), TOPIC_RANK, "msg_offset")
 
 
-def start_target_stream(source: DataFrame, country_dim: DataFrame, table: SnapshotTable, checkpoint: str,
+def start_target_stream(source: DataFrame, country_dim: DataFrame, table: KeyedTable, checkpoint: str,
                         trigger: dict | None = None, hook: BatchHook | None = None,
                         name: str | None = None, retries: int = MAX_RETRIES) -> StreamingQuery:
-    """Stream topic messages into the keyed target's changes, to be merged by `merge_changes`.
+    """Stream topic messages into the keyed target.
 
-    Micro-batch `b` becomes changes number `b + 1`.  A failed write is retried up
-    to `retries` times; it is idempotent, so a retry cannot apply a batch
+    Micro-batch `b` becomes the changes of batch `b + 1`.  A failed write is retried up
+    to `retries` times; it replaces itself, so a retry cannot apply a batch
     twice.  If the job stops after the changes are written but before Spark
-    commits the batch, the restarted query replays the batch and finds them
-    already committed.  `hook(batch_id, stage)` is called before
+    commits the batch, the restarted query replays the batch and writes the same
+    changes again.  `hook(batch_id, stage)` is called before
     each write attempt and after the write, for operational checks and fault
     drills.
     """
@@ -71,7 +65,9 @@ def start_target_stream(source: DataFrame, country_dim: DataFrame, table: Snapsh
         def attempt() -> None:
             if hook:
                 hook(batch_id, "before_write")
-            append_changes(table, incoming, version)
+            table.append(incoming, version)
+            if version % MERGE_EVERY == 0:
+                table.merge()
 
         with_retries(attempt, retries) if retries else attempt()
         if hook:
@@ -147,13 +143,15 @@ def latest_row_shape(rows: DataFrame) -> DataFrame:
                        F.timestamp_millis("timestamp_ms").alias("updated_at"), "msg_offset")
 
 
-def start_keyed_upsert_stream(updates: DataFrame, table: SnapshotTable, checkpoint: str,
+def start_keyed_upsert_stream(updates: DataFrame, table: KeyedTable, checkpoint: str,
                               transform: Callable[[DataFrame], DataFrame] | None = None,
                               trigger: dict | None = None) -> StreamingQuery:
-    """Keep an updating stream's revised rows as changes of a keyed table, to be merged without a guard."""
+    """Keep a keyed table, in which later batches win, at an updating stream's revised rows."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_changes(table, transform(batch) if transform else batch, batch_id + 1)
+        table.append(transform(batch) if transform else batch, batch_id + 1)
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            table.merge()
 
     return (updates.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or CONTINUOUS)).start())

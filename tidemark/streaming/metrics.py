@@ -15,9 +15,9 @@ highest offset and the newest valid event time seen so far.
   metrics from the whole message log, so the published figures always equal
   those of the batch job over everything read so far.
 
-Every write is keyed by the batch number and the metrics snapshot is
-committed last, so a retried micro-batch either finds its snapshot and does
-nothing or rewrites the same log partition and the same figures.
+Figures and carry are kept for the last two batches only, in two partitions
+that take turns, so a retried micro-batch still finds what came before it and
+writes the same figures again.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans.history import daily_ingest_metrics, message_rows
-from tidemark.sinks.keyed_table import SnapshotTable
+from tidemark.sinks.keyed_table import partitions, write_partitions
 from tidemark.streaming.jobs import CONTINUOUS
 
 METRIC_COLUMNS = ("delivered", "distinct_messages", "redelivered", "valid", "rejected", "late")
@@ -37,6 +37,25 @@ METRICS_TYPE = T.StructType([T.StructField("day", T.DateType())]
 CARRY_TYPE = T.StructType([T.StructField("max_offset", T.LongType()), T.StructField("max_ms", T.LongType())])
 
 
+def _publish(figures: DataFrame, path: str, version: int) -> None:
+    """Write the figures after batch `version` over those of two batches before."""
+    write_partitions(figures.withColumns({"version": F.lit(version), "turn": F.lit(version % 2)}), path, "turn")
+
+
+def _published(spark: SparkSession, path: str, schema: T.StructType, version: int | None = None) -> DataFrame:
+    """The figures after batch `version`, or the newest ones."""
+    if not partitions(spark, path):
+        return spark.createDataFrame([], schema)
+    figures = spark.read.parquet(path)
+    wanted = figures.agg(F.max("version")).first()[0] if version is None else version
+    return figures.filter(F.col("version") == wanted).select(*schema.fieldNames())
+
+
+def read_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """The daily metrics as last published."""
+    return _published(spark, path, METRICS_TYPE)
+
+
 def _add(previous: DataFrame, delta: DataFrame) -> DataFrame:
     """Sum two sets of daily metrics; redelivered is recomputed from the sums."""
     both = previous.select(*METRICS_TYPE.fieldNames()).unionByName(delta.select(*METRICS_TYPE.fieldNames()))
@@ -52,38 +71,38 @@ def _logged_messages(spark: SparkSession, log_root: str, last_batch: int) -> Dat
     return log.groupBy("msg_offset", "arrived_at", "reason", "timestamp_ms").agg(F.sum("copies").alias("copies"))
 
 
-def start_ingest_metrics_stream(source: DataFrame, metrics: SnapshotTable, carry: SnapshotTable, log_root: str,
-                                checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Publish the daily ingestion metrics of a topic stream to `metrics` after each micro-batch."""
+def start_ingest_metrics_stream(source: DataFrame, metrics: str, carry: str, log_root: str, checkpoint: str,
+                                trigger: dict | None = None) -> StreamingQuery:
+    """Publish the daily ingestion metrics of a topic stream to the folder `metrics` after each micro-batch.
+
+    `carry` is the folder of the carry table; `read_metrics` reads the result.
+    """
     spark = source.sparkSession
-    metrics.create_if_absent(METRICS_TYPE)
-    carry.create_if_absent(CARRY_TYPE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if metrics.has_version(version):
-            return
         part = f"{log_root}/batch_id={batch_id}"
         message_rows(batch).write.mode("overwrite").parquet(part)
         messages = spark.read.parquet(part)
         stats = messages.agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"),
                              F.max(F.when(F.col("reason").isNull(), F.col("timestamp_ms"))).alias("ms")).first()
-        before = carry.read_before(version).first()
+        carried = _published(spark, carry, CARRY_TYPE, version - 1)
+        previous = _published(spark, metrics, METRICS_TYPE, version - 1)
         if stats["lo"] is None:
-            carry.write(carry.read_before(version), version)
-            metrics.write(metrics.read_before(version), version)
+            _publish(carried, carry, version)
+            _publish(previous, metrics, version)
             return
+        before = carried.first()
         carried_offset = before["max_offset"] if before else None
         carried_ms = before["max_ms"] if before else None
         if carried_offset is None or stats["lo"] > carried_offset:
-            published = _add(metrics.read_before(version), daily_ingest_metrics(messages, floor_ms=carried_ms))
+            published = _add(previous, daily_ingest_metrics(messages, floor_ms=carried_ms))
         else:
             published = daily_ingest_metrics(_logged_messages(spark, log_root, batch_id))
         newest = [v for v in (carried_ms, stats["ms"]) if v is not None]
-        carry.write(spark.createDataFrame(
-            [(max(carried_offset or stats["hi"], stats["hi"]), max(newest) if newest else None)], CARRY_TYPE),
-            version)
-        metrics.write(published.select(*METRICS_TYPE.fieldNames()), version)
+        _publish(spark.createDataFrame(
+            [(max(carried_offset or stats["hi"], stats["hi"]), max(newest) if newest else None)], CARRY_TYPE), carry, version)
+        _publish(published.select(*METRICS_TYPE.fieldNames()), metrics, version)
 
     return (source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or CONTINUOUS)).start())
