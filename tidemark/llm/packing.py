@@ -103,6 +103,15 @@ def _words(text: str) -> list[str]:
     return text.split()
 
 
+def _check_tokenizer(tokenizer: str) -> None:
+    """Refuses a tokenizer whose ids depend on letter case or on the white space between words: words are looked up one by one."""
+    def ids(text: str) -> list[int]:
+        return load_tokenizer(tokenizer).encode(text, add_special_tokens=False).ids
+
+    if ids("Some  WORDS\n") != ids("some") + ids("words"):
+        raise ValueError("packing needs a tokenizer that ignores letter case and white space")
+
+
 def _id_type(tokenizer: str) -> np.dtype:
     return np.dtype("<u2" if load_tokenizer(tokenizer).get_vocab_size() <= 1 << 16 else "<u4")
 
@@ -175,8 +184,9 @@ def pack(docs: DataFrame, tokenizer: str, text_col: str = "text", id_col: str =
     sequence) and, if `with_ids`, the piece's `ids`.  `window` is a power of two.  A null
     or empty text is a document with only the end id.  Rows with a null or
     repeated id are packed like any other; other columns are ignored.  An empty
-    table gives no rows.
+    table gives no rows.  The tokenizer must ignore letter case and white space.
     """
+    _check_tokenizer(tokenizer)
     width = _id_type(tokenizer)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,13 @@
 """Replaces personal data by surrogates of the same kind.
 
-One pattern finds e-mail addresses, access tokens, IPv4 addresses, phone
-numbers, payment cards and names after a title, which are then replaced
-wherever the same document has them without one.  Every distinct entity of the
+One pattern finds e-mail addresses, access tokens and keys, IP addresses, phone
+numbers, bank accounts (IBAN), payment cards and names after a title, which are
+then replaced wherever the same document has them without one.  Every distinct entity of the
 corpus gets one surrogate, drawn from a keyed hash, so all its mentions stay
 the same in every document while the key is needed to repeat the mapping.
 Surrogates keep what readers and models rely on: digits and separators of a
-number, a card's check digit, a name's gender and script, and letter case.
+number, the check digits of cards and accounts, a phone number's country, a
+name's gender and script, and letter case.
 Everything runs in DataFrame functions.
 """
 
@@ -21,6 +22,7 @@ from tidemark.sinks.staging import stage
 
 FEMALE = "Mrs|Ms|Miss|Mme|Madame|Frau|Sra|Señora|г-жа|госпожа"
 MALE = "Mr|Monsieur|Herr|Herrn|Sr|Señor|г-н|господин"
+NEUTRAL = "Dr|Prof|Professor|Doctor|д-р|профессор"
 GIVEN = r"\p{Lu}[\p{L}'’-]{1,30}"
 #: A name without the ending of a possessive.
 NAME = r"\p{Lu}[\p{L}'’-]{0,29}\p{L}(?<!['’]s)"
@@ -41,6 +43,16 @@ TEN_DIGITS = r"\+[17][ .-]?(?:\(\d{3}\)[ .-]?|\d{3}[ .-]?)\d{3}[ .-]?\d{2}[ .-]?
 NATIONAL = (rf"(?<![\d.+/-])(?<!\d )(?!{DATE})(?:(?:1[ .-])?(?:\(\d{{3}}\)[ .-]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}"
             rf"|(?=\(?0(?:[ ()/.-]{{0,2}}\d){{8,11}}(?![ .-]?\d))(?:\(0\d{{1,4}}\)[ -]?|0\d{{1,4}}[ /.-])\d{{2,8}}(?:[ .-]\d{{2,5}}){{0,4}})(?![.-]?\d)")
 
+#: International dialling codes: one digit, the two-digit ones, and three digits for all others.
+DIALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: What a phone number may have or leave out before the digits that tell one line from another.
+PHONE_PREFIX = rf"^(?:{DIALLING_CODE}(?:[ .-]?\(0\))?|1(?=[ .-])|\(?0)"
+
+#: Keys of well-known services: the beginning that names the service, and what follows it.
+SERVICE_KEYS = {"(?:AKIA|ASIA)": "[0-9A-Z]{16}", "gh[oprsu]_": "[0-9A-Za-z]{36,}", "github_pat_": "[0-9A-Za-z_]{22,}", "glpat-": "[0-9A-Za-z_-]{20,}",
+                "xox[abeoprs]-": "[0-9A-Za-z-]{10,}", "AIza": "[0-9A-Za-z_-]{35}", "sk-": "[0-9A-Za-z_-]{20,}"}
+KEY_BEGINNING = "^(?:" + "|".join(SERVICE_KEYS) + ")"
+
 #: Digits of a payment card, the most usual first.
 CARD_SIZES = (16, 15, 14, 19, 18, 17, 13)
 #: How cards are written beside other numbers; without this, one number in ten of a table would pass for a card.
@@ -49,32 +61,47 @@ CARD_FORM = r"^[ -]?(?=[3-6]|2[2-7])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{
 #: One group for each kind, in this order; where several could match, the first does.
 PATTERNS = {
     "email": r"[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]*[\p{L}\p{N}])+",
-    "secret": r"(?=[0-9A-Fa-f]*[A-Fa-f])(?=[0-9A-Fa-f]*[0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])",
+    "key": "(?:" + "|".join(map("".join, SERVICE_KEYS.items())) + r")(?![\p{L}\p{N}])",
+    # hexadecimal sums that the text introduces as such are no secrets
+    "secret": r"(?<!(?i:commit|revision|sha1|sha256|md5|digest|checksum)[ :=]{1,2})(?=[0-9A-Fa-f]*[A-Fa-f])(?=[0-9A-Fa-f]*[0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])",
+    "ipv6": r"(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=[A-Fa-f:]*\d)(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![:\p{L}\p{N}])",
     "ip": rf"(?<![\d.]){IP}",
-    "phone": rf"(?<![\d+])(?:{TEN_DIGITS}|\+\d{{1,3}}[ .-]?(?:\(\d{{1,5}}\)[ .-]?)?\d{{2,5}}(?:[ .-]?(?!{NEXT})\d{{2,5}}){{1,4}}(?!\d)|{NATIONAL})",
+    "iban": r"[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![\p{L}\p{N}])",
+    "phone": rf"(?<![\d+])(?:{TEN_DIGITS}|(?=\+(?:[ ().-]{{0,3}}\d){{8}})\+\d{{1,3}}[ .-]?(?:\(\d{{1,5}}\)[ .-]?)?\d{{2,5}}(?:[ .-]?(?!{NEXT})\d{{2,5}}){{1,4}}(?!\d)|{NATIONAL})",
     # all digit groups in a row; `_cards` finds the cards among them
     "card": rf"(?=\d(?:[ -]?\d){{12}})\d++(?![\p{{L}}\p{{N}}])(?:[ -](?!{NEXT_BUT_CARD})\d++(?![\p{{L}}\p{{N}}]))*+",
     "female": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{FEMALE})\.? ){NAME}(?= \p{{Lu}}\p{{Ll}})",
     "male": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{MALE})\.? ){NAME}(?= \p{{Lu}}\p{{Ll}})",
-    "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? (?:{GIVEN} )?){NAME}",
+    "given": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{NEUTRAL})\.? ){NAME}(?= \p{{Lu}}\p{{Ll}})",
+    "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{FEMALE}|{MALE}|{NEUTRAL})\.? (?:{GIVEN} )?){NAME}",
 }
 
 #: Entities begin where a word could, which most places in a text rule out at once.
 PATTERN = r"(?<![\p{L}\p{N}])(?:" + "|".join(f"({p})" for p in PATTERNS.values()) + ")"
 
 #: A cheap test that every text with an entity passes.
-HINT = rf"[0-9@]|(?:{FEMALE}|{MALE})\.? \p{{Lu}}"
+HINT = rf"[0-9@]|(?:{FEMALE}|{MALE}|{NEUTRAL})\.? \p{{Lu}}"
 
 DIGITS = ("abcdef", "012345")
 LETTERS = ("0123456789abcdef", "bcdfghjklmnprstv")
-VOWELS = ("0123456789abcdef", "aeiouaeiouaeioua")
-CYRILLIC_LETTERS = ("0123456789abcdef", "бвгджзклмнпрстфх")
-CYRILLIC_VOWELS = ("0123456789abcdef", "аеиоуаеиоуаеиоуа")
+
+#: How names are made up in each script: consonants, vowels, and endings for women, men, people of unknown gender and surnames.
+SCRIPTS = {
+    "Cyrillic": ("бвгджзклмнпрстфх", "аеиоуаеиоуаеиоуа", {"female": "на", "male": "н", "given": "ли", "surname": "в"}),
+    "Greek": ("βγδζθκλμνξπρστφχ", "αειουαειουαειουα", {"female": "να", "male": "νος", "given": "λι", "surname": "κης"}),
+    "Latin": ("bcdfghjklmnprstv", "aeiouaeiouaeioua", {"female": "na", "male": "n", "given": "li", "surname": "ck"}),
+}
 
 
 def entity_value(kind: Column, mention: Column) -> Column:
-    """What all mentions of an entity share: digits of numbers, and lower-case letters of the others."""
-    return F.when(kind.isin("phone", "card"), F.regexp_replace(mention, r"\D", "")).otherwise(F.lower(mention))
+    """What all mentions of an entity share.
+
+    Digits of cards, digits of phone numbers without the country's code, keys
+    as they are, and the lower-case letters of the others.
+    """
+    number = F.when(kind == "phone", F.regexp_replace(mention, PHONE_PREFIX, "")).otherwise(mention)
+    return (F.when(kind.isin("phone", "card"), F.regexp_replace(number, r"\D", "")).when(kind == "key", mention)
+            .when(kind == "iban", F.replace(mention, F.lit(" "), F.lit(""))).otherwise(F.lower(mention)))
 
 
 def _spelled(letters: Column, vowels: Column, length: Column) -> Column:
@@ -84,42 +111,69 @@ def _spelled(letters: Column, vowels: Column, length: Column) -> Column:
     return F.initcap(F.array_join(syllables, ""))
 
 
+def _masked(text: Column, digits: Column, letters: Column) -> Column:
+    """Other digits and letters in the places of the old ones, in their case."""
+    def other(c: Column, i: Column) -> Column:
+        letter = F.substr(letters, i % 64 + 1, F.lit(1))
+        return (F.when(c.rlike(r"\p{N}"), F.substr(digits, i % 64 + 1, F.lit(1))).when(c.rlike(r"\p{Lu}"), F.upper(letter))
+                .when(c.rlike(r"\p{L}"), letter).otherwise(c))
+
+    return F.array_join(F.transform(F.split(text, ""), other), "")
+
+
+def account_remainder(account: Column) -> Column:
+    """The remainder by 97 of an IBAN without spaces, which is 1 if its check digits are right."""
+    turned = F.concat(F.substring(account, 5, 40), F.substring(account, 1, 4))
+    return F.aggregate(F.split(turned, ""), F.lit(0), lambda rest, c: F.when(
+        c.rlike("[A-Z]"), (rest * 100 + F.ascii(c) - 55) % 97).when(c == "", rest).otherwise((rest * 10 + F.ascii(c) - 48) % 97))
+
+
 def surrogate(kind: Column, value: Column, key: str, attempt: int = 0) -> Column:
-    """The entity's replacement, in the form of `entity_value`; another for each attempt."""
+    """The entity's replacement, in the form of `entity_value`; another for each attempt.
+
+    From the third attempt on numbers and short addresses grow, so that there is
+    always one left, however many the corpus has.
+    """
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, value, F.lit(str(attempt))), 256)
     site = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit("site"), F.substring_index(value, "@", -1)), 256)
     digits, letters = F.translate(digest, *DIGITS), F.translate(digest, *LETTERS)
-    size = F.length(value)
-    local = F.array_join(F.transform(F.split(F.substring_index(value, "@", 1), ""), lambda c, i: (
-        F.when(c.rlike(r"\p{N}"), F.substr(digits, i % 64 + 1, F.lit(1)))
-        .when(c.rlike(r"\p{L}"), F.substr(letters, i % 64 + 1, F.lit(1))).otherwise(c))), "")
+    size, more = F.length(value), max(0, attempt - 1)
+    local = F.concat(_masked(F.substring_index(value, "@", 1), digits, letters), F.substring(letters, 50, more))
     email = F.concat(local, F.lit("@"), F.substring(F.translate(site, *LETTERS), 1, 10), F.lit(".example.com"))
-    body = F.concat(F.substring(value, 1, 1), F.substr(digits, F.lit(1), size - 2))
+    number = F.concat(F.substring(value, 1, 1), F.substr(digits, F.lit(1), size - 1 + more))
+    body = F.substr(number, F.lit(1), F.length(number) - 1)
     check = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: d.cast("string")),
                      lambda d: F.call_function("luhn_check", F.concat(body, d)))
-    octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (
-        F.conv(F.substr(digest, 2 * i + 1, F.lit(2)), 16, 10).cast("int") % 223 + 1).cast("string"))
-    # a phone number keeps its first digits, which tell the country
-    phone = F.concat(F.substring(value, 1, 1), F.substr(digits, F.lit(1), size - 1))
-    cyrillic = value.rlike(r"\p{IsCyrillic}")
-    length = F.lit(3 + attempt)
-    name = F.when(cyrillic, _spelled(F.translate(digest, *CYRILLIC_LETTERS), F.translate(digest, *CYRILLIC_VOWELS), length)
-                  ).otherwise(_spelled(letters, F.translate(digest, *VOWELS), length))
-    end = {"female": ("на", "na"), "male": ("н", "n"), "surname": ("в", "ck")}
-    named = {k: F.concat(name, F.when(cyrillic, c).otherwise(latin)) for k, (c, latin) in end.items()}
+    octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (
+        F.conv(F.substr(digest, 2 * i + 1, F.lit(2)), 16, 10).cast("int") % 223 + 1).cast("string")), ".")
+    sixteen = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.substr(digest, 4 * i + 1, F.lit(4))), ":")
+    beginning = F.regexp_extract(value, KEY_BEGINNING, 0)
+    service_key = F.concat(beginning, _masked(F.regexp_replace(value, KEY_BEGINNING, ""), digits, letters), F.substring(digits, 50, more))
+    inner = F.concat(_masked(F.substring(value, 5, 40), digits, letters), F.substring(digits, 50, more))
+    country = F.substring(value, 1, 2)
+    account = F.concat(country, F.lpad((98 - account_remainder(F.concat(country, F.lit("00"), inner))).cast("string"), 2, "0"), inner)
+    name = None
+    for script, (consonants, vowels, endings) in SCRIPTS.items():
+        ending = F.get(F.filter(F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(e).alias("ending")) for k, e in endings.items()]),
+                                lambda e: e["kind"] == kind), F.lit(0))["ending"]
+        spelled = F.concat(_spelled(F.translate(digest, LETTERS[0], consonants), F.translate(digest, LETTERS[0], vowels), F.lit(3 + attempt)), ending)
+        of_script = value.rlike(rf"\p{{Is{script}}}") if script != "Latin" else F.lit(True)
+        name = F.when(of_script, spelled) if name is None else name.when(of_script, spelled)
     return (F.when(kind == "email", email).when(kind == "secret", F.substr(F.concat(digest, digest), F.lit(1), size))
-            .when(kind == "ip", F.array_join(octets, ".")).when(kind == "phone", phone)
-            .when(kind == "card", F.concat(body, F.get(check, F.lit(0))))
-            .when(kind == "female", named["female"]).when(kind == "male", named["male"]).otherwise(named["surname"]))
+            .when(kind == "ip", octets if attempt < 6 else sixteen).when(kind == "ipv6", sixteen).when(kind == "phone", number)
+            .when(kind == "card", F.concat(body, F.get(check, F.lit(0)))).when(kind == "key", service_key).when(kind == "iban", account)
+            .otherwise(name))
 
 
 def render(kind: Column, mention: Column, new: Column) -> Column:
-    """Writes a surrogate the way the mention was: digits into its separators, or its letter case."""
-    filled = F.aggregate(F.split(mention, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), lambda s, c: F.when(
-        c.rlike(r"\d"), F.struct(F.concat(s["out"], F.substr(new, s["at"], F.lit(1))).alias("out"), (s["at"] + 1).alias("at"))
-    ).otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["at"].alias("at"))), lambda s: s["out"])
+    """Writes a surrogate the way the mention was: into its separators and after its country's code, or in its letter case."""
+    prefix = F.when(kind == "phone", F.regexp_extract(mention, PHONE_PREFIX, 0)).otherwise("")
+    filled = F.aggregate(F.split(F.substr(mention, F.length(prefix) + 1), ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), lambda s, c: F.when(
+        c.rlike(r"[0-9A-Z]"), F.struct(F.concat(s["out"], F.substr(new, s["at"], F.lit(1))).alias("out"), (s["at"] + 1).alias("at"))
+    ).otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["at"].alias("at"))), lambda s: F.concat(s["out"], F.substr(new, s["at"])))
     shouted = (mention == F.upper(mention)) & (mention != F.lower(mention))
-    return F.when(kind.isin("phone", "card"), filled).when(shouted, F.upper(new)).otherwise(new)
+    return (F.when(kind.isin("phone", "card", "iban"), F.concat(prefix, filled)).when(kind == "key", new)
+            .when(shouted, F.upper(new)).otherwise(new))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -181,7 +235,7 @@ def _with_bare_names(pieces: Column) -> Column:
         return _let(pattern, lambda pattern: F.flatten(F.transform(pieces, lambda p: F.when(
             p["kind"].isNull(), split(p["text"], pattern)).otherwise(F.array(p)))))
 
-    named = F.array_distinct(F.filter(pieces, lambda p: p["kind"].isin("female", "male", "surname")))
+    named = F.array_distinct(F.filter(pieces, lambda p: p["kind"].isin("female", "male", "given", "surname")))
     return _let(named, lambda names: F.when(F.size(names) == 0, pieces).otherwise(cut(names)))
 
 
@@ -194,7 +248,9 @@ def text_pieces(text: Column) -> Column:
         pieces = F.transform(groups, lambda g: _piece(g["kind"], F.get(g["found"], i)))
         return _let(F.get(F.filter(pieces, lambda p: p["text"] != ""), F.lit(0)), lambda p: (
             F.when(p.isNull(), F.array_repeat(_piece(None, F.lit("")), 0))
-            .when(p["kind"] == "card", _cards(p["text"])).otherwise(F.array(p))))
+            .when(p["kind"] == "card", _cards(p["text"]))
+            .when((p["kind"] == "iban") & (account_remainder(F.replace(p["text"], F.lit(" "), F.lit(""))) != 1), F.array(_piece(None, p["text"])))
+            .otherwise(F.array(p))))
 
     pieces = _let(F.struct(F.split(text, PATTERN, -1).alias("between"), groups.alias("groups")), lambda found: F.flatten(F.transform(
         found["between"], lambda part, i: F.concat(F.array(_piece(None, part)), matched(found["groups"], i)))))
@@ -206,7 +262,8 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
     A surrogate that another entity has, or that is itself an entity of the
     corpus, is drawn again; of several that drew the same one the smallest
-    value keeps it.  Rounds go on until nobody is left, which takes one or two.
+    value keeps it.  Rounds go on until nobody is left, which takes one or two;
+    later surrogates grow, so it always ends.
     """
     spark = entities.sparkSession
     real = entities.select("kind", F.lower("value").alias("taken"))

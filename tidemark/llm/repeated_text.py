@@ -27,6 +27,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tidemark.llm.warc import open_folder
 from tidemark.llm.words import slices
@@ -216,11 +217,13 @@ def remove_repeated_text(docs: DataFrame, folder: str, text_col: str = "text", i
 
     A byte goes if a run of 50 bytes that covers it also starts in a document
     with a smaller id, as the texts were given.  `n_spans` counts the maximal
-    removed runs.  Null texts are empty.  A null id counts as larger than all
+    removed runs.  Ids are whole numbers.  Null texts are empty.  A null id counts as larger than all
     others, and documents with the same id leave each other alone.  Other
     columns are ignored; an empty table gives no rows.  Blocks are written to
     `folder`, which all executors share.
     """
+    if not isinstance(docs.schema[id_col].dataType, IntegralType):
+        raise ValueError(f"ids must be whole numbers, and {id_col} holds {docs.schema[id_col].dataType.simpleString()}")
     spark = docs.sparkSession
     # given as a number, partitions are not merged for being small: rows here stand for far larger files
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -173,9 +173,16 @@ def train(texts: list[str], toxic: list[int], passes: int = 5, steps_each: int =
 
     In the first two passes some windows of each text are held against its
     label; after that the window that scores highest, which is what scoring uses.
+    Without any words to learn from, every text with words scores the share of
+    toxic ones (0.5 if there are no texts at all).
     """
     random = np.random.default_rng(seed)
     split = [[_plain(w) for w in text.split()] for text in texts]
+    if not any(split):
+        share = (sum(toxic) + 1) / (len(toxic) + 2)
+        net = Network.fresh({}, seed)
+        net.slope, net.shift = 0.0, float(np.log(share / (1 - share)))
+        return net
     found = Counter(w for words in split for w in set(words))
     vocabulary = {w: i for i, (w, n) in enumerate(sorted(found.items(), key=lambda x: (-x[1], x[0]))[:VOCABULARY], 1) if n > 2}
     net = Network.fresh(vocabulary, seed)
@@ -304,6 +311,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", i
 
     `labels` has the ids and `toxic` (0 or 1).  Of each class the documents
     with the smallest hashed ids are taken; null ids and labels are left out.
+    Empty tables are allowed (see `train`).
     """
     known = labels.filter(~held_out(F.col(id_col)) & F.col("toxic").isNotNull()).select(
         F.col(id_col).alias("id"), "toxic").dropDuplicates(["id"])
