@@ -19,8 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from tokenizers import Tokenizer
 
-from tidemark.llm.vocabulary import WordCache, load_tokenizer, tokenizer_file
+from tidemark.llm.vocabulary import WordCache, is_plain, load_tokenizer, plain_word_tokenizer, tokenizer_file
 from tidemark.sinks.staging import stage
 
 WINDOW = 4096
@@ -59,14 +60,23 @@ def tokenize(docs: DataFrame, tokenizer: str, text_col: str = "text", id_col: st
             lambda word: np.array(encoder.encode(word, add_special_tokens=False).ids, width).tobytes(), lower=True, most=CACHED_WORDS))
         end = np.array([end_id], width).tobytes()
         border = encoder.encode(BORDER, add_special_tokens=False).ids
+        short_way = plain_word_tokenizer(encoder)
 
-        def encode_words(words: list[str]) -> list[bytes]:
-            if len(border) != 1 or any(BORDER in word for word in words):
-                return [cache.encode(word) for word in words]
+        def encode_together(encoder: Tokenizer, words: list[str]) -> list[bytes]:
             found = np.array(encoder.encode_batch_fast([f" {BORDER} ".join(words)], add_special_tokens=False)[0].ids, width)
             ends = [*np.flatnonzero(found == border[0]).tolist(), len(found)] if words else []
             return [found[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends[:-1])], ends, strict=False)]
 
+        def encode_words(words: list[str]) -> list[bytes]:
+            if len(border) != 1 or any(BORDER in word for word in words):
+                return [cache.encode(word) for word in words]
+            if not short_way:
+                return encode_together(encoder, words)
+            simple = [word for word in words if is_plain(word)]
+            others = [word for word in words if not is_plain(word)]
+            found = dict(zip(simple + others, encode_together(short_way, simple) + encode_together(encoder, others), strict=True))
+            return [found[word] for word in words]
+
         def close(texts: list[list[str]]) -> None:
             cache.learn(set().union(*texts), encode_words)
             for words in texts:

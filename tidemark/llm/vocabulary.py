@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Iterable
 
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 #: The characters that the tokenizers' patterns treat as white space.
 SPACE = "\x09-\x0d\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -38,6 +39,20 @@ def load_tokenizer(content: str) -> Tokenizer:
     return _loaded[key]
 
 
+def is_plain(word: str) -> bool:
+    """True for words of small Latin letters, which no tokenizer normalises or cuts before it merges bytes."""
+    return word.isalpha() and word.islower() and max(word) < "\u0180"
+
+
+def plain_word_tokenizer(full: Tokenizer) -> Tokenizer | None:
+    """The same model for plain words between spaces, without the steps they don't need; None if they turn out to need them."""
+    short = Tokenizer(full.model)
+    short.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+    probe = "a the thanheering \x01 straße éanque œuvre ñandú żółć unbekannteres"
+    same = short.encode(probe, add_special_tokens=False).ids == full.encode(probe, add_special_tokens=False).ids
+    return short if same else None
+
+
 class WordCache(dict):
     """Looks words up and encodes those it has not met; `known` holds entries that always stay.
 
