@@ -58,7 +58,7 @@ CARD_SIZES = (16, 15, 14, 19, 18, 17, 13)
 #: How cards are written beside other numbers; without this, one number in ten of a table would pass for a card.
 CARD_FORM = r"^[ -]?(?=[3-6]|2[2-7])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13})$"
 
-#: One group for each kind, in this order; where several could match, the first does.
+#: What entities of each kind look like; where several could match, the first does.
 PATTERNS = {
     "email": r"[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]*[\p{L}\p{N}])+",
     "key": "(?:" + "|".join(map("".join, SERVICE_KEYS.items())) + r")(?![\p{L}\p{N}])",
@@ -77,10 +77,13 @@ PATTERNS = {
 }
 
 #: Entities begin where a word could, which most places in a text rule out at once.
-PATTERN = r"(?<![\p{L}\p{N}])(?:" + "|".join(f"({p})" for p in PATTERNS.values()) + ")"
+NAMES = ("female", "male", "given", "surname")
+#: Only names have a group: what the others are shows in the mention itself.
+PATTERN = r"(?<![\p{L}\p{N}])(?:" + "|".join(f"({p})" if k in NAMES else p for k, p in PATTERNS.items()) + ")"
 
 #: A cheap test that every text with an entity passes.
-HINT = rf"[0-9@]|(?:{FEMALE}|{MALE}|{NEUTRAL})\.? \p{{Lu}}"
+TITLED = rf"(?:{FEMALE}|{MALE}|{NEUTRAL})\.? \p{{Lu}}"
+HINT = rf"[0-9@]|{TITLED}"
 
 DIGITS = ("abcdef", "012345")
 LETTERS = ("0123456789abcdef", "bcdfghjklmnprstv")
@@ -235,25 +238,34 @@ def _with_bare_names(pieces: Column) -> Column:
         return _let(pattern, lambda pattern: F.flatten(F.transform(pieces, lambda p: F.when(
             p["kind"].isNull(), split(p["text"], pattern)).otherwise(F.array(p)))))
 
-    named = F.array_distinct(F.filter(pieces, lambda p: p["kind"].isin("female", "male", "given", "surname")))
+    named = F.array_distinct(F.filter(pieces, lambda p: p["kind"].isin(*NAMES)))
     return _let(named, lambda names: F.when(F.size(names) == 0, pieces).otherwise(cut(names)))
 
 
+def _kind(mention: Column) -> Column:
+    """The kind of a mention that is no name."""
+    return (F.when(mention.contains("@"), "email").when(mention.rlike(KEY_BEGINNING), "key").when(mention.rlike("^[0-9A-Fa-f]{32,64}$"), "secret")
+            .when(mention.contains(":"), "ipv6").when(mention.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), "ip").when(mention.rlike("^[A-Z]"), "iban")
+            .when(mention.startswith("+") | (F.length(F.regexp_replace(mention, r"\D", "")) < min(CARD_SIZES)), "phone").otherwise("card"))
+
+
 def text_pieces(text: Column) -> Column:
     """The text in pieces (`kind`, `text`): mentions of entities, and what lies between them without a kind."""
-    groups = F.array(*(F.struct(F.lit(k).alias("kind"), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(g)).alias("found"))
-                       for g, k in enumerate(PATTERNS, 1)))
-
-    def matched(groups: Column, i: Column) -> Column:
-        pieces = F.transform(groups, lambda g: _piece(g["kind"], F.get(g["found"], i)))
-        return _let(F.get(F.filter(pieces, lambda p: p["text"] != ""), F.lit(0)), lambda p: (
-            F.when(p.isNull(), F.array_repeat(_piece(None, F.lit("")), 0))
+    titled = text.rlike(TITLED)
+    names = F.array(*(F.struct(F.lit(k).alias("kind"), F.when(titled, F.regexp_extract_all(text, F.lit(PATTERN), F.lit(g))).alias("found"))
+                      for g, k in enumerate(NAMES, 1)))
+
+    def matched(found: Column, i: Column) -> Column:
+        name = F.get(F.filter(found["names"], lambda n: F.get(n["found"], i) != ""), F.lit(0))["kind"]
+        return _let(F.get(found["all"], i), lambda mention: _let(_piece(F.coalesce(name, _kind(mention)), mention), lambda p: (
+            F.when(mention.isNull(), F.array_repeat(_piece(None, F.lit("")), 0))
             .when(p["kind"] == "card", _cards(p["text"]))
             .when((p["kind"] == "iban") & (account_remainder(F.replace(p["text"], F.lit(" "), F.lit(""))) != 1), F.array(_piece(None, p["text"])))
-            .otherwise(F.array(p))))
+            .otherwise(F.array(p)))))
 
-    pieces = _let(F.struct(F.split(text, PATTERN, -1).alias("between"), groups.alias("groups")), lambda found: F.flatten(F.transform(
-        found["between"], lambda part, i: F.concat(F.array(_piece(None, part)), matched(found["groups"], i)))))
+    found = F.struct(F.split(text, PATTERN, -1).alias("between"), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)).alias("all"), names.alias("names"))
+    pieces = _let(found, lambda found: F.flatten(F.transform(
+        found["between"], lambda part, i: F.concat(F.array(_piece(None, part)), matched(found, i)))))
     return _let(pieces, _with_bare_names)
 
 
