@@ -168,7 +168,7 @@ FROM decoded WHERE NOT is_malformed"""
 
 def dead_letter_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct messages per rejection reason, with valid ones grouped as 'valid'."""
-    routed = routed_messages(spark, folder)
+    routed = route(decode(tables.change_topic(spark, folder), keep=("msg_offset",))).select("msg_offset", "reason").distinct()
     return (routed.groupBy(F.coalesce("reason", F.lit("valid")).alias("reason"))
             .agg(F.count(F.lit(1)).alias("messages")))
 
@@ -250,7 +250,7 @@ def distinct_users_per_day(spark: SparkSession, folder: str, rsd: float = 0.01)
     `rsd`; sketches merge across tasks, so no user list is shuffled.
     """
     use_utc(spark)
-    valid = valid_events(spark, folder)
+    valid = valid_changes(tables.change_topic(spark, folder)).select("msg_offset", "op", "timestamp_ms", "user_id").distinct()
     day = utc_day(F.timestamp_millis("timestamp_ms"))
     return valid.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd).alias("users"))
@@ -282,7 +282,7 @@ FROM counts ORDER BY events DESC, user_id LIMIT 20"""
 def changes_per_day_by_op(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counts of valid creates, updates and deletes by event time, with distinct users."""
     use_utc(spark)
-    valid = valid_events(spark, folder)
+    valid = valid_changes(tables.change_topic(spark, folder)).select("msg_offset", "op", "timestamp_ms", "user_id").distinct()
     day = utc_day(F.timestamp_millis("timestamp_ms"))
     return valid.groupBy(day.alias("day"), "op").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users"))

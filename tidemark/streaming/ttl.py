@@ -70,9 +70,18 @@ class LatestWithTtl(StatefulProcessor):
         pass
 
 
+def newest_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each user's newest row of every Arrow batch; one row is enough to keep a user's state alive."""
+    for batch in batches:
+        yield batch.sort_values(["timestamp_ms", "msg_offset"]).drop_duplicates("user_id", keep="last")
+
+
 def latest_with_ttl(source: DataFrame, ttl_ms: int = DEFAULT_TTL_MS) -> DataFrame:
-    """Updating stream of each user's newest valid event, with state expiring after `ttl_ms` idle."""
-    changes = valid_changes(source).select(*_FIELDS)
+    """Updating stream of each user's newest valid event, with state expiring after `ttl_ms` idle.
+
+    Rows are reduced where they are read, so a user with very many events sends few to its state.
+    """
+    changes = valid_changes(source).select(*_FIELDS).mapInPandas(newest_of_batches, WINNER_TYPE)
     return changes.groupBy("user_id").transformWithStateInPandas(
         statefulProcessor=LatestWithTtl(ttl_ms), outputStructType=WINNER_TYPE, outputMode="Update",
         timeMode="ProcessingTime")
