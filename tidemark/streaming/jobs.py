@@ -34,6 +34,9 @@ BatchHook = Callable[[int, str], None]
 # Micro-batches whose changes wait for one merge; more make readers slower, fewer rewrite more.
 MERGE_EVERY = 100
 
+# Time for which the dead-letter stream remembers the messages it has written.
+REDELIVERY_BOUND = "1 day"
+
 # Name of the per-micro-batch ingestion counts in streaming progress reports.
 INGEST_METRICS = "ingest"
 
@@ -110,11 +113,15 @@ def start_dead_letter_stream(source: DataFrame, sink_folder: str, checkpoint: st
                              trigger: dict | None = None) -> StreamingQuery:
     """Append rejected messages to the dead-letter folder, with a checkpoint of its own.
 
-    The file sink commits each micro-batch exactly once.  A message that was
-    redelivered appears once per delivery; readers take distinct rows (see
-    `read_dead_letters`).
+    The file sink commits each micro-batch exactly once.  A message that is
+    redelivered within `REDELIVERY_BOUND` of being read is not written again.
+    The bound is measured by the query's own clock, so no message is ever too
+    late to be written.  Copies after a longer time are written; readers take
+    distinct rows (see `read_dead_letters`).
     """
-    return (rejected_messages(source, on_malformed).writeStream.format("parquet").option("path", sink_folder)
+    rejects = rejected_messages(source, on_malformed).withColumn("_read_at", F.current_timestamp())
+    once = rejects.withWatermark("_read_at", REDELIVERY_BOUND).dropDuplicatesWithinWatermark(["msg_offset"]).drop("_read_at")
+    return (once.writeStream.format("parquet").option("path", sink_folder)
             .option("checkpointLocation", checkpoint).outputMode("append").trigger(**(trigger or CONTINUOUS)).start())
 
 

@@ -16,6 +16,7 @@ from contextlib import contextmanager
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -49,6 +50,9 @@ class LatestWithTtl(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.winner = handle.getValueState("winner", WINNER_TYPE, self.ttl_ms)
 
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        self.winner.update(tuple(initialState.iloc[0][f] for f in _FIELDS))
+
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         best = self.winner.get() if self.winner.exists() else None
         stored = best
@@ -76,15 +80,23 @@ def newest_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield batch.sort_values(["timestamp_ms", "msg_offset"]).drop_duplicates("user_id", keep="last")
 
 
-def latest_with_ttl(source: DataFrame, ttl_ms: int = DEFAULT_TTL_MS) -> DataFrame:
+def winners_of_target(rows: DataFrame) -> DataFrame:
+    """Rows of the user target as winners to start from; any event as new as a stored row replaces it."""
+    values = {"msg_offset": F.lit(-1).cast("long"), "timestamp_ms": F.ceil(F.unix_micros("updated_at") / 1000).cast("long")}
+    return rows.select(*[values[f].alias(f) if f in values else F.col(f) for f in _FIELDS])
+
+
+def latest_with_ttl(source: DataFrame, ttl_ms: int = DEFAULT_TTL_MS, stored: DataFrame | None = None) -> DataFrame:
     """Updating stream of each user's newest valid event, with state expiring after `ttl_ms` idle.
 
     Rows are reduced where they are read, so a user with very many events sends few to its state.
+    A new query starts from the target rows `stored`, if given: it then passes on
+    only what replaces them.  A query that resumes from its checkpoint has its own state.
     """
     changes = valid_changes(source).select(*_FIELDS).mapInPandas(newest_of_batches, WINNER_TYPE)
     return changes.groupBy("user_id").transformWithStateInPandas(
         statefulProcessor=LatestWithTtl(ttl_ms), outputStructType=WINNER_TYPE, outputMode="Update",
-        timeMode="ProcessingTime")
+        timeMode="ProcessingTime", initialState=None if stored is None else winners_of_target(stored).groupBy("user_id"))
 
 
 @contextmanager
