@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.vocabulary import SPACE, WordCache, load_tokenizer, tokenizer_file
+from tidemark.sinks.staging import stage
 
 #: A word with the space before it, or white space up to the last character before a word.
 WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
-#: Entries of the broadcast table, a few MB at most.
-FREQUENT_WORDS = 65_536
+#: A word is frequent if it makes up at least one in so many of all words; so there can't be more of them than that.
+FREQUENT_WORDS = 262_144
 
 #: A task's summary of its words holds at most twice, and returns at most once, this many entries.
 SUMMARY_WORDS = 32_768
@@ -33,7 +34,7 @@ TOKEN_LIMIT = 512
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", size: int = FREQUENT_WORDS) -> list[str]:
-    """The words that occur most often in all texts, most frequent first.
+    """The words that make up at least one in `size` of all words in all texts, so `size` words at most.
 
     Every task reads all its texts and keeps a bounded summary: when it is
     full, the rarer half of its words goes.  Only the summaries are added up.
@@ -52,9 +53,9 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = FREQUENT
                                           "uses": pa.array([n for _, n in top], pa.int64())})
 
     counted = docs.select(text_col).mapInArrow(summaries, "word string, uses long")
-    top = (counted.groupBy("word").agg(F.sum("uses").alias("uses"))
-           .orderBy(F.desc("uses"), "word").limit(size))
-    return [row.word for row in top.collect()]
+    words = stage(docs.sparkSession, counted.groupBy("word").agg(F.sum("uses").alias("uses")), "word-uses")
+    every = words.agg(F.sum("uses")).first()[0] or 0
+    return [row.word for row in words.filter(F.col("uses") * size >= every).select("word").collect()]
 
 
 def token_counts(docs: DataFrame, tokenizer: str, text_col: str = "text", id_col: str = "doc_id",
