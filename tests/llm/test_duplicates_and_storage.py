@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 
 from tidemark.llm import repeated_text, sharding, simhash, warc
@@ -54,7 +55,8 @@ def test_tries_find_every_close_pair_in_large_groups_too(spark):
         assert Counter(Counter(r.component for r in named).values()) == want
 
 
-def test_repeated_passages_go_byte_by_byte(spark, odd_documents, no_documents):
+@pytest.mark.parametrize("common_blocks", [64, 0])
+def test_repeated_passages_go_byte_by_byte(spark, odd_documents, no_documents, common_blocks):
     pick = random.Random(5)
     text = lambda n: "".join(pick.choice("abcdé ") for _ in range(n))
     shared = [text(n) for n in (40, 49, 50, 51, 90, 400)]
@@ -62,7 +64,7 @@ def test_repeated_passages_go_byte_by_byte(spark, odd_documents, no_documents):
     made += [(200, "ab" * 300), (201, "ab" * 90 + "c"), (202, made[3][1])]
     docs = [(r.doc_id, r.text) for r in odd_documents.filter("doc_id <> 6").collect()] + made
     got = {r.doc_id: r for r in repeated_text.remove_repeated_text(
-        spark.createDataFrame(docs, "doc_id long, text string"), run_folder(spark, "passages")).collect()}
+        spark.createDataFrame(docs, "doc_id long, text string"), run_folder(spark, "passages"), common_blocks=common_blocks).collect()}
     seen = set()
     for doc_id, value in sorted(docs):
         content = (value or "").encode()

@@ -7,6 +7,8 @@ hash of its parts, so equal runs of different documents meet in one bucket:
 1. Blocks tell the buckets which minimizers they have, and learn which of them
    another document has too.
 2. The strings around those are sent to their buckets, each once for a block.
+   Where very many blocks have a minimizer, the bytes before or after it choose
+   the bucket too, so that no bucket has to take all of its strings.
 3. A bucket builds the positional Burrows-Wheeler transform of all its strings
    column by column: each round puts one more symbol in front of every string
    and updates the transform and the common prefixes.  Strings are aligned by
@@ -41,13 +43,18 @@ PARTS = MATCH - PART + 1
 LONGEST = MATCH + PARTS - 1
 
 BLOCK_BYTES = 4 << 20
-#: Buckets for each shuffle partition.
+#: Buckets for each shuffle partition at least, and blocks for each bucket at most.
 BUCKETS_EACH = 4
+BLOCKS_EACH = 4
+#: Runs that start before this column all have the same KNOWN bytes around their minimizer, and so have the others.
+HALF = PARTS // 2
+KNOWN = MATCH - HALF
 #: Strings of a bucket whose transform is built at once, about; small ones stay in the processor's cache.
 TRANSFORM_STRINGS = 16_000
 
 NO_ID = np.iinfo(np.int64).max
 _BYTES = np.random.default_rng(11).integers(1 << 63, size=256, dtype=np.uint64)
+_PLACES = np.random.default_rng(12).integers(1 << 63, size=KNOWN, dtype=np.uint64) | np.uint64(1)
 _STEPS = {s: np.uint64(x) for s, x in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F), (4, 0x165667B19E3779F9), (8, 0xD6E8FEB86659FD93))}
 
 
@@ -90,6 +97,34 @@ def runs_by_minimizer(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     return starts, count, (PARTS - 1 - (place - starts)).astype(np.uint8), minimizer
 
 
+def bucketed(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Keys with the bucket in the upper half, so that a bucket's minimizers lie together."""
+    mixed = hashes * _STEPS[4]
+    mixed ^= mixed >> np.uint64(31)
+    return (mixed >> np.uint64(33)) % np.uint64(buckets) << np.uint64(32) | mixed & np.uint64(0xFFFFFFFF)
+
+
+def split_by_side(starts: np.ndarray, counts: np.ndarray, columns: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cuts the chosen groups of runs before column HALF: which group each piece is from, its start, number and column."""
+    across = np.flatnonzero(chosen & (columns < HALF) & (columns + counts > HALF))
+    group = np.concatenate([np.arange(len(starts)), across])
+    ahead = HALF - columns[across].astype(np.int64)
+    starts, columns = np.concatenate([starts, starts[across] + ahead]), np.concatenate([columns, np.full(len(across), HALF, np.uint8)])
+    counts = np.concatenate([counts, counts[across] - ahead])
+    counts[across] = ahead
+    return group, starts, counts, columns
+
+
+def hash_known(data: np.ndarray, starts: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Hashes of the KNOWN bytes that all runs on the same side of a minimizer share."""
+    columns = columns.astype(np.int64)
+    known = starts - columns + np.where(columns < HALF, HALF - 1, PARTS - 1)
+    out = np.zeros(len(starts), np.uint64)
+    for place, factor in enumerate(_PLACES):
+        out += _BYTES[data[known + place]] * factor
+    return out ^ out >> np.uint64(32)
+
+
 class Block:
     """A block's ids, text bytes and offsets, with its runs of equal minimizer."""
 
@@ -112,11 +147,7 @@ class Block:
             at += len(data)
         self.starts, self.counts, self.columns, hashes = (np.concatenate(v) for v in zip(*found, strict=True))
         self.text = np.searchsorted(self.offsets, self.starts, "right") - 1
-        mixed = hashes * _STEPS[4]
-        mixed ^= mixed >> np.uint64(31)
-        # the bucket in the upper half, so that a bucket's minimizers lie together
-        key = (mixed >> np.uint64(33)) % np.uint64(buckets) << np.uint64(32) | mixed & np.uint64(0xFFFFFFFF)
-        self.minimizers, self.minimizer = np.unique(key, return_inverse=True)
+        self.minimizers, self.minimizer = np.unique(bucketed(hashes, buckets), return_inverse=True)
         self.bucket = (self.minimizers >> np.uint64(32)).astype(np.int64)
 
     def in_several_texts(self) -> np.ndarray:
@@ -212,7 +243,7 @@ def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows[first], inverse
 
 
-def remove_repeated_text(docs: DataFrame, folder: str, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+def remove_repeated_text(docs: DataFrame, folder: str, text_col: str = "text", id_col: str = "doc_id", common_blocks: int = 64) -> DataFrame:
     """Per document: id, `n_bytes`, `n_removed`, `n_spans`, `kept_sha256` and `kept`, the bytes that stay.
 
     A byte goes if a run of 50 bytes that covers it also starts in a document
@@ -220,15 +251,17 @@ def remove_repeated_text(docs: DataFrame, folder: str, text_col: str = "text", i
     removed runs.  Ids are whole numbers.  Null texts are empty.  A null id counts as larger than all
     others, and documents with the same id leave each other alone.  Other
     columns are ignored; an empty table gives no rows.  Blocks are written to
-    `folder`, which all executors share.
+    `folder`, which all executors share.  Strings around a minimizer that more
+    than `common_blocks` blocks have are dealt to several buckets, with the same result.
     """
     if not isinstance(docs.schema[id_col].dataType, IntegralType):
         raise ValueError(f"ids must be whole numbers, and {id_col} holds {docs.schema[id_col].dataType.simpleString()}")
     spark = docs.sparkSession
+    blocks = write_blocks(docs, folder, text_col, id_col)
     # given as a number, partitions are not merged for being small: rows here stand for far larger files
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(partitions, -(-blocks.count() // (BLOCKS_EACH * BUCKETS_EACH)))
     buckets = BUCKETS_EACH * partitions
-    blocks = write_blocks(docs, folder, text_col, id_col)
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,31 +276,35 @@ def remove_repeated_text(docs: DataFrame, folder: str, text_col: str = "text", i
                 yield _batch(rows or [(hash(path) % buckets, path, b"", b"")], ["bucket", "block", "minimizers", "several"])
 
     def compare(table: pa.Table) -> pa.Table:
-        """Which of each block's minimizers occur in two documents or more."""
+        """Which of each block's minimizers occur in two documents or more, and which in very many blocks."""
         values = [np.frombuffer(x, "<u4") for x in table["minimizers"].to_pylist()]
         known = [np.unpackbits(np.frombuffer(x, np.uint8), count=len(v)) for x, v in zip(table["several"].to_pylist(), values, strict=True)]
         _, inverse, uses = np.unique(np.concatenate(values), return_inverse=True, return_counts=True)
         shared = (uses[inverse] > 1) | (np.concatenate(known) > 0)
-        parts = np.split(shared, np.cumsum([len(v) for v in values])[:-1])
-        return pa.table({"block": table["block"], "bucket": table["bucket"], "bits": [np.packbits(p).tobytes() for p in parts]})
+        ends = np.cumsum([len(v) for v in values])[:-1]
+        bits, common = ([np.packbits(p).tobytes() for p in np.split(x, ends)] for x in (shared, uses[inverse] > common_blocks))
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "bits": bits, "common": common})
 
     def send(table: pa.Table) -> pa.Table:
         """The strings around shared minimizers; their places go to a file beside the block."""
         path = table["block"][0].as_py()
         block = Block(path, folder)
         block.find_runs(buckets)
-        shared = _by_bucket(table, block.bucket)
-        runs = np.flatnonzero(shared[block.minimizer])
-        lengths = block.counts[runs] + MATCH - 1
+        runs = np.flatnonzero(_by_bucket(table, block.bucket)[block.minimizer])
+        common = _by_bucket(table, block.bucket, "common")[block.minimizer[runs]]
+        group, starts, counts, columns = split_by_side(block.starts[runs], block.counts[runs], block.columns[runs], common)
+        runs, common = runs[group], common[group]
+        key = block.minimizers[block.minimizer[runs]]
+        key[common] = bucketed(hash_known(block.data, starts[common], columns[common]), buckets)
         # a row starts with its bucket and the first byte of its minimizer, so that those to compare lie together; then comes its column
-        place = (block.minimizers[block.minimizer[runs]] >> np.uint64(24)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, 3:]
-        rows, string = _distinct(np.concatenate([place, block.columns[runs, None], _rows(block.data, block.starts[runs], lengths)], axis=1))
+        place = (key >> np.uint64(24)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, 3:]
+        rows, string = _distinct(np.concatenate([place, columns[:, None], _rows(block.data, starts, counts + MATCH - 1)], axis=1))
         lowest = np.full(len(rows), NO_ID)
         np.minimum.at(lowest, string, block.ids[block.text[runs]])
         bucket = np.ascontiguousarray(rows[:, :4]).view(">u4").ravel().astype(np.int64)
         fs, _ = open_folder(folder)
         with fs.open_output_stream(attempt := f"{path}-{uuid.uuid4().hex}") as out:
-            np.savez(out, starts=block.starts[runs], string=string, counts=rows[:, -1] - MATCH + 1, bucket=bucket,
+            np.savez(out, starts=starts, string=string, counts=rows[:, -1] - MATCH + 1, bucket=bucket,
                      first=block.ids[block.text[runs]] == lowest[string])
         fs.move(attempt, f"{path}-runs")
         packer, out = zstandard.ZstdCompressor(level=1), []
@@ -337,7 +374,7 @@ def remove_repeated_text(docs: DataFrame, folder: str, text_col: str = "text", i
                              ("kept_sha256", pa.string()), ("kept", pa.binary())])
     bits = "block string, bucket long, bits binary"
     told = blocks.repartition(partitions, "block").mapInArrow(tell, "bucket long, block string, minimizers binary, several binary")
-    sent = (told.repartition(partitions, "bucket").groupBy("bucket").applyInArrow(compare, bits)
+    sent = (told.repartition(partitions, "bucket").groupBy("bucket").applyInArrow(compare, f"{bits}, common binary")
             .repartition(partitions, "block").groupBy("block").applyInArrow(send, "bucket long, block string, strings long, content binary"))
     settled = sent.repartition(partitions, "bucket").groupBy("bucket").applyInArrow(settle, bits)
     return (settled.repartition(partitions, "block").groupBy("block").applyInArrow(
@@ -348,10 +385,10 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=names)
 
 
-def _by_bucket(table: pa.Table, bucket: np.ndarray) -> np.ndarray:
+def _by_bucket(table: pa.Table, bucket: np.ndarray, column: str = "bits") -> np.ndarray:
     """Bits from all buckets, put in the order of `bucket`, which is sorted."""
     out = np.zeros(len(bucket), bool)
-    for k, bits in zip(table["bucket"].to_pylist(), table["bits"].to_pylist(), strict=True):
+    for k, bits in zip(table["bucket"].to_pylist(), table[column].to_pylist(), strict=True):
         a, b = np.searchsorted(bucket, [k, k + 1])
         out[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
     return out
