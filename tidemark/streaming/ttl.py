@@ -1,7 +1,9 @@
 """Keep-latest with per-user state that expires after a period of inactivity.
 
 State is one value per user (the current winner) with a time-to-live in
-processing time.  Once a user's state has expired, the next event for that
+processing time.  Users are dealt to groups by a hash, and each group keeps a
+map of its users, so that Python is called once for a group and not once for
+a user.  Once a user's state has expired, the next event for that
 user is treated as new, so a stale event can then win: pair this operator
 with the version-guarded target upsert, which still holds the user's
 version, and never purge tombstones from the target.
@@ -15,7 +17,7 @@ from contextlib import contextmanager
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -35,6 +37,11 @@ WINNER_TYPE = T.StructType([
     T.StructField("is_deleted", T.BooleanType()),
 ])
 _FIELDS = WINNER_TYPE.fieldNames()
+_USER, _OFFSET, _TIME = (_FIELDS.index(f) for f in ("user_id", "msg_offset", "timestamp_ms"))
+
+# Groups that share out the users.  A stored checkpoint is bound to this number.
+USER_GROUPS = 4096
+_GROUP = "_group"
 
 # The processor runs in Python workers on the executors; shipping this module
 # by value means the workers need no installed copy of the package.
@@ -48,36 +55,51 @@ class LatestWithTtl(StatefulProcessor):
         self.ttl_ms = ttl_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.winner = handle.getValueState("winner", WINNER_TYPE, self.ttl_ms)
+        self.winners = handle.getMapState("winners", "user_id long", WINNER_TYPE, self.ttl_ms)
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        self.winner.update(tuple(initialState.iloc[0][f] for f in _FIELDS))
+        for row in _winners(newest_by_user(initialState)):
+            self.winners.updateValue((row[_USER],), row)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        best = self.winner.get() if self.winner.exists() else None
-        stored = best
+        newest = None
         for pdf in rows:
-            if pdf.empty:
-                continue
-            top = pdf.sort_values(["timestamp_ms", "msg_offset"]).iloc[-1]
-            candidate = tuple(top[f] for f in _FIELDS)
-            if best is None or (candidate[2], candidate[1]) > (best[2], best[1]):
-                best = candidate
-        if best is None:
+            newest = newest_by_user(pdf if newest is None else pd.concat([newest, pdf]))
+        if newest is None or newest.empty:
             return
-        # any event keeps the state alive, a stale one too
-        self.winner.update(tuple(best))
-        if best != stored:
-            yield pd.DataFrame([dict(zip(_FIELDS, best))])
+        any_stored, replaced = self.winners.exists(), []
+        for row in _winners(newest):
+            stored = self.winners.getValue((row[_USER],)) if any_stored else None
+            if stored is None or (row[_TIME], row[_OFFSET]) > (stored[_TIME], stored[_OFFSET]):
+                stored = row
+                replaced.append(row)
+            # any event keeps the state alive, a stale one too
+            self.winners.updateValue((row[_USER],), tuple(stored))
+        if replaced:
+            yield pd.DataFrame(replaced, columns=_FIELDS)
 
     def close(self) -> None:
         pass
 
 
+def newest_by_user(rows: pd.DataFrame) -> pd.DataFrame:
+    """Each user's newest row, by event time, then offset."""
+    return rows.sort_values(["timestamp_ms", "msg_offset"]).drop_duplicates("user_id", keep="last")
+
+
 def newest_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each user's newest row of every Arrow batch; one row is enough to keep a user's state alive."""
     for batch in batches:
-        yield batch.sort_values(["timestamp_ms", "msg_offset"]).drop_duplicates("user_id", keep="last")
+        yield newest_by_user(batch)
+
+
+def _winners(rows: pd.DataFrame) -> Iterator[tuple]:
+    """Rows as tuples of plain Python values, in the order of `WINNER_TYPE`."""
+    return zip(*[rows[f].tolist() for f in _FIELDS])
+
+
+def _grouped(rows: DataFrame) -> GroupedData:
+    return rows.withColumn(_GROUP, F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS))).groupBy(_GROUP)
 
 
 def winners_of_target(rows: DataFrame) -> DataFrame:
@@ -94,9 +116,9 @@ def latest_with_ttl(source: DataFrame, ttl_ms: int = DEFAULT_TTL_MS, stored: Dat
     only what replaces them.  A query that resumes from its checkpoint has its own state.
     """
     changes = valid_changes(source).select(*_FIELDS).mapInPandas(newest_of_batches, WINNER_TYPE)
-    return changes.groupBy("user_id").transformWithStateInPandas(
+    return _grouped(changes).transformWithStateInPandas(
         statefulProcessor=LatestWithTtl(ttl_ms), outputStructType=WINNER_TYPE, outputMode="Update",
-        timeMode="ProcessingTime", initialState=None if stored is None else winners_of_target(stored).groupBy("user_id"))
+        timeMode="ProcessingTime", initialState=None if stored is None else _grouped(winners_of_target(stored)))
 
 
 @contextmanager
