@@ -7,10 +7,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tidemark.llm.packing import B, K1, LexicalIndex, cut_points, pack
+from tidemark.llm.packing import B, K1, LexicalIndex, _loosened, cut_points, pack
 from tidemark.llm.token_counts import token_counts
 from tidemark.llm.vocabulary import tokenizer_file
 
@@ -52,6 +53,11 @@ def test_every_id_lies_in_one_piece(spark, odd_documents, no_documents, shard_to
     assert pack(no_documents, name).count() == 0
 
 
+def test_letter_case_and_end_marks_make_no_other_words():
+    texts = ["The end, THE END.", "it's a-b Café; 1.5, x?!", "", None]
+    assert _loosened(pa.array(texts)).to_pylist() == ["the end , the end .", "it's a-b café ; 1.5, x ?!", "", None]
+
+
 def test_cut_points():
     assert cut_points(0) == [] and cut_points(10, 8) == [8, 10] and cut_points(7, 8) == [4, 6, 7]
 

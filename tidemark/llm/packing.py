@@ -10,18 +10,20 @@ is cut there and opens the next window, so sequences hold no padding.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
-from tidemark.llm.vocabulary import WordCache, is_plain, load_tokenizer, plain_word_tokenizer, tokenizer_file
+from tidemark.llm.vocabulary import CLOSING_MARKS, WordCache, is_plain, load_tokenizer, plain_word_tokenizer, tokenizer_file
 from tidemark.sinks.staging import stage
 
 WINDOW = 4096
@@ -36,10 +38,12 @@ PIECE = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "off
 
 #: A worker's cache starts anew beyond this many words.
 CACHED_WORDS = 1_000_000
-#: Characters of text whose new words are encoded together, about.
-LEARNT_TOGETHER = 1 << 20
+#: Bytes of text whose words are looked up together, about.
+LEARNT_TOGETHER = 1 << 22
 #: A control character that is a token of its own between spaces.
 BORDER = "\x01"
+#: Marks that end a Latin word, which are tokens of their own.
+MARKS_AFTER_WORD = rf"([a-zÀ-ÖØ-öø-ÿ])([{re.escape(CLOSING_MARKS)}]+)(\s|$)"
 
 _caches: dict[int, WordCache] = {}
 
@@ -73,44 +77,48 @@ def tokenize(docs: DataFrame, tokenizer: str, text_col: str = "text", id_col: st
             if not short_way:
                 return encode_together(encoder, words)
             simple = [word for word in words if is_plain(word)]
-            others = [word for word in words if not is_plain(word)]
+            others = list(set(words).difference(simple))
             found = dict(zip(simple + others, encode_together(short_way, simple) + encode_together(encoder, others), strict=True))
             return [found[word] for word in words]
 
-        def close(texts: list[list[str]]) -> None:
-            cache.learn(set().union(*texts), encode_words)
-            for words in texts:
-                found = b"".join(map(cache.__getitem__, words)) + end
-                numbers = np.frombuffer(found, width)
-                ids.append(found)
-                sizes.append(len(numbers))
-                signatures.append(int((numbers * np.uint32(2654435769)).min()))
+        def encode_texts(texts: pa.Array) -> list[pa.Array]:
+            """Ids, their number and the signature of each text: every different word is looked up once."""
+            words = pc.ascii_split_whitespace(_loosened(texts))
+            coded = words.flatten().dictionary_encode()
+            different = coded.dictionary.to_pylist()
+            cache.learn(set(different), encode_words)
+            found = [*map(cache.__getitem__, different), end]
+            lengths = np.array([len(x) for x in found]) // width.itemsize
+            begins = np.cumsum(lengths) - lengths
+            n_words = words.value_lengths().to_numpy()
+            # the end id is one more word after each text's last
+            order = np.insert(coded.indices.to_numpy(), np.cumsum(n_words), len(different))
+            taken = lengths[order]
+            ends = np.cumsum(taken)
+            numbers = np.frombuffer(b"".join(found), width)[np.arange(ends[-1]) + np.repeat(begins[order] - ends + taken, taken)]
+            borders = np.concatenate([[0], ends[np.cumsum(n_words + 1) - 1]])
+            signatures = np.minimum.reduceat(numbers * np.uint32(2654435769), borders[:-1])
+            ids = pa.Array.from_buffers(pa.binary(), len(texts), [
+                None, pa.py_buffer((borders * width.itemsize).astype(np.int32)), pa.py_buffer(numbers)])
+            return [ids, pa.array(np.diff(borders), pa.int64()), pa.array(signatures.astype(np.int64))]
 
         for batch in batches:
-            ids, sizes, signatures = [], [], []
-            held, size = [], 0
-            for value in batch.column(1):
-                text = value.as_py() or ""
-                held.append(_words(text))
-                size += len(text)
-                if size >= LEARNT_TOGETHER:
-                    close(held)
-                    held, size = [], 0
-            close(held)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(signatures, pa.int64())], names=["id", "ids", "n_ids", "signature"])
+            texts = batch.column(1).fill_null("")
+            parts = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // LEARNT_TOGETHER
+            cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(texts)]
+            for begin, stop in zip(cuts, cuts[1:], strict=False):
+                if begin < stop:
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[begin:stop], *encode_texts(texts[begin:stop])],
+                                                     names=["id", "ids", "n_ids", "signature"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), text_col)
             .mapInArrow(encode_all, f"id {kind}, ids binary, n_ids long, signature long"))
 
 
-def _words(text: str) -> list[str]:
-    """Words between white space as the tokenizer knows it: Python also splits at four control characters."""
-    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-        return [text]
-    return text.split()
+def _loosened(texts: pa.Array) -> pa.Array:
+    """Texts in small letters with white space before the marks that end a word: the same ids from far fewer different words."""
+    return pc.replace_substring_regex(pc.ascii_lower(texts), MARKS_AFTER_WORD, r"\1 \2\3")
 
 
 def _check_tokenizer(tokenizer: str) -> None:

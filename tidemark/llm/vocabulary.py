@@ -91,8 +91,10 @@ class WordCache(dict):
 
     def learn(self, words: set[str], encode_all: Callable[[list[str]], Iterable]) -> None:
         """Encodes together what is new among `words`, which costs less than one by one."""
-        new = {part for word in words.difference(self) for part in self._parts(word)}
-        new = list({part for word in new for part in self._parts(word)}.difference(self))
+        new = words.difference(self)
+        whole = {word for word in new if word.isalpha() and word.islower()}  # these have no other parts
+        parts = {part for word in new - whole for part in self._parts(word)}
+        new = list(whole.union(*map(self._parts, parts)).difference(self))
         if len(self) + len(new) >= len(self.known) + self.most:
             self.clear()
             self.update(self.known)
