@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import os
+import pickle
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
-from tidemark.llm.packing import B, K1, LexicalIndex, _loosened, cut_points, pack
+from tidemark.llm.packing import B, COMMON_TERM, K1, LexicalIndex, _loosened, _word_cache, cut_points, pack
 from tidemark.llm.token_counts import token_counts
-from tidemark.llm.vocabulary import tokenizer_file
+from tidemark.llm.vocabulary import WordCache, tokenizer_file
 
 TEXTS = ["The quick, brown fox. It's there!  Two  spaces\n\nand lines\n ", "a<|endoftext|>b  <|endoftext|> c", "ÄÖ É. Straße; ΣΑΣ, x\x1cy",
          "1234 5th 'tis we'll... !? end.", "漢字かな。 mixed", "  odd spaces　here"]
@@ -58,6 +60,28 @@ def test_letter_case_and_end_marks_make_no_other_words():
     assert _loosened(pa.array(texts)).to_pylist() == ["the end , the end .", "it's a-b café ; 1.5, x ?!", "", None]
 
 
+def test_words_are_encoded_once():
+    asked = []
+
+    def encode_all(words):
+        asked.extend(words)
+        return [word.encode() for word in words]
+
+    cache = WordCache(str.encode)
+    assert cache.look_up(["the", "fox", "the"], encode_all) == [b"the", b"fox", b"the"]
+    assert cache.look_up(["fox", "end."], encode_all) == [b"fox", b"end."]
+    assert cache.look_up([], encode_all) == [] and sorted(asked) == [".", "end", "fox", "the"]
+
+
+def test_tasks_share_their_workers_cache():
+    name = tokenizer_file("word_bpe_49k.json")
+
+    def task():
+        return _word_cache(name)
+
+    assert pickle.loads(cloudpickle.dumps(task))() is _word_cache(name)
+
+
 def test_cut_points():
     assert cut_points(0) == [] and cut_points(10, 8) == [8, 10] and cut_points(7, 8) == [4, 6, 7]
 
@@ -79,6 +103,21 @@ def test_neighbours_are_ranked_by_all_terms():
         assert index.neighbours(documents[i], np.arange(40) == i).tolist() == want
 
 
+def test_common_terms_weigh_the_same_in_rows():
+    pick = np.random.default_rng(2)
+    documents = [np.minimum(pick.zipf(1.3, 100), 5000).astype("<u2") for _ in range(200)]
+    index = LexicalIndex(documents)
+    assert 0 < len(index.rows) < len(np.unique(index.starts)) - 1
+    assert len(index.rows) * len(documents) < COMMON_TERM * len(index.docs)
+    for document in documents[:20]:
+        scores = np.zeros(len(documents), np.float32)
+        for term in np.unique(document):
+            places = slice(*index.starts[term:term + 2])
+            scores[index.docs[places]] += index.weights[places]
+        want = np.argsort(-scores, kind="stable")[:np.count_nonzero(scores)]
+        assert index.neighbours(document, np.zeros(len(documents), bool)).tolist() == want.tolist()
+
+
 def test_related_documents_reach_the_same_task(spark):
     # eight groups of documents, each with words of its own
     words = ["red green blue", "house door roof", "river lake sea", "bread milk salt", "horse dog cat", "king queen war", "gold iron stone", "song dance play"]

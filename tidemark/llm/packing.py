@@ -34,6 +34,9 @@ SHARD_TOKENS = 2_000_000
 
 K1, B = 1.2, 0.75
 
+#: A term that more than one in this many documents of a shard have is weighted for all of them in one row.
+COMMON_TERM = 8
+
 PIECE = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
 
 #: A worker's cache starts anew beyond this many words.
@@ -60,8 +63,7 @@ def tokenize(docs: DataFrame, tokenizer: str, text_col: str = "text", id_col: st
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_tokenizer(shared.value)
-        cache = _caches.setdefault(hash(shared.value), WordCache(
-            lambda word: np.array(encoder.encode(word, add_special_tokens=False).ids, width).tobytes(), lower=True, most=CACHED_WORDS))
+        cache = _word_cache(shared.value)
         end = np.array([end_id], width).tobytes()
         border = encoder.encode(BORDER, add_special_tokens=False).ids
         short_way = plain_word_tokenizer(encoder)
@@ -85,22 +87,17 @@ def tokenize(docs: DataFrame, tokenizer: str, text_col: str = "text", id_col: st
             """Ids, their number and the signature of each text: every different word is looked up once."""
             words = pc.ascii_split_whitespace(_loosened(texts))
             coded = words.flatten().dictionary_encode()
-            different = coded.dictionary.to_pylist()
-            cache.learn(set(different), encode_words)
-            found = [*map(cache.__getitem__, different), end]
-            lengths = np.array([len(x) for x in found]) // width.itemsize
-            begins = np.cumsum(lengths) - lengths
-            n_words = words.value_lengths().to_numpy()
+            different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+            found = pa.array([*cache.look_up(different, encode_words), end], pa.binary())
+            lasts = np.cumsum(words.value_lengths().to_numpy())
             # the end id is one more word after each text's last
-            order = np.insert(coded.indices.to_numpy(), np.cumsum(n_words), len(different))
-            taken = lengths[order]
-            ends = np.cumsum(taken)
-            numbers = np.frombuffer(b"".join(found), width)[np.arange(ends[-1]) + np.repeat(begins[order] - ends + taken, taken)]
-            borders = np.concatenate([[0], ends[np.cumsum(n_words + 1) - 1]])
-            signatures = np.minimum.reduceat(numbers * np.uint32(2654435769), borders[:-1])
-            ids = pa.Array.from_buffers(pa.binary(), len(texts), [
-                None, pa.py_buffer((borders * width.itemsize).astype(np.int32)), pa.py_buffer(numbers)])
-            return [ids, pa.array(np.diff(borders), pa.int64()), pa.array(signatures.astype(np.int64))]
+            taken = found.take(pa.array(np.insert(coded.indices.to_numpy(), lasts, len(found) - 1)))
+            _, ends, numbers = taken.buffers()
+            borders = np.concatenate([[0], np.frombuffer(ends, np.int32)[lasts + np.arange(1, len(texts) + 1)]]).astype(np.int32)
+            hashes = np.frombuffer(numbers, width, borders[-1] // width.itemsize) * np.uint32(2654435769)
+            signatures = np.minimum.reduceat(hashes, borders[:-1] // width.itemsize)
+            ids = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(borders), numbers])
+            return [ids, pa.array(np.diff(borders) // width.itemsize, pa.int64()), pa.array(signatures.astype(np.int64))]
 
         for batch in batches:
             texts = batch.column(1).fill_null("")
@@ -116,6 +113,16 @@ def tokenize(docs: DataFrame, tokenizer: str, text_col: str = "text", id_col: st
             .mapInArrow(encode_all, f"id {kind}, ids binary, n_ids long, signature long"))
 
 
+def _word_cache(tokenizer: str) -> WordCache:
+    """The worker's cache, which its tasks share: a task's function gets copies of the globals that it names itself."""
+    key = hash(tokenizer)
+    if key not in _caches:
+        encoder, width = load_tokenizer(tokenizer), _id_type(tokenizer)
+        _caches[key] = WordCache(lambda word: np.array(encoder.encode(word, add_special_tokens=False).ids, width).tobytes(),
+                                 lower=True, most=CACHED_WORDS)
+    return _caches[key]
+
+
 def _loosened(texts: pa.Array) -> pa.Array:
     """Texts in small letters with white space before the marks that end a word: the same ids from far fewer different words."""
     return pc.replace_substring_regex(pc.ascii_lower(texts), MARKS_AFTER_WORD, r"\1 \2\3")
@@ -150,13 +157,24 @@ class LexicalIndex:
         length = 1 - B + B * sizes / sizes.mean()
         self.weights = (idf[terms] * uses * (K1 + 1) / (uses + K1 * length[self.docs])).astype(np.float32)
         self.size = len(documents)
+        self.rows = {term: self._row(term) for term in np.flatnonzero(found_in * COMMON_TERM > self.size).tolist()}
+
+    def _row(self, term: int) -> np.ndarray:
+        """A term's weight in every document, which is added sooner than weights at single places."""
+        uses = slice(*self.starts[term:term + 2])
+        row = np.zeros(self.size, np.float32)
+        row[self.docs[uses]] = self.weights[uses]
+        return row
 
     def neighbours(self, document: np.ndarray, used: np.ndarray) -> np.ndarray:
         """Unused documents that share a term with `document`, best first; ties by position."""
         terms = np.unique(document)
         scores = np.zeros(self.size, np.float32)
-        for a, b in zip(self.starts[terms], self.starts[terms + 1], strict=True):
-            scores[self.docs[a:b]] += self.weights[a:b]
+        for term, a, b in zip(terms.tolist(), self.starts[terms].tolist(), self.starts[terms + 1].tolist(), strict=True):
+            if term in self.rows:
+                scores += self.rows[term]
+            else:
+                scores[self.docs[a:b]] += self.weights[a:b]
         scores[used] = 0
         found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]

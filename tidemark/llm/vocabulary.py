@@ -89,12 +89,21 @@ class WordCache(dict):
             return (word.lower(),)
         return (word,)
 
-    def learn(self, words: set[str], encode_all: Callable[[list[str]], Iterable]) -> None:
-        """Encodes together what is new among `words`, which costs less than one by one."""
-        new = words.difference(self)
-        whole = {word for word in new if word.isalpha() and word.islower()}  # these have no other parts
-        parts = {part for word in new - whole for part in self._parts(word)}
-        new = list(whole.union(*map(self._parts, parts)).difference(self))
+    def look_up(self, words: list[str], encode_all: Callable[[list[str]], Iterable]) -> list:
+        """What each of `words` is encoded as.  New ones are encoded together, which costs less than one by one."""
+        found = [*map(self.get, words)]
+        missing = [at for at, value in enumerate(found) if value is None]
+        if missing:
+            self._learn({words[at] for at in missing}, encode_all)
+            for at in missing:
+                found[at] = self[words[at]]
+        return found
+
+    def _learn(self, words: set[str], encode_all: Callable[[list[str]], Iterable]) -> None:
+        whole = {word for word in words if word.isalpha() and word.islower()}  # these have no other parts
+        parts = {part for word in words - whole for part in self._parts(word)}
+        # looked up one by one: a set's difference with a cache would pass through the whole cache
+        new = [word for word in whole.union(*map(self._parts, parts)) if word not in self]
         if len(self) + len(new) >= len(self.known) + self.most:
             self.clear()
             self.update(self.known)
