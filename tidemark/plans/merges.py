@@ -26,7 +26,7 @@ from tidemark.plans.topic_sql import (
 )
 from tidemark.schemas import IMAGE_FIELDS, TARGET_COLUMNS
 from tidemark.session import run_folder
-from tidemark.sinks.keyed_table import write_table
+from tidemark.sinks.keyed_table import partitions, write_table
 from tidemark.sinks.staging import stage
 from tidemark.sinks.target import TOPIC_RANK, ranked, read_target, user_target
 from tidemark.sources import tables
@@ -92,12 +92,14 @@ def archive_enriched(spark: SparkSession, folder: str) -> DataFrame:
 def run_archive_backfill(spark: SparkSession, folder: str, target_root: str, rejects_path: str) -> DataFrame:
     """Rebuild the enriched target from the archive, and keep the rejected rows with their reason.
 
-    The target is a new table at `target_root`; rejects are written beside it for later repair.
+    Every run adds a version under `target_root` that replaces the one before, of which no file is
+    deleted; rejects are written to a new folder for later repair.
     """
-    write_table(archive_enriched(spark, folder), target_root)
+    version = f"{target_root}/version={max(partitions(spark, target_root), default=-1) + 1}"
+    write_table(archive_enriched(spark, folder), version)
     rejects = archive_routed(spark, folder).filter(F.col("reason").isNotNull())
     write_table(rejects, rejects_path)
-    return spark.read.parquet(target_root)
+    return spark.read.parquet(version)
 
 
 def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
