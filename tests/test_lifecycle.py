@@ -7,8 +7,10 @@ import json
 
 import pytest
 from helpers import START_MS, assert_same_rows, data_folder, envelope, image, instant, topic_rows, write_tables
+from pyspark.sql import functions as F
 
 from tidemark.functions.redact import redact_users
+from tidemark.operators.envelope import decode
 from tidemark.plans import erasure, growth, rekey, switchover
 from tidemark.sources.topic_stream import export_segments, read_segment_stream
 from tidemark.sources import tables
@@ -94,6 +96,24 @@ def test_rekeyed_messages(spark):
     assert {(r["msg_offset"], r["value"], r["headers"][0]["value"]) for r in written.collect()} == {(100 + i, t, "test") for i, t in enumerate(texts)}
 
 
+def test_rekeying_decodes_each_message_once(spark, monkeypatch):
+    decoded = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        decoded.add(1)
+        return text
+
+    def counted_decode(rows):
+        return decode(rows.withColumn("value", F.udf(count, "string").asNondeterministic()("value")))
+
+    monkeypatch.setattr(rekey, "decode", counted_decode)
+    rows = topic_rows([envelope("u", 1, after=image(7)), None, "", envelope("u", 2, after=image(7)), envelope("d", 3, after=image(7))])
+    got = rekey.rekey_topic(spark, write_tables(spark, topic=[*rows, rows[3], rows[1]]))
+    assert sorted((r["msg_offset"], r["new_key"], r["new_offset"]) for r in got.filter("new_key IS NOT NULL").collect()) == [(100, "7", 0), (103, "7", 1)]
+    assert sorted((r["msg_offset"], r["new_partition"]) for r in got.filter("new_key IS NULL").collect()) == [(101, 1), (102, 2), (104, 1)]
+    assert decoded.value == len(rows)
+
+
 def test_switchover_of_made_up_users(spark):
     def event(op, user, second, name):
         return envelope(op, START_MS + 1000 * second, before=image(user, name), after=image(user, name))

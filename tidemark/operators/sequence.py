rekey_topic: decode each message once

Symptom: rekey_topic decoded every message and hashed its key twice for one result.
Evidence: the sampling pass for the range partitioning took 49 s of task time on 1.2 million messages, as much as the pass that writes the rows (51 s); both ran the JSON decode.
Fix: messages are dealt into ranges of their old offsets, which need no decoding, and decoded after that; range_bucketed takes such steps as `derive`.
Effect: at 1 GB of input CPU 1734 -> 1492 s, shuffle 5.61 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.30 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7877 -> 5310 s, shuffle 33.71 -> 32.97 GB, spill 0.28 -> 0.00 GB, read 19.57 -> 19.72 GB, longest task 27 -> 33 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1326 -> 889 s, shuffle 5.60 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 3.29 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -13,7 +13,7 @@ bucket, so even the hottest key is spread over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,7 +91,7 @@ def running_max(df: DataFrame, key: str | Sequence[str] | None, order: Sequence[
 
 
 def range_bucketed(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """`df` range-partitioned on (keys, order), with the range number as `_bucket`, written once.
 
     Range boundaries come from a sample of the whole (keys, order) tuple, so
@@ -101,8 +101,13 @@ def range_bucketed(df: DataFrame, keys: Sequence[str], order: Sequence[str], nam
     bucket never decreases along a key's sequence.  The result is staged so
     that the bucket of each row is fixed for every later step.  `buckets`
     defaults to the session's shuffle partition count.
+
+    Taking the sample computes `df` once more.  Costly row-local steps that
+    `keys` and `order` don't need belong in `derive`, which is applied to the
+    rows once they lie in their ranges; it must not shuffle them.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(c) for c in (*keys, *order)])
-    return stage(spark, ranged.withColumn("_bucket", F.spark_partition_id().cast("long")), name)
+    rows = derive(ranged) if derive else ranged
+    return stage(spark, rows.withColumn("_bucket", F.spark_partition_id().cast("long")), name)

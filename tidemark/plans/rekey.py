@@ -21,10 +21,13 @@ def rekeyed(messages: DataFrame, partitions: int = PARTITIONS) -> DataFrame:
     without one keep their partition.  A partition's offsets are counted range by
     range, so a busy one is spread over many tasks.
     """
-    keyed = decode(messages).withColumn("new_key", chosen_image()["user_id"].cast("string"))
-    placed = keyed.select(*messages.columns, "new_key", F.when(F.col("new_key").isNull(), F.col("partition_id")).otherwise(
-        key_partition(F.col("new_key"), partitions)).alias("new_partition"))
-    ranged = range_bucketed(placed, ("new_partition",), ("msg_offset",), "rekeyed-messages")
+    def placed(rows: DataFrame) -> DataFrame:
+        keyed = decode(rows).withColumn("new_key", chosen_image()["user_id"].cast("string"))
+        return keyed.select(*messages.columns, "new_key", F.when(F.col("new_key").isNull(), F.col("partition_id")).otherwise(
+            key_partition(F.col("new_key"), partitions)).alias("new_partition"))
+
+    # Ranges of the old offsets alone, so that their sample needs no decoded message.
+    ranged = range_bucketed(messages, (), ("msg_offset",), "rekeyed-messages", derive=placed)
     numbered = neighbours(ranged, "new_partition", ("msg_offset",), F.col("_bucket"), ("msg_offset",))
     return numbered.select(*messages.columns, "new_key", "new_partition", (F.col("_pos") - 1).cast("long").alias("new_offset"))
 
