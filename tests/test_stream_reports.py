@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from helpers import START_MS, assert_same_rows, data_folder, envelope, image, instant, topic_rows, write_tables
+from pyspark.sql import functions as F
 
 from tidemark.streaming import audit, days
 
@@ -41,3 +42,22 @@ def test_audit_of_a_stopped_stream(spark):
         (1, "behind", 100, 103, 1), (2, "current", 101, 101, 1), (3, "current", 102, 102, 0), (4, "missing", None, 105, 1)]
     at_end = spark.read.parquet(f"{folder}/work/audit-at-end").collect()
     assert len(at_end) == 4 and {(r["status"], r["pending"]) for r in at_end} == {("current", 0)}
+
+
+def test_both_audits_use_one_search_for_the_newest_events(spark, monkeypatch):
+    found = spark.sparkContext.accumulator(0)
+    topic_latest = audit.topic_latest
+
+    def count(offset):
+        found.add(1)
+        return offset
+
+    def counted_latest(*args):
+        return topic_latest(*args).withColumn("msg_offset", F.udf(count, "long").asNondeterministic()("msg_offset"))
+
+    monkeypatch.setattr(audit, "topic_latest", counted_latest)
+    rows = topic_rows([envelope("u", START_MS, after=image(1)), None, "", envelope("u", START_MS, after=image(None)), envelope("d", START_MS, before=image(2))])
+    folder = write_tables(spark, topic=[*rows, rows[4], rows[1]])
+    got = audit.checkpoint_audit(spark, folder, stop_at=instant(START_MS + 2_500), work=f"{folder}/work")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "current", 100, 100, 0), (2, "missing", None, 104, 1)]
+    assert spark.read.parquet(f"{folder}/work/audit-at-end").count() == found.value == 2

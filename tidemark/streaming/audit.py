checkpoint_audit: search the topic for the newest events once

Symptom: checkpoint_audit decoded the whole topic twice, once for each of its two audits.
Evidence: two stages read the same 1.2 million messages and each wrote the same 671343 rows to its shuffle, in 18 and 19 s of task time.
Fix: each user's newest offset is written once as two columns, and both audits read that.
Effect: at 1 GB of input CPU 1173 -> 1332 s, shuffle 3.50 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.64 GB, longest task 20 -> 30 s, peak JVM execution memory of a task 243 -> 218 MB; at 6 GB of input CPU 6606 -> 4687 s, shuffle 21.82 -> 18.94 GB, spill 0.00 -> 0.00 GB, read 24.77 -> 21.95 GB, longest task 34 -> 41 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1558 -> 1088 s, shuffle 3.51 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.63 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 243 -> 218 MB.

@@ -52,7 +52,7 @@ def checkpoint_audit(spark: SparkSession, folder: str, stop_at: dt.datetime = ST
     topic = tables.change_topic(spark, folder)
     stop = F.lit(stop_at.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
     late = topic.filter(F.col("arrived_at") >= stop)
-    latest = topic_latest(spark, folder)
+    latest = stage(spark, topic_latest(spark, folder).select("user_id", "msg_offset"), "newest-offsets")  # both audits read it
 
     def read_on() -> None:
         updates = latest_state(read_segment_stream(spark, f"{work}/topic/*"))
